@@ -1,0 +1,48 @@
+"""Judging a message by its content in a way that can be shown to the person who checks it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tiermail.functions import traits
+from tiermail.operators.joins import lookup_join
+
+SIGNALS = {"language": traits.WORD, "link": traits.LINK, "attachment": traits.FILE}
+
+# File types that run code when opened. They are high risk whatever the log says.
+EXECUTABLE_TYPES = ("bat", "cmd", "exe", "hta", "jar", "js", "lnk", "msi", "ps1", "scr", "vbs")
+
+# Each trait starts as if it had been seen on this many average messages.
+PRIOR_MESSAGES = 10
+
+
+def trait_evidence(examples: DataFrame, base_rate: float) -> DataFrame:
+    """How much each ``trait`` adds to the log odds that a message is ``malicious``."""
+    malicious = F.count_if("malicious") + PRIOR_MESSAGES * base_rate
+    harmless = F.count_if(~F.col("malicious")) + PRIOR_MESSAGES * (1 - base_rate)
+    evidence = F.log((malicious / base_rate) / (harmless / (1 - base_rate)))
+    seen = examples.select("malicious", F.explode("traits").alias("trait"))
+    return seen.groupBy("trait").agg(evidence.alias("evidence"))
+
+
+def content_risk(messages: DataFrame, evidence: DataFrame, base_rate: float) -> DataFrame:
+    """Replace ``traits`` by the evidence of each signal and a ``risk`` between 0 and 1.
+
+    A signal is as bad as its worst trait, so padding an attack with harmless words or links
+    doesn't dilute it. A trait that was never seen counts for nothing either way.
+    """
+    kept = messages.drop("traits").columns
+    trait = F.col("trait")
+    shown = messages.select(*kept, F.explode_outer("traits").alias("trait"))
+    worst = {
+        f"{signal}_evidence": F.zeroifnull(
+            F.max(F.when(traits.kind_of(trait) == kind, F.zeroifnull("evidence")))
+        )
+        for signal, kind in SIGNALS.items()
+    }
+    executable = F.bool_or(trait.isin([f"{traits.FILE}:{suffix}" for suffix in EXECUTABLE_TYPES]))
+    odds = base_rate / (1 - base_rate) * F.exp(sum(worst.values()))
+    risk = F.when(executable, 1.0).otherwise(odds / (1 + odds))
+    weighed = lookup_join(shown, evidence, "trait").groupBy(*kept)
+    return weighed.agg(*[value.alias(name) for name, value in worst.items()], risk.alias("risk"))
