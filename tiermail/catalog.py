@@ -73,7 +73,10 @@ def expected_sql(name: str) -> str | None:
     """DuckDB SQL for a job's result under the default settings; None if SQL can't state it."""
     package = JOBS[name].__module__.rpartition(".")[0]
     query = resources.files(package) / "sql" / f"{name}.sql"
-    if not query.is_file():
-        return None
+    return with_shared_views(query.read_text("utf-8")) if query.is_file() else None
+
+
+def with_shared_views(query: str) -> str:
+    """Make a query that uses the shared views into one that needs only the input tables."""
     shared = resources.files("tiermail.plans") / "sql" / "shared_views.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{query.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{query})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions import traits
@@ -17,6 +17,12 @@ EXECUTABLE_TYPES = ("bat", "cmd", "exe", "hta", "jar", "js", "lnk", "msi", "ps1"
 PRIOR_MESSAGES = 10
 
 
+def attack_rate(among: Column) -> Column:
+    """The ``malicious`` share of some labelled rows, smoothed so that it is never 0 or 1."""
+    label = F.when(among, F.col("malicious"))
+    return (F.count_if(label) + 1) / (F.count(label) + 2)
+
+
 def trait_evidence(examples: DataFrame, base_rate: float) -> DataFrame:
     """How much each ``trait`` adds to the log odds that a message is ``malicious``."""
     malicious = F.count_if("malicious") + PRIOR_MESSAGES * base_rate

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,24 @@ def with_tier(facts: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
     return with_sender_entry(facts.withColumn("sender", inbound_sender), lists, *keys)
 
 
+def guarded_rules(facts: DataFrame, entries: DataFrame, tier_names: Sequence[str]) -> DataFrame:
+    """Test each message against ``(email, tier)`` entries, with two columns per named tier.
+
+    ``in_<tier>`` is whether that list holds the sender. ``rule_<tier>`` also needs inbound mail
+    and a sender who is on none of the lists named before it.
+    """
+    holds = [F.bool_or(F.col("tier") == name) for name in tier_names]
+    holders = entries.groupBy("email").agg(F.array(*holds).alias("holders"))
+    matched = with_sender_entry(facts.select("message_id", "inbound", "sender"), holders)
+    fired = F.when(F.col("inbound"), F.array_position("holders", True) - 1)
+    numbered = list(enumerate(tier_names))
+    return once_each(
+        matched,
+        *[F.get("holders", index).eqNullSafe(True).alias(f"in_{name}") for index, name in numbered],
+        *[fired.eqNullSafe(index).alias(f"rule_{name}") for index, name in numbered],
+    )
+
+
 def with_outcome(ranked: DataFrame, tiers: Tiers) -> DataFrame:
     """Add tier, banner and classification to rows that have ``tier_rank`` and ``threat``."""
     member = F.col("tier_rank").isNotNull()

@@ -76,8 +76,9 @@ def member_mail_content_screening(
 ) -> DataFrame:
     """Screen members' inbound mail by language, links and attachments before calling it Benign.
 
-    What attacks look like is learned from the verdicts on strangers' mail; members' verdicts are
-    not used. A high-risk message keeps its tier but is ``withheld`` and left unclassified.
+    What attacks look like is learned from the verdicts on strangers' mail. Those on members' mail
+    only tell how rare attacks are there. A high-risk message keeps its tier but is ``withheld``
+    and left unclassified.
     """
     inputs = Inputs(spark, in_dir, settings)
     label = F.when(F.col("verdict").isNotNull(), F.col("malicious")).alias("malicious")
@@ -86,12 +87,11 @@ def member_mail_content_screening(
     ranked = materialize(with_sender_entry(described, views.live_lists(inputs)).distinct(), "traits")
 
     member = F.col("tier_rank").isNotNull()
-    examples = ranked.where(~member & F.col("malicious").isNotNull())
-    (base_rate,) = examples.agg((F.count_if("malicious") + 1) / (F.count("*") + 2)).first()
-    evidence = materialize(screening.trait_evidence(examples, base_rate), "evidence")
+    member_rate, stranger_rate = ranked.agg(*map(screening.attack_rate, (member, ~member))).first()
+    evidence = screening.trait_evidence(ranked.where(~member), stranger_rate)
     members = ranked.where(member).select("message_id", "sender", "tier_rank", "traits")
     withheld = F.col("risk") > HIGH_RISK
-    return inputs.tiers.named(screening.content_risk(members, evidence, base_rate)).withColumns(
+    return inputs.tiers.named(screening.content_risk(members, evidence, member_rate)).withColumns(
         {"withheld": withheld, "classification": F.when(~withheld, rules.BENIGN)}
     )
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tiermail.functions import rules
 from tiermail.operators import lists
 from tiermail.operators.nights import on_dates, rows_per_date
-from tiermail.operators.triage import once_each, triage, with_sender_entry, with_tier
+from tiermail.operators.triage import guarded_rules, once_each, triage, with_sender_entry, with_tier
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 
+# The tiers that a site starts out with, in the order in which their rules take precedence.
+STANDARD_TIERS = ("full", "digital", "limited")
+
 
 def message_triage(
     spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -32,19 +35,12 @@ def message_triage(
 def tier_rule_matches(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for every message which lists hold its sender and which tier rule fires.
 
-    There is an ``in_<tier>`` and a ``rule_<tier>`` column per tier. A rule needs inbound mail and
-    yields to the tiers above it, so at most one fires even where the lists overlap.
+    A rule needs inbound mail and yields to the rules before it, so at most one fires even where
+    the lists overlap.
     """
     inputs = Inputs(spark, in_dir, settings)
-    names = inputs.tiers.values("tier")
-    mail = views.mail_log(inputs).select("message_id", "inbound", "sender")
-    matched = with_sender_entry(mail, lists.tally(views.live_entries(inputs), inputs.tiers))
-    fired = F.when(F.col("inbound"), F.col("tier_rank"))
-    return once_each(
-        matched,
-        *[lists.is_held_by(rank).alias(f"in_{name}") for rank, name in enumerate(names)],
-        *[fired.eqNullSafe(rank).alias(f"rule_{name}") for rank, name in enumerate(names)],
-    )
+    entries = inputs.tiers.named(views.live_entries(inputs))
+    return guarded_rules(views.mail_log(inputs), entries, STANDARD_TIERS)
 
 
 def flagged_rules(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

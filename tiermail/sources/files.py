@@ -28,13 +28,12 @@ class Folder:
         """The sorted names in the folder, without hidden ones; none if it doesn't exist."""
         if not self._fs.exists(self._root):
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._fs.listStatus(self._root)
-        )
-        # One string crosses from the JVM much faster than an array does.
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return sorted(name for name in names if name and not name.startswith(_HIDDEN))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this name."""
+        return self._fs.exists(self._child(name))
 
     def chunks(self, name: str) -> Iterator[bytes]:
         """The bytes of a file, a few megabytes at a time."""

@@ -88,4 +88,5 @@ class Inputs:
         if stored is not None:
             if missing := set(table.columns) - {column.lower() for column in stored}:
                 raise InputError(f"The table {name} lacks: {', '.join(sorted(missing))}")
-        return table
+        # Partition columns come last in a scan.
+        return table.select(StructType.fromDDL(schemas.TABLES[name]).names)

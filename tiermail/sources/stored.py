@@ -9,6 +9,7 @@ never seen, and a running reader keeps its version. Each output takes one writer
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -52,12 +53,18 @@ class Versioned:
 
     def current(self) -> Version:
         """The newest committed version."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        # A stream commits without end, so the numbers are searched and not listed.
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return Version()
+        free = bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not self._is_committed(n))
+        return Version(**json.loads(self._versions.read_text(_version_file(free - 1))))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._versions.names())
+        return self._is_committed(1)
 
     def location(self) -> str:
         """The folder that was published last."""
@@ -85,8 +92,11 @@ class Versioned:
             raise StorageError(f"Nothing has been published to {self.path}")
         return [f"{self.path}/{folder}" for folder in version.folders]
 
+    def _is_committed(self, number: int) -> bool:
+        return self._versions.has(_version_file(number))
+
     def _commit(self, version: Version) -> Version:
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 
 
@@ -127,7 +137,9 @@ class StoredTable(Versioned):
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key the table doesn't hold."""
         stored = self.read_if_any()
-        return rows if stored is None else rows.join(stored.select(key), key, "left_anti")
+        if stored is None:
+            return rows
+        return rows.join(stored.select(key), key, "left_anti").select(rows.columns)
 
     def compact(self) -> DataFrame:
         """Rewrite the current rows as one folder."""
@@ -280,6 +292,10 @@ def _is_repeat(version: Version, label: str | None) -> bool:
     return label is not None and label == version.label
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _folder_prefix(number: int) -> str:
     return f"v{number:010d}"
 
