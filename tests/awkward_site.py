@@ -18,7 +18,7 @@ from tests.support import REPORT_SERVER, Site, message, tier
 # Five tiers, out of order: one has a name that a path must escape, and one never has a member.
 TIERS = [
     tier("limited", 30),
-    tier("full", -5, " L-Own\t"),
+    tier("full", -5, "\xa0L-Own\t"),
     tier("day pass: 50%", 7, "L-Day"),
     tier("digital", 20, "  "),
     tier("unused", 25, "L-Unused"),
@@ -60,14 +60,14 @@ ODD_VALUES = [
     "line\nbreak@mail.example",
     "line\r\nbreak@mail.example",
     "#hash@mail.example",
-    "​zero@mail.example",
+    "\u200bzero@mail.example",
     "ÉMILE@mail.example",
     "émile@mail.example",
     "📚@mail.example",
     "～@mail.example",
     "note " * 60 + "@mail.example",
 ]
-PADDING = ["", "", "", " ", "\t", "\r\n", "\x1f", " ", "　 "]
+PADDING = ["", "", "", " ", "\t", "\r\n", "\x1f", "\xa0", "\u3000 "]
 SUBJECTS = [
     *[spec[3] for spec in TIERS[:4]] * 3,
     "Fwd: FULL EXPORT",

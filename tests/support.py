@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tiermail import catalog
 from tiermail.sources import schemas
 from tiermail.sources.outputs import Outputs
-from tiermail.sources.stored import Version, Versioned
+from tiermail.sources.versions import Version, Versioned
 
 NOON = datetime(2025, 3, 10, 12)
 REPORT_SERVER = "reports@ledgerhost.example"
@@ -135,7 +135,7 @@ def on_commit(table: str, action: Callable[[], None], committed: bool = True) ->
     commit = Versioned._commit
 
     def intercepted(output: Versioned, version: Version) -> Version:
-        watched = output.path.endswith(f"/{table}") and version.folders
+        watched = output.path.endswith(f"/{table}") and version.parts
         if watched and not committed:
             action()
         commit(output, version)

@@ -38,7 +38,7 @@ def read_csv(spark, texts):
 
 
 @few_large_examples
-@given(st.lists(st.text(addresses.WHITE_SPACE + "aZ@!~\x7f\x00İΣßÉ​📚"), min_size=80))
+@given(st.lists(st.text(addresses.WHITE_SPACE + "aZ@!~\x7f\x00İΣßÉ\u200b📚"), min_size=80))
 def test_normalize_is_strip_and_lower(spark, texts):
     expected = [text.strip().lower() for text in texts]
     assert evaluate(spark, addresses.normalize, texts) == expected
@@ -62,7 +62,7 @@ def test_plus_tag_is_cut_from_the_first_plus_before_the_at(spark):
 def test_decode_is_strict_and_drops_one_byte_order_mark(spark):
     mark = b"\xef\xbb\xbf"
     payloads = [mark + b"a\r\n", mark * 2, b"", b"\xffa", b"\xed\xa0\x80", b"\xc0\x80", mark[:2]]
-    expected = ["a\r\n", "﻿", "", None, None, None, None]
+    expected = ["a\r\n", "\ufeff", "", None, None, None, None]
     assert evaluate(spark, attachments.decode, payloads, "BINARY") == expected
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_rows, frame, plan, rows, tier
-from tiermail.operators import components, lists, verdict_model
+from tiermail.operators import components, joins, lists, verdict_model
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.matching import one_edit_matches
 from tiermail.operators.nights import Nights
@@ -33,13 +33,15 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(large_spark, hot_k
     assert max(size for _, size, _ in per_task) < 30_000
 
 
-def test_lookup_is_broadcast_only_within_the_threshold(large_spark):
+def test_lookup_is_held_in_memory_only_while_its_size_allows(large_spark, monkeypatch):
     lookup = materialize(large_spark.range(5_000), "test").groupBy("id").count()
     facts = large_spark.range(1_000_000)
     large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert "BroadcastHashJoin" in plan(lookup_join(facts, lookup, "id"))
     large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert "Broadcast" not in plan(lookup_join(facts, lookup, "id"))
+    assert "ShuffledHashJoin" in plan(lookup_join(facts, lookup, "id"))
+    monkeypatch.setattr(joins, "HASH_BYTES_PER_TASK", 1000)
+    assert "SortMergeJoin" in plan(lookup_join(facts, lookup, "id"))
 
 
 def test_numbers_and_maxima_carry_across_partitions(large_spark):
@@ -124,5 +126,5 @@ def test_every_date_finds_the_night_before_it(spark):
 
 def test_model_quality_counts_ties_half_and_skips_unlabelled_rows(spark):
     data = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (0.7, None)]
-    scored = frame(spark, "score DOUBLE, malicious BOOLEAN", data)
+    scored = frame(spark, "score DOUBLE, label BOOLEAN", data)
     assert_rows(verdict_model.quality(scored), [(2, 2, 3.5 / 4)])

@@ -49,9 +49,10 @@ def test_delta_merge_reaches_the_target_and_then_has_nothing_to_do(spark, site):
 
 def test_older_feed_records_never_undo_newer_ones(spark, site):
     site.set("messages", [message(1, "ann@x"), message(2, "bob@x")])
-    site.set("message_feed", [feed_record(10, 1, "spam"), feed_record(11, 3, "spam"), (12, NOON, "")])
+    empty = (12, NOON, "")
+    site.set("message_feed", [feed_record(10, 1, "spam"), feed_record(11, 3, "spam"), empty])
     feed.message_feed_upsert(spark, site.input, site.output)
-    site.set("message_feed", [feed_record(5, 1, "clean"), feed_record(20, 3, None), (12, NOON, "")])
+    site.set("message_feed", [feed_record(5, 1, "clean"), feed_record(20, 3, None), empty])
 
     merged = feed.message_feed_upsert(spark, site.input, site.output)
 
@@ -112,20 +113,21 @@ def test_late_mail_rebuilds_only_its_own_day_of_the_summary(spark, site):
 
 def test_backfill_redoes_only_the_named_run_date(spark, site):
     next_day = NOON + timedelta(1)
-    for address in ("first@x", "corrected@x"):
-        csv = roster_csv(address)
-        mail = [archived_mail(1, "Full Export", csv), archived_mail(2, "Full Export", csv, 1, next_day)]
-        site.set("report_mail", mail)
+    for address in ("old@x", "new@x"):
+        first = archived_mail(1, "Full Export", roster_csv(address))
+        second = archived_mail(2, "Full Export", roster_csv(address), received_at=next_day)
+        site.set("report_mail", [first, second])
         settings = Settings(redo_dates=[next_day.date()])
         rebuilt = sync.list_sync_backfill(spark, site.input, site.output, settings)
-    assert_rows(rebuilt, [(NOON.date(), "first@x", "full"), (next_day.date(), "corrected@x", "full")])
+    assert_rows(rebuilt, [(NOON.date(), "old@x", "full"), (next_day.date(), "new@x", "full")])
 
 
 def test_unusable_input_is_set_aside_or_counted(spark, site):
     site.set("accounts", [(1, 1, 1, 1)])
     site.set("registrations", [(1, "ann@x"), (2, "gone@x"), (2, "gone@x")])
     good, bad = roster_csv("ann@x"), b"\xff"
-    site.set("report_mail", [archived_mail(1, "Full Export", good), archived_mail(2, "Full Export", bad)])
+    site.set("report_mail", [archived_mail(1, "Full Export", good)])
+    site.land("report_mail", [archived_mail(2, "Full Export", bad)])
     site.set("roster_rows", [(NIGHT, "full", "A@Staff.Example ")] * 2 + [(NIGHT, "trial", "a@x")])
 
     for job, table, expected in [

@@ -43,20 +43,20 @@ def folders(spark, data_dir, tmp_path_factory):
 def runs(request, spark, folders):
     """Start the jobs of all selected tests side by side. A small job leaves most cores idle."""
     sessions = {"sample": spark, "awkward": as_if_large(spark), "empty": spark}
+    batch, streams = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
 
     def run(dataset, job):
         settings = Settings(batch_bytes=1)
         return catalog.JOBS[job](sessions[dataset], folders[dataset], settings=settings).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    wanted = dict.fromkeys((params["dataset"], params["job"]) for params in selected)
-    batch, streams = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    def start(dataset, job):
+        return (streams if job.startswith("stream") else batch).submit(run, dataset, job)
+
+    selected = [item.callspec for item in request.session.items if "runs" in item.fixturenames]
+    wanted = dict.fromkeys((test.params["dataset"], test.params["job"]) for test in selected)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-        yield {
-            (dataset, job): (streams if job.startswith("stream") else batch).submit(run, dataset, job)
-            for dataset, job in wanted
-        }
+        yield {key: start(*key) for key in wanted}
         for pool in (batch, streams):
             pool.shutdown(cancel_futures=True)
 
@@ -100,7 +100,8 @@ def test_job_equals_plain_python(result, in_dir, job):
 @on_every_dataset("list_payloads")
 def test_documents_describe_the_latest_lists(result, in_dir):
     expected = """
-        SELECT tier, list_name, count(email), coalesce(sum(length(email)), 0), min(email), max(email)
+        SELECT tier, list_name, count(email), coalesce(sum(length(email)), 0),
+            min(email), max(email)
         FROM tiers LEFT JOIN latest_lists USING (tier, list_name) GROUP BY ALL"""
     assert_rows(result.drop_columns("payload_bytes"), view(in_dir, expected))
 
@@ -109,9 +110,9 @@ def test_documents_describe_the_latest_lists(result, in_dir):
 def test_roster_size_estimates_are_close(result, in_dir):
     for column, days in (("night_estimate", 0), ("week_estimate", 6)):
         exact = f"""
-            WITH both_ways AS (SELECT export_date, unnest([tier, 'all']) AS tier, email FROM rosters)
+            WITH twice AS (SELECT export_date, unnest([tier, 'all']) AS tier, email FROM rosters)
             SELECT n.export_date, tier, count(DISTINCT email)
-            FROM (SELECT DISTINCT export_date, tier FROM both_ways) n JOIN both_ways b USING (tier)
+            FROM (SELECT DISTINCT export_date, tier FROM twice) n JOIN twice b USING (tier)
             WHERE n.export_date - b.export_date BETWEEN 0 AND {days} GROUP BY ALL"""
         assert_close_counts(
             {row[:2]: row[2] for row in rows(result, "export_date", "tier", column)},
@@ -127,9 +128,8 @@ def test_sender_estimates_are_close(result, in_dir):
     ):
         if sender and recipient and recipient.strip():
             senders[recipient.strip().lower(), tier or "none"].add(sender)
-    assert_close_counts(
-        {row[:2]: row[2] for row in rows(result)}, {key: len(found) for key, found in senders.items()}
-    )
+    exact = {key: len(found) for key, found in senders.items()}
+    assert_close_counts({row[:2]: row[2] for row in rows(result)}, exact)
 
 
 @on_every_dataset("approx_list_prefilter")
@@ -235,14 +235,20 @@ def test_hijacked_days_score_highest(result, in_dir):
 def test_member_mail_is_benign_unless_withheld(result, in_dir):
     members = "SELECT message_id, sender, tier FROM inbound_mail WHERE tier IS NOT NULL"
     assert_rows(rows(result, "message_id", "sender", "tier"), view(in_dir, members))
-    for risk, withheld, classification in rows(result, "risk", "withheld", "classification"):
+    programs = """SELECT message_id, coalesce(bool_or(lower(name) LIKE '%.exe'), false)
+        FROM (SELECT *, unnest(list_append(attachment_names, '')) AS name FROM inbound_mail)
+        WHERE tier IS NOT NULL GROUP BY message_id"""
+    assert_rows(rows(result, "message_id", "executable"), view(in_dir, programs))
+    judged = rows(result, "risk", "executable", "withheld", "classification")
+    for risk, executable, *decision in judged:
         assert 0 <= risk <= 1
-        assert (withheld, classification) == ((True, None) if risk > 0.5 else (False, "Benign"))
+        assert decision == ([True, None] if risk > 0.5 or executable else [False, "Benign"])
 
 
 @on_sample("member_mail_content_screening")
 def test_screening_withholds_most_attacks_and_little_clean_mail(result, in_dir):
-    verdicts, withheld = dict(view(in_dir, "SELECT message_id, verdict FROM mail")), defaultdict(list)
+    verdicts = dict(view(in_dir, "SELECT message_id, verdict FROM mail"))
+    withheld = defaultdict(list)
     for key, held in rows(result, "message_id", "withheld"):
         withheld[verdicts[key]].append(held)
     assert sum(withheld["malicious"]) >= 0.5 * len(withheld["malicious"])

@@ -20,7 +20,7 @@ from tiermail.sources.inputs import Inputs
 from tiermail.sources.mime import unpack_mail
 from tiermail.sources.scratch import scratch_folder
 
-VALUES = sorted({*filter(None, ODD_VALUES), "\r", "\n", '"', "\\", "\0", '"]}', "﻿a", " "})
+VALUES = sorted({*filter(None, ODD_VALUES), "\r", "\n", '"', "\\", "\0", '"]}', "\ufeffa", " "})
 
 
 def test_a_missing_column_fails_the_job(spark, site):
@@ -61,8 +61,8 @@ def test_database_tables_are_read_in_ranges_of_their_key(spark, site, monkeypatc
 
     assert table.dtypes == [("account_id", "bigint"), ("email", "string")]
     url, name, options = calls[-1]
-    assert (url, name) == ("jdbc:fake", "registrations")
-    assert (options["column"], options["lowerBound"], options["upperBound"]) == ("account_id", 3, 90)
+    assert (url, name, options["column"]) == ("jdbc:fake", "registrations", "account_id")
+    assert (options["lowerBound"], options["upperBound"]) == (3, 90)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():

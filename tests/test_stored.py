@@ -1,12 +1,13 @@
 """Stored outputs change all at once, and a write can be repeated."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_rows, frame
+from tests.support import NOON, Stop, assert_rows, frame
 from tiermail.errors import StorageError
+from tiermail.functions.clock import Span
 from tiermail.sources import stored
 from tiermail.sources.outputs import Outputs
 
@@ -39,13 +40,18 @@ def test_a_reader_keeps_its_version(spark, outputs):
     assert_rows(table.read(), [])
 
 
-def test_a_labelled_write_happens_once_even_across_compaction(spark, outputs):
+def test_appends_happen_once_are_merged_and_are_found_by_time(spark, outputs, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
     table = outputs.table("numbers")
-    table.append(spark.range(1), "first")
-    table.append(spark.range(1, 2), "second")
-    table.compact()
-    assert_rows(table.append(spark.range(1, 2), "second"), [(0,), (1,)])
-    assert len(table.current().folders) == 1
+    hours = [Span(NOON + timedelta(hours=hour), NOON + timedelta(hours=hour)) for hour in range(7)]
+    for number, span in enumerate(hours):
+        for _ in range(2):
+            table.append(spark.range(number, number + 1, numPartitions=1), f"batch {number}", span)
+
+    assert_rows(table.read(), zip(range(7)))
+    assert [part.merges for part in table.current().parts] == [2, 1, 0]
+    assert_rows(table.read_last_write(), [(6,)])
+    assert_rows(table.read_near(hours[5]), [(4,), (5,)])
 
 
 def test_the_newest_of_any_number_of_versions_is_found(outputs):
@@ -66,15 +72,16 @@ def test_the_slower_of_two_writers_fails(outputs):
 
 
 def test_keyed_table_follows_a_dict_through_rewrites(spark, outputs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
     table, schema, expected = outputs.keyed_table("counts", "key"), "key INT, value INT", {}
     table.create(schema)
     assert_rows(table.read(), [])
-    for step, (written, deleted) in enumerate([("123", ""), ("2", "1"), ("1", "3"), ("4", "2")] * 2):
-        changed = {int(key): step for key in written}
-        gone = {int(key): expected.pop(int(key), None) for key in deleted}
+    updates = [([1, 2, 3], []), ([2], [1]), ([1], [3]), ([4], [2])] * 2
+    for step, (written, deleted) in enumerate(updates):
+        changed = [(key, step) for key in written]
+        gone = [(key, expected.pop(key)) for key in deleted]
         expected.update(changed)
-        table.upsert(frame(spark, schema, changed.items()), None, frame(spark, schema, gone.items()))
+        table.upsert(frame(spark, schema, changed), deleted=frame(spark, schema, gone))
         assert_rows(table.read(), expected.items())
 
 
@@ -91,10 +98,11 @@ def test_dated_table_rebuilds_only_stale_dates_even_to_nothing(spark, outputs):
     table.refresh({MONDAY: 5, TUESDAY: 5}, build(1))
     table.refresh({MONDAY: 5, TUESDAY: 5}, build(2))
     table.refresh({TUESDAY: 6, WEDNESDAY: 1}, build(3))
-    result = table.refresh({TUESDAY: 6, WEDNESDAY: 1}, build(None), redo=[WEDNESDAY])
+    table.refresh({TUESDAY: 6, WEDNESDAY: 1}, build(None), redo=[WEDNESDAY])
 
     assert asked == [[MONDAY, TUESDAY], [TUESDAY, WEDNESDAY], [WEDNESDAY]]
-    assert_rows(result, [(MONDAY, 1), (TUESDAY, 3)])
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 3)])
+    assert_rows(table.read_dates([TUESDAY, WEDNESDAY]), [(TUESDAY, 3)])
 
 
 def test_a_stopped_rebuild_resumes_after_its_last_commit(spark, outputs, monkeypatch):
@@ -110,5 +118,6 @@ def test_a_stopped_rebuild_resumes_after_its_last_commit(spark, outputs, monkeyp
     with pytest.raises(Stop):
         table.refresh({MONDAY: 1, TUESDAY: 1}, build)
 
-    assert_rows(table.refresh({MONDAY: 1, TUESDAY: 1}, build), [(MONDAY,), (TUESDAY,)])
+    table.refresh({MONDAY: 1, TUESDAY: 1}, build)
+    assert_rows(table.read(), [(MONDAY,), (TUESDAY,)])
     assert asked == [MONDAY, TUESDAY, TUESDAY]

@@ -19,7 +19,11 @@ from tests.support import (
 )
 from tiermail import Settings, catalog
 from tiermail.streaming.reports import stream_list_sync
-from tiermail.streaming.triage import stream_triage, stream_triage_list_refresh
+from tiermail.streaming.triage import (
+    stream_hourly_triage_counts,
+    stream_triage,
+    stream_triage_list_refresh,
+)
 
 FILE_BY_FILE = Settings(batch_bytes=1)
 
@@ -82,7 +86,8 @@ def test_a_stop_between_writing_and_saving_progress_loses_and_doubles_nothing(
 def test_a_running_stream_sees_new_live_lists(spark, site):
     site.set("messages", [message(1, "ann@x")])
     site.land("messages", [message(2, "ann@x")])
-    with on_commit("streamed_triage", lambda: site.land("list_entries", [("members_full", "ann@x")])):
+    entries = [("members_full", "ann@x")]
+    with on_commit("streamed_triage", lambda: site.land("list_entries", entries)):
         outcomes = stream_triage(spark, site.input, site.output, FILE_BY_FILE)
     assert_rows(rows(outcomes, "message_id", "tier"), [(1, None), (2, "full")])
 
@@ -93,8 +98,9 @@ def test_an_export_that_lands_under_a_running_stream_affects_only_later_batches(
     site.set("roster_rows", [(yesterday, "limited", "ann@x")])
     site.set("messages", [message(1, "ann@x", logged_at=tomorrow_noon)])
     site.land("messages", [message(2, "ann@x", logged_at=tomorrow_noon), message(3, "ann@x")])
+    export = [(today, "full", "ann@x")]
 
-    with on_commit("refreshed_triage", lambda: site.land("roster_rows", [(today, "full", "ann@x")])):
+    with on_commit("refreshed_triage", lambda: site.land("roster_rows", export)):
         outcomes = stream_triage_list_refresh(spark, site.input, site.output, FILE_BY_FILE)
 
     assert_rows(
@@ -103,14 +109,12 @@ def test_an_export_that_lands_under_a_running_stream_affects_only_later_batches(
     )
 
 
-def test_a_repeat_horizon_drops_copies_and_rows_behind_it(spark, site):
-    week_later = NOON + timedelta(7)
-    site.set("messages", [message(1, "ann@x"), message(2, "ann@x", logged_at=week_later)])
-    site.land("messages", [message(2, "ann@x", logged_at=week_later)])
+def test_a_copy_is_dropped_and_a_new_message_counted_however_late(spark, site):
+    site.set("messages", [message(1, "ann@x")])
+    site.land("messages", [message(2, "ann@x", ts=NOON + timedelta(400))])
     site.land("messages", [message(1, "ann@x"), message(3, "ann@x")])
-    settings = Settings(batch_bytes=1, repeat_horizon="2 days")
-    outcomes = stream_triage(spark, site.input, site.output, settings)
-    assert_rows(rows(outcomes, "message_id"), [(1,), (2,)])
+    counts = stream_hourly_triage_counts(spark, site.input, site.output, FILE_BY_FILE)
+    assert_rows(counts, [(NOON, "untouched", 2), (NOON + timedelta(400), "untouched", 1)])
 
 
 def test_an_undecodable_report_empties_its_roster_and_is_set_aside(spark, site):

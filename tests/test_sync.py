@@ -83,7 +83,7 @@ def test_a_failed_run_changes_nothing(spark, site, sync, table, added, settings,
     assert not is_stored(spark, site, "lists") and not is_stored(spark, site, "retired_mail")
 
 
-def test_nothing_is_retired_until_the_lists_are_out_and_retiring_may_fail(spark, site, sync, caplog):
+def test_retiring_waits_for_the_lists_and_may_fail(spark, site, sync, caplog):
     with stopping_at("lists"), pytest.raises(Stop):
         sync()
     assert not is_stored(spark, site, "retired_mail")
@@ -127,4 +127,5 @@ def test_falling_back_to_older_reports_is_recorded(spark, site):
     )
     published = list_sync_keep_last(spark, site.input, site.output)
     assert_rows(published, [("ann@x", "full", 1), ("cy@x", "limited", 4)])
-    assert_rows(site.stored(spark, "report_fallbacks"), [(1, "full", 2, 1), (1, "digital", 3, None)])
+    fallbacks = site.stored(spark, "report_fallbacks")
+    assert_rows(fallbacks, [(1, "full", 2, 1), (1, "digital", 3, None)])

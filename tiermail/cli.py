@@ -29,7 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         _run(options.job, options.input, options.output, _settings(options))
     except Exception as error:
-        log.error("%s failed: %s", options.job, error, exc_info=not isinstance(error, TiermailError))
+        unexpected = not isinstance(error, TiermailError)
+        log.error("%s failed: %s", options.job, error, exc_info=unexpected)
         return 1
     log.info("%s finished; its results are in %s", options.job, options.output)
     return 0
@@ -104,5 +105,4 @@ def _parser() -> argparse.ArgumentParser:
     add("--redo", dest="redo_dates", action="append", help="a date to rebuild", **day)
     add("--batch-bytes", type=int, help="input per streaming batch")
     add("--poll-interval", help="keep a stream running, such as '30 seconds'")
-    add("--repeat-horizon", help="how long streams remember a message, such as '7 days'")
     return parser

@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import time, timedelta
+from datetime import datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+class Span(NamedTuple):
+    """A range of times that includes both ends."""
+
+    first: datetime
+    last: datetime
+
+    def widened(self, margin: timedelta) -> Span:
+        """The span with a margin on either side, as far as the calendar goes."""
+        return Span(
+            max(self.first, datetime.min + margin) - margin,
+            min(self.last, datetime.max - margin) + margin,
+        )
+
+    def iso(self) -> list[str]:
+        """Both ends as texts that sort as the times do."""
+        return [end.isoformat(timespec="microseconds") for end in self]
+
+    def touches(self, start: Column, end: Column) -> Column:
+        """Whether a row's range overlaps the span. A scan can skip files by this."""
+        first, last = (F.lit(text).cast("timestamp_ntz") for text in self.iso())
+        return (start <= last) & (end >= first)
+
+
 def micros(length: timedelta) -> int:
     """A length of time in microseconds."""
     return length // timedelta(microseconds=1)

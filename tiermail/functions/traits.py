@@ -1,11 +1,22 @@
-"""What a message looks like, as short tokens such as ``word:invoice`` or ``file:zip``."""
+"""What a message looks like, as an array of small numbers.
+
+A trait is one value of one kind, such as a word of the subject or the type of an attachment. It is
+hashed into its kind's range of numbers, so a model has a fixed size whatever the vocabulary.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD, LINK, FILE = "word", "link", "file"
+from tiermail.functions.constants import array_of
+
+CONTENT_KINDS = ("language", "link", "attachment")
+KINDS = (*CONTENT_KINDS, "domain", "rule", "hour")
+TRAITS_PER_KIND = 2**17
+
+# File types that run code when opened.
+EXECUTABLE_TYPES = ("bat", "cmd", "exe", "hta", "jar", "js", "lnk", "msi", "ps1", "scr", "vbs")
 
 
 def content_traits(subject: Column, link_hosts: Column, attachment_names: Column) -> Column:
@@ -13,36 +24,45 @@ def content_traits(subject: Column, link_hosts: Column, attachment_names: Column
 
     Hosts are split into words because campaigns change them far faster than their vocabulary.
     """
-    types = F.regexp_extract_all(_lines(attachment_names), F.lit(r"(?m)\.(\w++)\h*+$"))
     return F.concat(
-        _tagged(WORD, _words(F.lower(subject))),
-        _tagged(LINK, _words(_lines(link_hosts))),
-        _tagged(FILE, types),
+        _hashed("language", _words(subject)),
+        _hashed("link", _words(F.array_join(link_hosts, " "))),
+        _hashed("attachment", _file_types(attachment_names)),
     )
 
 
 def context_traits(sender_domain: Column, rule_names: Column, ts: Column) -> Column:
     """The words in the sender's domain, the rules that fired and the hour of arrival."""
     return F.concat(
-        _tagged("from", _words(sender_domain)),
-        _tagged("rule", rule_names),
-        _tagged("hour", F.array(F.hour(ts).cast("string"))),
+        _hashed("domain", _words(sender_domain)),
+        _hashed("rule", rule_names),
+        _hashed("hour", F.array(F.hour(ts).cast("string"))),
     )
 
 
-def kind_of(trait: Column) -> Column:
-    """The tag of a token."""
-    return F.substring_index(trait, ":", 1)
+def is_kind(trait: Column, kind: str) -> Column:
+    """Whether a trait is of the given kind."""
+    first = KINDS.index(kind) * TRAITS_PER_KIND
+    return trait.between(first, first + TRAITS_PER_KIND - 1)
 
 
-def _lines(values: Column) -> Column:
-    return F.lower(F.array_join(values, "\n"))
+def has_executable(attachment_names: Column) -> Column:
+    """Whether any attachment runs code when opened. Never null."""
+    found = F.arrays_overlap(_file_types(attachment_names), array_of(EXECUTABLE_TYPES))
+    return found.eqNullSafe(True)
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\pL++"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\pL++"), 0)
+
+
+def _file_types(names: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.array_join(names, "\n")), F.lit(r"(?m)\.(\w++)\h*+$"))
 
 
-def _tagged(kind: str, values: Column) -> Column:
-    tokens = F.transform(F.array_distinct(values), lambda one: F.concat_ws(":", F.lit(kind), one))
-    return F.coalesce(tokens, F.array())
+def _hashed(kind: str, values: Column) -> Column:
+    # Having no link or no attachment says something too, so it is a trait of its own.
+    present = F.coalesce(F.nullif(values, array_of([])), array_of([""]))
+    first = KINDS.index(kind) * TRAITS_PER_KIND
+    numbers = F.transform(present, lambda value: first + F.pmod(F.hash(value), TRAITS_PER_KIND))
+    return F.array_distinct(numbers)

@@ -54,12 +54,13 @@ def trailing_counts(events: DataFrame, span: timedelta, name: str) -> DataFrame:
     ts, own_slot = F.col("ts"), F.col("own_slot")
     in_order = Window.partitionBy("sender", "slot").orderBy("tick")
     expired = in_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
+    within_span = F.sum("count").over(in_order) - F.zeroifnull(F.sum("count").over(expired))
     return (
         events.groupBy("sender", ts)
         .count()
         .withColumns({"tick": ticks(ts), "own_slot": slot_of(ts, span)})
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .withColumn(name, F.sum("count").over(in_order) - F.zeroifnull(F.sum("count").over(expired)))
+        .withColumn(name, within_span)
         .where(F.col("slot") == own_slot)
         .select("sender", ts, name)
     )

@@ -12,6 +12,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1024
 SALTS = 1024
+# A task builds a hash table from at most this much of the lookup's files; beyond it, Spark sorts.
+HASH_BYTES_PER_TASK = 16 * 2**20
 
 
 def lookup_join(
@@ -25,13 +27,16 @@ def lookup_join(
     it doesn't split a skewed join whose other side comes straight out of an aggregation.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    conf, size = facts.sparkSession._jconf, input_bytes(lookup)
+    if size <= conf.autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(lookup), keys, how)
 
+    size_per_task = size / conf.numShufflePartitions()
+    method = "shuffle_hash" if size_per_task <= HASH_BYTES_PER_TASK else "merge"
     key_hash = F.xxhash64(*keys)
     hot_hashes = _frequent_values(facts, key_hash)
     if not hot_hashes:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.hint(method), keys, how)
 
     is_hot = key_hash.isin(hot_hashes)
     # The partition id separates exact copies. A retried task gives each row the same salt again.
@@ -39,22 +44,20 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is within the session's broadcast threshold.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads. A source of unknown size counts as enormous.
 
-    This goes by the inputs' sizes, which are known, and not by the planner's estimate of the
-    result, which multiplies at every join. A source of unknown size counts as too large.
+    Unlike the planner's estimate of a result, which multiplies at every join, this is a fact.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
+    # Unlike ``sample``, a filter is pushed down, so keys are worked out for the chosen rows only.
+    sample = rows.where(F.rand(seed=0) < SAMPLE_FRACTION).select(value.alias("value"))
     frequent = sample.groupBy("value").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     return [row.value for row in frequent.orderBy(F.desc("count"), "value").take(MAX_HOT_KEYS)]

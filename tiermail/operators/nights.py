@@ -1,4 +1,4 @@
-"""The dates that a table covers, which are few however many rows it has."""
+"""The dates and times that a table covers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermail.functions.clock import last_date_at
+from tiermail.functions.clock import Span, last_date_at
 from tiermail.functions.constants import value_at
 
 
@@ -18,6 +18,12 @@ def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
     return dict(rows.groupBy(column).count().collect())
 
 
+def time_span(rows: DataFrame, column: str) -> Span | None:
+    """The range of a time column; None if there are no rows."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return first and Span(first, last)
+
+
 def on_dates(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
     """The rows of the given dates. The range is there because a scan can skip files by it."""
     if not dates:

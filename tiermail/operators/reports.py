@@ -88,11 +88,11 @@ def with_attachment(mail: DataFrame) -> DataFrame:
     is no such part.
     """
     unpacked = unpack_mail(mail) if "content" in mail.columns else mail
-    part = F.get("mime_parts", F.col("part_index"))
-    payload = F.when(part.isNotNull(), F.coalesce(part["payload"], F.lit(b"")))
+    index = F.col("part_index")
+    payload = F.when(index.isNotNull(), F.coalesce(F.get("mime_parts.payload", index), F.lit(b"")))
     return (
         unpacked.withColumn("part_index", attachments.first_csv_index(F.col("mime_parts")))
-        .withColumns({"filename": part["filename"], "payload": payload})
+        .withColumns({"filename": F.get("mime_parts.filename", index), "payload": payload})
         .drop("mime_parts")
     )
 

@@ -1,60 +1,90 @@
-"""A stand-in for the outside attack score: logistic regression on a message's hashed traits."""
+"""A stand-in for the outside attack score: naive Bayes on a message's traits.
+
+The model is a table of counts, so learning is one aggregation over the log and not many passes.
+Of each kind of trait only the worst one counts. That keeps the words of one phrase from being
+counted as separate evidence, and an attack from being diluted with harmless words or links.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURES = 2**15
-REGULARIZATION = 1e-4
-MAX_ITERATIONS = 25
-# Scores are told apart to this many digits when the area under the ROC curve is worked out.
-AUC_DIGITS = 4
+from tiermail.functions.traits import KINDS, is_kind
 
+# The row of a model that counts all messages.
+ALL_MESSAGES = -1
+# Each trait starts as if it had been seen on this many average messages.
+PRIOR_MESSAGES = 10
+# Scores are told apart to this many digits when the area under the ROC curve is worked out.
+AUC_DIGITS = 5
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
-    """Learn ``malicious`` from ``traits``.
 
-    One blank example of each class is added, so a log with one class or none gives a model too.
-    """
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id") == 1)
-    labelled = examples.select("traits", "malicious").union(blanks)
-    learner = LogisticRegression(
-        regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False, family="binomial"
+def fit(examples: DataFrame, *groups: str) -> DataFrame:
+    """Count per group and ``trait`` the ``attacks`` and the ``others`` among labelled messages."""
+    trait = F.explode(F.array_append("traits", ALL_MESSAGES)).alias("trait")
+    return (
+        examples.select(*groups, "label", trait)
+        .groupBy(*groups, "trait")
+        .agg(F.count_if("label").alias("attacks"), F.count_if(~F.col("label")).alias("others"))
     )
-    label = F.col("malicious").cast("double")
-    return learner.fit(_hashed(labelled, FEATURES).withColumn("label", label))
 
 
-def score(messages: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace ``traits`` by ``score``, the probability that the message is malicious."""
-    scored = model.transform(_hashed(messages, model.numFeatures))
-    probability = vector_to_array(F.col("probability"))[1].alias("score")
-    return scored.select(*messages.drop("traits").columns, probability)
+def attack_rate(model: DataFrame) -> float:
+    """The share of attacks in the mail that a model has seen, smoothed to be neither 0 nor 1."""
+    totals = model.where(F.col("trait") == ALL_MESSAGES).select("attacks", "others")
+    attacks, others = totals.first() or (0, 0)
+    return (attacks + 1) / (attacks + others + 2)
+
+
+def score(
+    messages: DataFrame, model: DataFrame, kinds: Sequence[str] = KINDS, prior: float | None = None
+) -> DataFrame:
+    """Replace ``traits`` by each kind's evidence, in log odds, and a ``score`` from 0 to 1.
+
+    Equal rows become one. ``prior`` is the share of attacks to expect if it isn't the model's own.
+    A trait that the model has never seen counts for nothing either way.
+    """
+    rate = attack_rate(model)
+    in_attacks = F.col("attacks") / rate + PRIOR_MESSAGES
+    in_others = F.col("others") / (1 - rate) + PRIOR_MESSAGES
+    # Hashing bounds a model to TRAITS_PER_KIND rows for each kind.
+    weights = F.broadcast(model.select("trait", F.log(in_attacks / in_others).alias("weight")))
+
+    weight, trait = F.zeroifnull("weight"), F.col("trait")
+    evidence = {
+        f"{kind}_evidence": F.max(F.when(is_kind(trait, kind), weight)) for kind in kinds
+    }
+    expected = rate if prior is None else prior
+    log_odds = sum(evidence.values(), F.lit(math.log(expected / (1 - expected))))
+    kept = messages.drop("traits").columns
+    return (
+        messages.select(*kept, F.explode_outer("traits").alias("trait"))
+        .join(weights, "trait", "left")
+        .groupBy(*kept)
+        .agg(
+            *[value.alias(name) for name, value in evidence.items()],
+            (1 / (1 + F.exp(-log_odds))).alias("score"),
+        )
+    )
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row with the ``positives``, the ``negatives`` and the area under the ROC curve.
+    """One row with the labelled ``attacks`` and ``others``, and the area under the ROC curve.
 
     The curve is drawn through a histogram of the scores, whose size doesn't grow with the log.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    histogram = scored.groupBy(F.floor("score", AUC_DIGITS).alias("level")).agg(
-        F.count_if("malicious").alias("positives"),
-        F.count_if(~F.col("malicious")).alias("negatives"),
+    attacks, others = F.col("attacks"), F.col("others")
+    histogram = scored.groupBy(F.floor(F.col("score") * 10**AUC_DIGITS).alias("level")).agg(
+        F.count_if("label").alias("attacks"), F.count_if(~F.col("label")).alias("others")
     )
-    outranked = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    outranked = F.sum(others).over(Window.orderBy("level")) - others / 2
+    pairs = F.sum(attacks).cast("double") * F.sum(others)
     return histogram.withColumn("outranked", outranked).agg(
-        F.zeroifnull(F.sum(positives)).alias("positives"),
-        F.zeroifnull(F.sum(negatives)).alias("negatives"),
-        F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("auc"),
+        F.zeroifnull(F.sum(attacks)).alias("attacks"),
+        F.zeroifnull(F.sum(others)).alias("others"),
+        F.try_divide(F.sum(attacks * F.col("outranked")), pairs).alias("auc"),
     )
-
-
-def _hashed(rows: DataFrame, features: int) -> DataFrame:
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True)
-    return hasher.transform(rows)

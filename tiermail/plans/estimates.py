@@ -51,9 +51,10 @@ def approx_roster_sizes(
 
     table = Outputs(spark, out_dir).dated_table("roster_sketches", "export_date")
     landed = rows_per_date(inputs.table("roster_rows"), "export_date")
+    table.refresh(landed, sketches_of, settings.redo_dates)
     week = Window.partitionBy("tier").orderBy(F.unix_date("export_date")).rangeBetween(-6, 0)
     return (
-        table.refresh(landed, sketches_of, settings.redo_dates)
+        table.read()
         .withColumn("tier", F.explode(F.array("tier", F.lit("all"))))
         .groupBy("export_date", "tier")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
@@ -91,7 +92,8 @@ def approx_list_prefilter(
     inputs = Inputs(spark, in_dir, settings)
     table = Outputs(spark, out_dir).table("member_filter")
     size = bloom.blocks_for(views.live_lists(inputs).count())
-    table.replace(bloom.build_filter(views.live_entries(inputs), "email", size), notes={"size": size})
+    blocks = bloom.build_filter(views.live_entries(inputs), "email", size)
+    table.replace(blocks, notes={"size": size})
 
     stored = table.current()
     mail = views.inbound_mail(inputs, "sender").dropna(subset="sender")
@@ -108,13 +110,13 @@ def approx_heavy_senders(
     """
     mail = views.mail_log(Inputs(spark, in_dir, settings))
     addressed = mail.where(F.col("inbound") & is_address(F.col("sender_email")))
-    kinds = F.stack(F.lit(2), F.lit("sender"), "sender", F.lit("domain"), domain_of(F.col("sender")))
     group = (F.spark_partition_id() % HEAVY_MERGE_GROUPS).alias("merge_group")
     sketch = F.expr(f"approx_top_k_accumulate(item, {HEAVY_ITEMS_TRACKED})")
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {HEAVY_ITEMS_READ})")
     return (
         addressed.select(group, "sender")
-        .select("merge_group", kinds.alias("kind", "item"))
+        .withColumn("domain", domain_of(F.col("sender")))
+        .unpivot("merge_group", ["sender", "domain"], "kind", "item")
         .groupBy("kind", "merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("kind")

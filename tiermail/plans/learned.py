@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermail.functions import rules
+from tiermail.functions import rules, traits
 from tiermail.functions.addresses import domain_of
-from tiermail.functions.traits import content_traits, context_traits
-from tiermail.operators import anomalies, screening, verdict_model
+from tiermail.operators import anomalies, verdict_model
 from tiermail.operators.triage import once_each, with_outcome, with_sender_entry
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
-from tiermail.sources.scratch import cached, materialize
+from tiermail.sources.scratch import materialize
 
-# A missed attack costs more than a needless quarantine, so the bar is below one half.
-MALICIOUS_SCORE = 0.4
-# Members' mail loses its automatic Benign once it is likelier an attack than not.
+# Naive Bayes is surer than it should be, so a learned verdict takes odds of four to one.
+MALICIOUS_SCORE = 0.8
+# Withholding Benign only asks someone to look, so even odds are enough.
 HIGH_RISK = 0.5
 
 
@@ -28,18 +26,18 @@ def attack_verdict_model(
 ) -> DataFrame:
     """Learn the outside verdict from mail before ``Settings.train_before``, and score the rest.
 
-    Publishes ``verdict_model`` and scores with that copy. Replaces ``attack_scores``, and adds to
-    ``verdict_model_quality`` how well the scores agree with the later verdicts.
+    Replaces ``verdict_model`` and scores with that copy into ``attack_scores``. How well the scores
+    agree with the later verdicts is added to ``verdict_model_quality``.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
-    folder = outputs.files("verdict_model").publish(_fit_earlier_mail(inputs).save)
-    label = F.when(F.col("verdict").isNotNull(), F.col("malicious")).alias("malicious")
-    later = once_each(_later_mail(inputs), label, _all_traits())
-    scored = verdict_model.score(later, LogisticRegressionModel.load(folder))
+    models = outputs.table("verdict_model")
+    model = models.replace(_fit_earlier_mail(inputs))
+    later = _later_mail(inputs).select("message_id", _label(), _all_traits())
+    scored = verdict_model.score(later, model).select("message_id", "label", "score")
     scores = outputs.table("attack_scores").replace(scored)
-    quality = verdict_model.quality(scores).withColumn("model", F.lit(folder))
+    quality = verdict_model.quality(scores).withColumn("model", F.lit(models.location()))
     outputs.table("verdict_model_quality").append(quality)
-    return scores.select("message_id", "score")
+    return scores.drop("label")
 
 
 def learned_verdict_triage(
@@ -47,16 +45,15 @@ def learned_verdict_triage(
 ) -> DataFrame:
     """Triage inbound mail from ``Settings.train_before`` on with a learned verdict for its own."""
     inputs = Inputs(spark, in_dir, settings)
+    model = materialize(_fit_earlier_mail(inputs), "model")
     later = _later_mail(inputs).select("message_id", "sender", "other_hits", _all_traits())
-    scored = verdict_model.score(later, _fit_earlier_mail(inputs))
-    judged = scored.withColumn("predicted_malicious", F.col("score") >= MALICIOUS_SCORE)
-    threat = rules.is_threat(
-        F.lit(True), F.col("other_hits"), F.col("predicted_malicious"), settings.require_rule_hit
+    ranked = with_sender_entry(later, views.live_lists(inputs)).drop("sender")
+    predicted = F.col("score") >= MALICIOUS_SCORE
+    threat = rules.is_threat(F.lit(True), F.col("other_hits"), predicted, settings.require_rule_hit)
+    judged = verdict_model.score(ranked, model).withColumn("threat", threat)
+    return with_outcome(judged, inputs.tiers).select(
+        "message_id", "tier", predicted.alias("predicted_malicious"), "classification"
     )
-    ranked = with_sender_entry(judged.drop("score"), views.live_lists(inputs))
-    distinct = once_each(ranked, "tier_rank", "predicted_malicious", threat.alias("threat"))
-    outcomes = with_outcome(distinct, inputs.tiers)
-    return outcomes.select("message_id", "tier", "predicted_malicious", "classification")
 
 
 def compromised_member_anomalies(
@@ -77,30 +74,34 @@ def member_mail_content_screening(
     """Screen members' inbound mail by language, links and attachments before calling it Benign.
 
     What attacks look like is learned from the verdicts on strangers' mail. Those on members' mail
-    only tell how rare attacks are there. A high-risk message keeps its tier but is ``withheld``
-    and left unclassified.
+    only tell how rare attacks are there. A message with a high ``risk`` or an executable keeps its
+    tier but is ``withheld`` and left unclassified; the evidence columns show why.
     """
     inputs = Inputs(spark, in_dir, settings)
-    label = F.when(F.col("verdict").isNotNull(), F.col("malicious")).alias("malicious")
+    executable = traits.has_executable(F.col("attachment_names")).alias("executable")
     mail = views.mail_log(inputs).where("inbound")
-    described = mail.select("message_id", "sender", label, _content_traits().alias("traits"))
-    ranked = materialize(with_sender_entry(described, views.live_lists(inputs)).distinct(), "traits")
-
-    member = F.col("tier_rank").isNotNull()
-    member_rate, stranger_rate = ranked.agg(*map(screening.attack_rate, (member, ~member))).first()
-    evidence = screening.trait_evidence(ranked.where(~member), stranger_rate)
-    members = ranked.where(member).select("message_id", "sender", "tier_rank", "traits")
-    withheld = F.col("risk") > HIGH_RISK
-    return inputs.tiers.named(screening.content_risk(members, evidence, member_rate)).withColumns(
+    described = mail.select("message_id", "sender", executable, _label(), _content_traits())
+    ranked = with_sender_entry(described, views.live_lists(inputs)).distinct()
+    ranked = materialize(ranked.withColumn("member", F.col("tier_rank").isNotNull()), "traits")
+
+    member = F.col("member")
+    models = materialize(verdict_model.fit(ranked, "member"), "model")
+    scored = verdict_model.score(
+        ranked.where(member).select("message_id", "sender", "tier_rank", "executable", "traits"),
+        models.where(~member),
+        traits.CONTENT_KINDS,
+        prior=verdict_model.attack_rate(models.where(member)),
+    )
+    withheld = F.col("executable") | (F.col("risk") > HIGH_RISK)
+    return inputs.tiers.named(scored.withColumnRenamed("score", "risk")).withColumns(
         {"withheld": withheld, "classification": F.when(~withheld, rules.BENIGN)}
     )
 
 
-def _fit_earlier_mail(inputs: Inputs) -> LogisticRegressionModel:
+def _fit_earlier_mail(inputs: Inputs) -> DataFrame:
     earlier = F.col("mail_date") < inputs.settings.train_before
     mail = views.mail_log(inputs).where(F.col("inbound") & earlier & F.col("verdict").isNotNull())
-    with cached(once_each(mail, "malicious", _all_traits())) as examples:
-        return verdict_model.fit(examples)
+    return verdict_model.fit(once_each(mail, _label(), _all_traits()))
 
 
 def _later_mail(inputs: Inputs) -> DataFrame:
@@ -108,10 +109,16 @@ def _later_mail(inputs: Inputs) -> DataFrame:
     return views.mail_log(inputs).where(F.col("inbound") & later)
 
 
+def _label() -> Column:
+    return (F.col("verdict") == rules.MALICIOUS_VERDICT).alias("label")
+
+
 def _content_traits() -> Column:
-    return content_traits(F.col("subject"), F.col("link_hosts"), F.col("attachment_names"))
+    columns = map(F.col, ("subject", "link_hosts", "attachment_names"))
+    return traits.content_traits(*columns).alias("traits")
 
 
 def _all_traits() -> Column:
-    context = context_traits(domain_of(F.col("sender")), F.col("other_rules.name"), F.col("ts"))
+    domain = domain_of(F.col("sender_email"))
+    context = traits.context_traits(domain, F.col("other_rules.name"), F.col("ts"))
     return F.concat(_content_traits(), context).alias("traits")

@@ -119,7 +119,9 @@ feed AS (
         coalesce(json_array_length(j, '$.triage.flagged_rules'), 0)::INT AS rule_hits
     FROM feed_checked WHERE status = 'ok'
 ),
-feed_winners AS (SELECT * FROM feed QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY message_id)),
+feed_winners AS (
+    SELECT * FROM feed QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY message_id)
+),
 
 routed AS (
     SELECT mail_seq, branch_id, received_at, sender, tier, priority,

@@ -128,7 +128,7 @@ def first_csv_part(spark: SparkSession, in_dir: str, settings: Settings = DEFAUL
 
 
 def latest_report(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which archived mail is the newest report of each branch and tier, and out of how many."""
+    """Show which archived mail is each branch's and tier's newest report, and of how many."""
     inputs = Inputs(spark, in_dir, settings)
     return inputs.tiers.named(reports.choose_newest(inputs.table("report_mail"), inputs.tiers))
 

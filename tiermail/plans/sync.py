@@ -145,7 +145,8 @@ def list_sync_backfill(
         return inputs.tiers.named(reports.disjoint_lists(chosen, settings, "run_date"))
 
     table = Outputs(spark, out_dir).dated_table("lists_by_run", "run_date")
-    return table.refresh(rows_per_date(mail, "run_date"), lists_of, settings.redo_dates)
+    table.refresh(rows_per_date(mail, "run_date"), lists_of, settings.redo_dates)
+    return table.read()
 
 
 @contextmanager

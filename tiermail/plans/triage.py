@@ -116,7 +116,8 @@ def triage_daily_summary(
         return _summarize_days(on_dates(mail, "mail_date", dates), inputs)
 
     table = Outputs(spark, out_dir).dated_table("triage_daily_summary", "mail_date")
-    return table.refresh(rows_per_date(mail, "mail_date"), summary_of, settings.redo_dates)
+    table.refresh(rows_per_date(mail, "mail_date"), summary_of, settings.redo_dates)
+    return table.read()
 
 
 def store_triage(members: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:

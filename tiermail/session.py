@@ -11,6 +11,13 @@ SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one session there is nothing to isolate, and isolation slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets adaptive execution size the partitions, and so the files, of cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Shuffled rows are mostly a few numbers, so the default of 1 MB is already a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -37,8 +37,6 @@ class Settings:
         batch_bytes: How much input one streaming batch takes; always at least one file.
         poll_interval: Keeps a stream running and looking for files, such as ``"30 seconds"``.
             Without it a stream stops once it has consumed what is there.
-        repeat_horizon: Lets streams forget a message after this long, such as ``"7 days"``, and
-            ignore rows that are logged further behind. Without it no row is ever too late.
     """
 
     staff_domain: str = "staff.example"
@@ -63,7 +61,6 @@ class Settings:
     redo_dates: Sequence[date] = ()
     batch_bytes: int = 64 * 2**30
     poll_interval: str | None = None
-    repeat_horizon: str | None = None
 
     def __post_init__(self) -> None:
         if self.on_missing not in MISSING_REPORT_POLICIES:

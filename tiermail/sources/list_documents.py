@@ -24,7 +24,8 @@ _OPEN, _CLOSE = '{"entries":[', "]}"
 def write_documents(lists: DataFrame, tiers: Tiers, path: str) -> None:
     """Write a document for every tier from distinct ``(email, tier_rank)`` rows."""
     firsts, lasts = [None] * len(tiers), [None] * len(tiers)
-    for rank, first, last in lists.groupBy("tier_rank").agg(F.min("email"), F.max("email")).collect():
+    ends = lists.groupBy("tier_rank").agg(F.min("email"), F.max("email"))
+    for rank, first, last in ends.collect():
         firsts[rank], lasts[rank] = first, last
 
     email, rank = F.col("email"), F.col("tier_rank")
@@ -49,7 +50,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     literal = F.regexp_extract(line, r'(?s)^(?:\{"entries":\[)?(.*)(?:,|\]\})\z', 1)
     entry = F.get(F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "ARRAY<STRING>"), 0)
     lines = spark.read.schema("value STRING, tier STRING").text(path)
-    return lines.select("tier", entry.alias("entry"), (F.octet_length(line) + 1).alias("line_bytes"))
+    size = F.octet_length(line) + 1
+    return lines.select("tier", entry.alias("entry"), size.alias("line_bytes"))
 
 
 def document_chunks(spark: SparkSession, path: str, tier: str) -> Iterator[bytes]:

@@ -1,105 +1,25 @@
-"""Stored outputs that change all at once or not at all.
-
-Spark's overwrite mode deletes before it writes, so a reader or a crash in between finds the lists
-empty. Here every write goes to a new folder of plain files, and a small JSON file in ``_versions``
-then names the folders that are current. Nothing is changed in place or deleted: a failed write is
-never seen, and a running reader keeps its version. Each output takes one writer at a time.
-"""
+"""Parquet tables that jobs replace, append to, update by key or rebuild by date."""
 
 from __future__ import annotations
 
-import json
-from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiermail.errors import StorageError
+from tiermail.functions.clock import Span
 from tiermail.sources.files import Folder
+from tiermail.sources.versions import Part, Version, Versioned
 
-# A keyed table is rewritten once this many folders of changes have piled up.
-MAX_CHANGE_FOLDERS = 16
+# So many parts are rewritten as one, which keeps a table that is added to without end readable.
+PARTS_PER_MERGE = 16
 # A dated table commits this many dates at a time, so a long rebuild can be resumed.
 DATES_PER_COMMIT = 31
 
 
-@dataclass(frozen=True)
-class Version:
-    """One committed state of an output. Number 0 stands for none yet."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    schema: dict | None = None
-    label: str | None = None
-    notes: dict = field(default_factory=dict)
-
-
-class Versioned:
-    """An output in any file format.
-
-    A write may carry a label, such as a run or batch id. A write whose label is that of the
-    current version has been done already and is skipped, which makes retries safe.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/_versions")
-
-    def current(self) -> Version:
-        """The newest committed version."""
-        # A stream commits without end, so the numbers are searched and not listed.
-        beyond = 1
-        while self._is_committed(beyond):
-            beyond *= 2
-        if beyond == 1:
-            return Version()
-        free = bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not self._is_committed(n))
-        return Version(**json.loads(self._versions.read_text(_version_file(free - 1))))
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._is_committed(1)
-
-    def location(self) -> str:
-        """The folder that was published last."""
-        return self._paths(self.current())[-1]
-
-    def publish(self, write: Callable[[str], None], label: str | None = None) -> str:
-        """Have ``write`` fill a new folder, make that the whole output and return its path."""
-        version = self.current()
-        if not _is_repeat(version, label):
-            folder = _new_folder(version)
-            write(f"{self.path}/{folder}")
-            version = self._commit(Version(version.number + 1, [folder], label=label))
-        return self._paths(version)[-1]
-
-    def superseded(self) -> list[str]:
-        """The folders that the current version doesn't use, for a retention job to expire."""
-        version = self.current()
-        live = {folder.partition("/")[0] for folder in version.folders}
-        in_progress = _folder_prefix(version.number + 1)
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name not in live and name < in_progress]
-
-    def _paths(self, version: Version) -> list[str]:
-        if not version.number:
-            raise StorageError(f"Nothing has been published to {self.path}")
-        return [f"{self.path}/{folder}" for folder in version.folders]
-
-    def _is_committed(self, number: int) -> bool:
-        return self._versions.has(_version_file(number))
-
-    def _commit(self, version: Version) -> Version:
-        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        return version
-
-
 class StoredTable(Versioned):
     """A Parquet table. Every write returns the table as it then stands."""
 
@@ -119,49 +39,66 @@ class StoredTable(Versioned):
         version = self.current()
         return self.read(version) if version.number else None
 
+    def read_near(self, span: Span) -> DataFrame:
+        """The rows of the appends whose spans overlap this one. No other file is even listed."""
+        return self.read(_near(self.current(), span))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that were written last."""
+        version = self.current()
+        return self.read(replace(version, parts=version.parts[-1:]))
+
     def replace(
         self, rows: DataFrame, label: str | None = None, notes: dict | None = None
     ) -> DataFrame:
         """Make these rows the whole table, even if there are none."""
-        return self.read(self._write(rows, self.current(), [], label, notes))
+        version = self.current()
+        if not version.is_labelled(label):
+            version = self._add(rows, Version(version.number, label=label, notes=notes or {}))
+        return self.read(version)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows."""
+    def append(
+        self, rows: DataFrame, label: str | None = None, span: Span | None = None
+    ) -> DataFrame:
+        """Add rows. ``span`` is their range of times, for ``read_near``."""
         version = self.current()
-        return self.read(self._write(rows, version, version.folders, label))
+        if not version.is_labelled(label):
+            base = replace(self._merge_small_parts(version), label=label)
+            version = self._add(rows, base, span=span and span.iso())
+        return self.read(version)
 
-    def append_new(self, rows: DataFrame, key: str) -> DataFrame:
+    def append_new(
+        self, rows: DataFrame, key: str, label: str | None = None, span: Span | None = None
+    ) -> DataFrame:
         """Add the rows whose key the table doesn't hold yet."""
-        return self.append(self.unseen(rows, key))
+        return self.append(self.unseen(rows, key, span), label, span)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table doesn't hold."""
-        stored = self.read_if_any()
-        if stored is None:
-            return rows
-        return rows.join(stored.select(key), key, "left_anti").select(rows.columns)
-
-    def compact(self) -> DataFrame:
-        """Rewrite the current rows as one folder."""
-        version = self.current()
-        rows = self.read(version).hint("rebalance")
-        base = Version(version.number)
-        return self.read(self._write(rows, base, [], version.label, version.notes))
+    def unseen(self, rows: DataFrame, key: str, span: Span | None = None) -> DataFrame:
+        """The rows whose key the table doesn't hold.
 
-    def _write(
-        self,
-        rows: DataFrame,
-        base: Version,
-        kept: list[str],
-        label: str | None,
-        notes: dict | None = None,
-    ) -> Version:
-        if _is_repeat(base, label):
-            return base
-        folder = _new_folder(base)
-        rows.write.parquet(f"{self.path}/{folder}")
-        schema = rows.schema.jsonValue()
-        return self._commit(Version(base.number + 1, [*kept, folder], schema, label, notes or {}))
+        If a key always comes with the same time, the rows' ``span`` limits where to look for it.
+        """
+        version = _near(self.current(), span) if span else self.current()
+        if not version.parts:
+            return rows
+        return rows.join(self.read(version).select(key), key, "left_anti").select(rows.columns)
+
+    def _add(self, rows: DataFrame, base: Version, **details) -> Version:
+        part = Part(base.next_folder(), **details)
+        rows.write.parquet(f"{self.path}/{part.folder}")
+        parts, schema = [*base.parts, part], rows.schema.jsonValue()
+        return self._commit(replace(base, number=base.number + 1, parts=parts, schema=schema))
+
+    def _merge_small_parts(self, version: Version) -> Version:
+        """Merge only parts that were merged equally often, so a row is rewritten log(n) times."""
+        while True:
+            kept, last = version.parts[:-PARTS_PER_MERGE], version.parts[-PARTS_PER_MERGE:]
+            if len(last) < PARTS_PER_MERGE or last[0].merges != last[-1].merges:
+                return version
+            spans = [part.span for part in last]
+            span = [min(map(min, spans)), max(map(max, spans))] if all(spans) else None
+            rows, base = self.read(replace(version, parts=last)), replace(version, parts=kept)
+            version = self._add(rows, base, span=span, merges=last[0].merges + 1)
 
 
 class KeyedTable:
@@ -195,12 +132,12 @@ class KeyedTable:
         self, rows: DataFrame, label: str | None = None, deleted: DataFrame | None = None
     ) -> None:
         """Insert or replace ``rows`` and take out ``deleted``. No key may occur twice in them."""
-        version = self._writes.current()
+        revision = len(self._writes.current().parts)
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)))
-        changes = changes.withColumn("_revision", F.lit(len(version.folders)))
-        if len(version.folders) <= MAX_CHANGE_FOLDERS:
+        changes = changes.withColumn("_revision", F.lit(revision))
+        if revision < PARTS_PER_MERGE:
             self._writes.append(changes, label)
         else:
             merged = self._apply(changes, self._current_writes())
@@ -208,24 +145,23 @@ class KeyedTable:
 
     def _current_writes(self, where: Column | None = None) -> DataFrame:
         version = self._writes.current()
-        writes = self._writes.read(version)
-        if where is not None:
-            writes = writes.where(where)
-        first = writes.where((F.col("_revision") == 0) & ~F.col("_deleted"))
-        if len(version.folders) <= 1:
+
+        def writes_in(parts: list[Part]) -> DataFrame:
+            writes = self._writes.read(replace(version, parts=parts))
+            return writes if where is None else writes.where(where)
+
+        first = writes_in(version.parts[:1]).where(~F.col("_deleted"))
+        if len(version.parts) <= 1:
             return first
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-        changes = (
-            writes.where(F.col("_revision") > 0)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_age")
-        )
+        changes = writes_in(version.parts[1:])
+        if len(version.parts) > 2:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return self._apply(changes, first)
 
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        unchanged = rows.join(changes, self.keys, "left_anti").select(rows.columns)
-        return unchanged.unionByName(changes.where(~F.col("_deleted")))
+        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
+        return unchanged.select(rows.columns).unionByName(changes.where(~F.col("_deleted")))
 
 
 class DatedTable(StoredTable):
@@ -240,7 +176,7 @@ class DatedTable(StoredTable):
         input_rows: Mapping[date, int],
         build: Callable[[list[date]], DataFrame],
         redo: Iterable[date] = (),
-    ) -> DataFrame:
+    ) -> None:
         """Rebuild the dates that are stale, even to nothing, and leave the others as they are.
 
         ``input_rows`` counts the input per date, and ``build`` makes the rows of given dates.
@@ -251,19 +187,25 @@ class DatedTable(StoredTable):
             dates, stale = stale[:DATES_PER_COMMIT], stale[DATES_PER_COMMIT:]
             notes = note_dates(version, input_rows, dates)
             version = self._replace_dates(version, dates, build(dates), notes)
-        return self.read(version)
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """The rows of some dates."""
+        version, wanted = self.current(), set(map(date.isoformat, dates))
+        parts = [part for part in version.parts if part.span[0] in wanted]
+        return self.read(replace(version, parts=parts))
 
     def _replace_dates(
         self, version: Version, dates: list[date], rows: DataFrame, notes: dict
     ) -> Version:
-        folder = _new_folder(version)
+        folder = version.next_folder()
         target = f"{self.path}/{folder}"
         rows.withColumn("date", F.col(self.column)).write.partitionBy("date").parquet(target)
-        rebuilt = {f"date={day}" for day in dates}
-        kept = [old for old in version.folders if old.partition("/")[2] not in rebuilt]
-        written = [f"{folder}/{name}" for name in Folder(self.spark, target).names()]
+        rebuilt = set(map(date.isoformat, dates))
+        parts = [part for part in version.parts if part.span[0] not in rebuilt]
+        for name in Folder(self.spark, target).names():
+            parts.append(Part(f"{folder}/{name}", [name.removeprefix("date=")] * 2))
         schema = rows.schema.jsonValue()
-        return self._commit(Version(version.number + 1, kept + written, schema, notes=notes))
+        return self._commit(Version(version.number + 1, parts, schema, notes=notes))
 
 
 def stale_dates(
@@ -288,17 +230,11 @@ def noted_dates(version: Version) -> list[date]:
     return sorted(map(date.fromisoformat, version.notes))
 
 
-def _is_repeat(version: Version, label: str | None) -> bool:
-    return label is not None and label == version.label
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _folder_prefix(number: int) -> str:
-    return f"v{number:010d}"
-
-
-def _new_folder(base: Version) -> str:
-    return f"{_folder_prefix(base.number + 1)}-{uuid4().hex[:8]}"
+def _near(version: Version, span: Span) -> Version:
+    first, last = span.iso()
+    parts = [
+        part
+        for part in version.parts
+        if not part.span or (part.span[0] <= last and first <= part.span[1])
+    ]
+    return replace(version, parts=parts)

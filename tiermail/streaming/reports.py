@@ -64,6 +64,11 @@ def stream_report_readiness(
         .withColumns({"tiers_seen": tiers_seen, "ready_at": ready_at, "in_time": in_time})
         .drop("firsts")
     )
-    progress = outputs.progress("stream_report_readiness")
-    consume(readiness, table.upsert, progress, settings, output_mode="update")
+
+    def store(changed: DataFrame, label: str) -> None:
+        # Without the label a replayed batch is written again. That does no harm, and the
+        # aggregation has to run in order to save its state.
+        table.upsert(changed)
+
+    consume(readiness, store, outputs.progress("stream_report_readiness"), settings, mode="update")
     return table.read()

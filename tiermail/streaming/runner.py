@@ -1,78 +1,65 @@
-"""What the streaming jobs have in common."""
+"""What the streaming jobs have in common.
+
+A copy of a message may come any time later, so Spark's own deduplication would have to keep every
+id in executor state for good. The jobs look copies up in a stored table instead. A copy has the
+same times as its original, so a batch is compared only with the batches that overlap it in time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tiermail.operators.nights import time_span
 from tiermail.operators.triage import message_facts
 from tiermail.settings import Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.scratch import cached
+from tiermail.sources.stored import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+Handler = Callable[[DataFrame, str], None]
 
-def new_messages(inputs: Inputs, *columns: Column | str, where: Column | None = None) -> DataFrame:
-    """The mail log as a stream in which each message occurs once, with the given facts.
 
-    The state is one id per message that passes ``where``. It is kept for good, so that a copy is
-    known however late it comes, unless ``Settings.repeat_horizon`` bounds it.
-    """
-    messages = message_facts(inputs.stream("messages"), inputs.settings)
-    if where is not None:
-        messages = messages.where(where)
-    if horizon := inputs.settings.repeat_horizon:
-        logged = messages["logged_at"].cast("timestamp").alias("_logged")
-        timed = messages.select("message_id", *columns, logged).withWatermark("_logged", horizon)
-        return timed.dropDuplicates(["message_id", "_logged"]).drop("_logged")
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+def arriving_mail(inputs: Inputs) -> DataFrame:
+    """The mail log as a stream, copies included, with its ``message_facts``."""
+    return message_facts(inputs.stream("messages"), inputs.settings)
 
 
 def consume(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    progress_dir: str,
-    settings: Settings,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Handler, progress_dir: str, settings: Settings, mode: str = "append"
 ) -> None:
-    """Give each non-empty batch to ``handle``, with a label that is the same if it is replayed.
+    """Give each batch to ``handle``, with a label that is the same if the batch is replayed.
 
     A batch counts as consumed only once ``handle`` has returned. Handlers put the label on their
     writes, so that a batch which failed halfway does only the missing ones again.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the stateful operators over the whole batch, and once. They must commit
-        # their state even if the handler finds that it has nothing left to write.
         with cached(batch):
-            if batch.count():
-                handle(batch, f"batch {batch_id}")
+            handle(batch, f"batch {batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(step)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(step)
     if settings.poll_interval:
         writer = writer.trigger(processingTime=settings.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=progress_dir)
+    query = writer.start(checkpointLocation=f"{progress_dir}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB, unless the session chose a store. The default one is all heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def consume_once_each(
+    messages: DataFrame, handle: Handler, progress_dir: str, settings: Settings
+) -> None:
+    """As ``consume`` for a stream with ``logged_at``, but ``handle`` sees each message once."""
+    seen = StoredTable(messages.sparkSession, f"{progress_dir}/seen")
+
+    def drop_copies(batch: DataFrame, label: str) -> None:
+        if logged := time_span(batch, "logged_at"):
+            seen.append_new(batch.drop("logged_at").distinct(), "message_id", label, logged)
+            handle(seen.read_last_write(), label)
+
+    consume(messages, drop_copies, progress_dir, settings)

@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.operators import bursts
 from tiermail.operators.joins import lookup_join
-from tiermail.operators.triage import with_sender_entry
+from tiermail.operators.nights import time_span
+from tiermail.operators.triage import once_each, with_sender_entry
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import cached
-from tiermail.streaming.runner import consume, new_messages
+from tiermail.streaming.runner import arriving_mail, consume, consume_once_each
 
 ALERT_STRIKES = 3
 ALERT_SPAN = timedelta(hours=1)
@@ -35,24 +36,28 @@ def stream_member_alerts(
     least the third within the hour up to them.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    strikes = outputs.table("member_strikes")
     alerts = outputs.keyed_table("member_alerts", "message_id")
     alerts.create("message_id BIGINT, sender STRING, ts TIMESTAMP_NTZ, strikes BIGINT")
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
+        if not (span := time_span(batch, "ts")):
+            return
         arrived = with_sender_entry(batch, views.live_lists(inputs), how="inner")
-        strikes = outputs.table("member_strikes").append(arrived.select(batch.columns), label)
-        firsts = arrived.groupBy("sender").agg(F.min("ts").alias("first_new"))
-        in_reach = strikes.where(F.col("ts").between(*_reach(batch, ALERT_SPAN)))
+        strikes.append_new(once_each(arrived, "sender", "ts"), "message_id", label, span)
+        firsts = strikes.read_last_write().groupBy("sender").agg(F.min("ts").alias("first_new"))
+        ts, reach = F.col("ts"), span.widened(ALERT_SPAN)
+        in_reach = strikes.read_near(reach).where(reach.touches(ts, ts))
         nearby = lookup_join(in_reach, firsts, "sender", "inner")
         counts = bursts.trailing_counts(nearby, ALERT_SPAN, "strikes")
         # Earlier strikes are here only to be counted. Their own hour may be incomplete.
-        affected = nearby.where(F.col("ts") >= F.col("first_new"))
+        affected = nearby.where(ts >= F.col("first_new"))
         alarming = counts.where(F.col("strikes") >= ALERT_STRIKES)
         raised = lookup_join(affected, alarming, ["sender", "ts"], "inner")
         alerts.upsert(raised.select("message_id", "sender", "ts", "strikes"), label)
 
-    scored = F.col("inbound") & F.col("malicious")
-    stream = new_messages(inputs, "sender", "ts", where=scored)
+    scored = arriving_mail(inputs).where(F.col("inbound") & F.col("malicious"))
+    stream = scored.select("message_id", "sender", "ts")
     consume(stream, raise_alerts, outputs.progress("stream_member_alerts"), settings)
     return alerts.read()
 
@@ -72,9 +77,10 @@ def stream_sender_sessions(
     )
 
     def extend_sessions(batch: DataFrame, label: str) -> None:
+        if not (span := time_span(batch, "ts")):
+            return
         start, stored = F.col("session_start"), F.col("listed").isNotNull()
-        earliest, latest = _reach(batch, SESSION_GAP)
-        nearby = table.read((F.col("session_end") >= earliest) & (start <= latest))
+        nearby = table.read(span.widened(SESSION_GAP).touches(start, F.col("session_end")))
         touched = nearby.join(batch.select("sender").distinct(), "sender", "left_semi")
         arrived = bursts.session_pieces(batch, SESSION_GAP)
         pieces = touched.unionByName(arrived, allowMissingColumns=True)
@@ -84,16 +90,7 @@ def stream_sender_sessions(
             absorbed = assigned.where(stored & (start != F.col("merged_start")))
             table.upsert(sessions.select(nearby.columns), label, absorbed.select(nearby.columns))
 
-    signed = F.col("inbound") & F.col("sender").isNotNull()
-    stream = new_messages(inputs, "sender", "ts", "malicious", where=signed)
-    consume(stream, extend_sessions, outputs.progress("stream_sender_sessions"), settings)
+    signed = arriving_mail(inputs).where(F.col("inbound") & F.col("sender").isNotNull())
+    stream = signed.select("message_id", "logged_at", "sender", "ts", "malicious")
+    consume_once_each(stream, extend_sessions, outputs.progress("stream_sender_sessions"), settings)
     return table.read()
-
-
-def _reach(batch: DataFrame, margin: timedelta) -> tuple[Column, Column]:
-    """The batch's range of ``ts`` with a margin, as constants by which a scan can skip files."""
-    first, last = batch.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
-    return (
-        F.lit(first).cast("timestamp_ntz") - F.lit(margin),
-        F.lit(last).cast("timestamp_ntz") + F.lit(margin),
-    )

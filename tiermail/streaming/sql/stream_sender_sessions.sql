@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, ts - lag(ts) OVER (PARTITION BY sender ORDER BY ts) > INTERVAL 30 MINUTE AS after_pause
+    SELECT *,
+        ts - lag(ts) OVER (PARTITION BY sender ORDER BY ts) > INTERVAL 30 MINUTE AS after_pause
     FROM inbound_mail WHERE sender IS NOT NULL
 ),
 numbered AS (

@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from tiermail.functions import rules
 from tiermail.functions.clock import hour_start
 from tiermail.operators import feed, lists
-from tiermail.operators.nights import Nights, on_dates, rows_per_date
-from tiermail.operators.triage import message_facts, with_outcome, with_tier
+from tiermail.operators.nights import Nights, on_dates, rows_per_date, time_span
+from tiermail.operators.triage import (
+    message_facts,
+    triage,
+    with_outcome,
+    with_sender_entry,
+    with_tier,
+)
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import FEED_QUARANTINE, Outputs
 from tiermail.sources.stored import noted_dates
-from tiermail.streaming.runner import consume, new_messages
+from tiermail.streaming.runner import arriving_mail, consume, consume_once_each
+
+_TRIAGE_FACTS = ("message_id", "logged_at", "inbound", "sender", "other_hits", "threat")
 
 
 def stream_triage(
@@ -32,10 +40,12 @@ def stream_triage(
     table.create("message_id BIGINT, tier STRING, banner_title STRING, classification STRING")
 
     def add_outcomes(batch: DataFrame, label: str) -> None:
-        outcomes = with_outcome(with_tier(batch, views.live_lists(inputs)), inputs.tiers)
-        table.append(outcomes.select("message_id", "tier", "banner_title", "classification"), label)
+        if logged := time_span(batch, "logged_at"):
+            outcomes = triage(batch, views.live_lists(inputs), inputs.tiers)
+            shown = outcomes.select("message_id", "tier", "banner_title", "classification")
+            table.append_new(shown, "message_id", label, logged)
 
-    stream = new_messages(inputs, "inbound", "sender", "threat")
+    stream = arriving_mail(inputs).select(*_TRIAGE_FACTS)
     consume(stream, add_outcomes, outputs.progress("stream_triage"), settings)
     return table.read()
 
@@ -59,18 +69,20 @@ def stream_triage_list_refresh(
         return inputs.tiers.named(disjoint)
 
     def add_outcomes(batch: DataFrame, label: str) -> None:
+        if not (logged := time_span(batch, "logged_at")):
+            return
         landed = rows_per_date(inputs.table("roster_rows"), "export_date")
         nights = Nights([*landed, *noted_dates(published.current())])
         list_date = nights.date_of(nights.in_force(F.col("logged_at"), settings.sync_time))
         mail = batch.withColumn("list_date", list_date)
         needed = [night for night in rows_per_date(mail, "list_date") if night]
-        due = {night: landed[night] for night in needed if night in landed}
-        in_force = on_dates(published.refresh(due, lists_of), "list_date", needed)
-        ranked = with_tier(mail, inputs.tiers.ranked(in_force), "list_date")
-        outcomes = with_outcome(ranked, inputs.tiers)
-        table.append(outcomes.select("message_id", "list_date", "tier", "classification"), label)
+        published.refresh({night: landed[night] for night in needed if night in landed}, lists_of)
+        in_force = inputs.tiers.ranked(published.read_dates(needed))
+        outcomes = triage(mail, in_force, inputs.tiers, "list_date")
+        shown = outcomes.select("message_id", "list_date", "tier", "classification")
+        table.append_new(shown, "message_id", label, logged)
 
-    stream = new_messages(inputs, "logged_at", "inbound", "sender", "threat")
+    stream = arriving_mail(inputs).select(*_TRIAGE_FACTS)
     consume(stream, add_outcomes, outputs.progress("stream_triage_list_refresh"), settings)
     return table.read()
 
@@ -120,11 +132,12 @@ def stream_hourly_triage_counts(
 
     def add_counts(batch: DataFrame, label: str) -> None:
         outcome = rules.outcome(inputs.tiers.attribute("tier"), F.col("threat"))
-        arrived = with_tier(batch, views.live_lists(inputs)).select("hour_start", outcome, F.lit(1))
+        ranked = with_sender_entry(batch, views.live_lists(inputs))
+        arrived = ranked.select(hour_start(F.col("ts")), outcome, F.lit(1))
         totals = table.read().union(arrived).groupBy("hour_start", "outcome")
         table.replace(totals.agg(F.sum("message_count").alias("message_count")), label)
 
-    hour = hour_start(F.col("ts")).alias("hour_start")
-    stream = new_messages(inputs, hour, "inbound", "sender", "threat", where=F.col("inbound"))
-    consume(stream, add_counts, outputs.progress("stream_hourly_triage_counts"), settings)
+    inbound = arriving_mail(inputs).where("inbound")
+    stream = inbound.select("message_id", "logged_at", "ts", "sender", "threat")
+    consume_once_each(stream, add_counts, outputs.progress("stream_hourly_triage_counts"), settings)
     return table.read()
