@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from itertools import accumulate, product
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -83,13 +84,14 @@ def test_groups_follow_long_chains_and_hubs_across_tasks(large_spark, monkeypatc
 
 def test_one_edit_matches_are_all_pairs_at_distance_one(spark):
     def one_apart(left, right):
-        while left and right and left[0] == right[0]:
-            left, right = left[1:], right[1:]
+        shared = len(commonprefix([left, right]))
+        left, right = left[shared:], right[shared:]
         return left != right and (left[1:] in (right, right[1:]) or left == right[1:])
 
     texts = ["".join(letters) for size in range(1, 5) for letters in product("ab📚", repeat=size)]
-    long = "x" * 700
-    senders, entries = [*texts[::2], long + "a" + long], [*texts[::3], long + long, long * 4]
+    long = "x" * 50_000 + "yz" * 25_000
+    senders = [*texts[::2], long + "a" + long]
+    entries = [*texts[::3], long + long, long + "x" + long, long + "aaa" + long]
 
     matches = one_edit_matches(
         frame(spark, "sender STRING", zip(senders)), frame(spark, "entry STRING", zip(entries))

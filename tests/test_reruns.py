@@ -17,7 +17,9 @@ from tests.support import (
     rows,
 )
 from tiermail import Settings, catalog
+from tiermail.operators.lists import apply_changes
 from tiermail.plans import estimates, extract, feed, learned, mailbox, rosters, sync, triage
+from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 
 NIGHT = date(2025, 3, 3)
@@ -44,7 +46,9 @@ def test_delta_merge_reaches_the_target_and_then_has_nothing_to_do(spark, site):
     for expected_changes in (3, 0):
         changes = catalog.JOBS["list_delta_merge"](spark, site.input, site.output)
         assert changes.count() == expected_changes
-        assert_rows(site.stored(spark, "live_lists"), target)
+        merged = site.stored(spark, "live_lists")
+        assert_rows(merged, target)
+        assert_rows(apply_changes(merged, changes, Inputs(spark, site.input).tiers), target)
 
 
 def test_older_feed_records_never_undo_newer_ones(spark, site):

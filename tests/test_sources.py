@@ -23,7 +23,9 @@ from tiermail.sources.scratch import scratch_folder
 VALUES = sorted({*filter(None, ODD_VALUES), "\r", "\n", '"', "\\", "\0", '"]}', "\ufeffa", " "})
 
 
-def test_a_missing_column_fails_the_job(spark, site):
+def test_a_missing_table_or_column_fails_the_job(spark, site):
+    with pytest.raises(InputError, match="no table at .*/accounts.parquet"):
+        Inputs(spark, site.output).table("accounts")
     pq.write_table(pa.table({"account_id": [1]}), f"{site.input}/registrations.parquet/000.parquet")
     with pytest.raises(InputError, match="registrations lacks: email"):
         Inputs(spark, site.input).table("registrations")

@@ -1,6 +1,7 @@
 """The streams across batches, stops and restarts. All input is made up."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,6 +84,16 @@ def test_a_stop_between_writing_and_saving_progress_loses_and_doubles_nothing(
     assert_matches_sql(deliver_and_run(DELIVERIES[1]), site, job)
 
 
+def test_a_stream_reads_a_log_that_is_partitioned_into_folders(spark, site):
+    log = Path(site.input, "messages.parquet")
+    for day in (1, 2):
+        site.set("messages", [message(day, "ann@x")])
+        (log / f"day={day}").mkdir()
+        (log / "000.parquet").rename(log / f"day={day}" / "000.parquet")
+    outcomes = stream_triage(spark, site.input, site.output, FILE_BY_FILE)
+    assert_rows(rows(outcomes, "message_id"), [(1,), (2,)])
+
+
 def test_a_running_stream_sees_new_live_lists(spark, site):
     site.set("messages", [message(1, "ann@x")])
     site.land("messages", [message(2, "ann@x")])

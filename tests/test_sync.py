@@ -92,7 +92,8 @@ def test_retiring_waits_for_the_lists_and_may_fail(spark, site, sync, caplog):
         assert_rows(sync(run_id="night 1"), LISTS)
     assert "could not be retired" in caplog.text
 
-    assert_rows(sync(run_id="night 1"), LISTS)
+    for _ in range(2):
+        assert_rows(sync(run_id="night 1"), LISTS)
     assert site.stored(spark, "retired_mail").count() == 4
     assert site.stored(spark, "sync_metrics").count() == 3
 

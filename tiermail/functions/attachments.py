@@ -14,13 +14,14 @@ def is_csv_part(content_type: Column, filename: Column) -> Column:
     return F.coalesce((content_type == "text/csv") | named, F.lit(False))
 
 
-def first_csv_index(parts: Column) -> Column:
-    """The position, from 0, of the first CSV part; null if there is none.
+def has_csv_part(parts: Column) -> Column:
+    """Whether any part is CSV. Never null."""
+    return F.array_contains(_csv_flags(parts), True).eqNullSafe(True)
+
 
-    The fields are taken out of the array one by one, so a scan for this need not read payloads.
-    """
-    is_csv = F.zip_with(parts["content_type"], parts["filename"], is_csv_part)
-    return (F.nullifzero(F.array_position(is_csv, True)) - 1).cast("int")
+def first_csv_index(parts: Column) -> Column:
+    """The position, from 0, of the first CSV part; null if there is none."""
+    return (F.nullifzero(F.array_position(_csv_flags(parts), True)) - 1).cast("int")
 
 
 def has_bom(payload: Column) -> Column:
@@ -47,3 +48,8 @@ def report_status(payload: Column) -> Column:
         .when(payload.isin(b"", BOM_UTF8), "empty_csv")
         .otherwise("ok")
     )
+
+
+def _csv_flags(parts: Column) -> Column:
+    # With the fields taken out of the array one by one, a scan need not read the payloads.
+    return F.zip_with(parts["content_type"], parts["filename"], is_csv_part)

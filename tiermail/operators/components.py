@@ -58,8 +58,9 @@ def connected_groups(links: DataFrame, member: str, via: str) -> DataFrame:
         first_root = F.min_by("root", F.xxhash64("root", F.lit(len(passes))))
         leaders = materialize(stars.groupBy("node").agg(first_root.alias("leader")), "leaders")
         passes.append(leaders)
-        halfway = stars.join(leaders.toDF("node", "a"), "node").select("a", "root").distinct()
-        edges = lookup_join(halfway, leaders.toDF("root", "b"), "root", "inner")
+        # A root may stand on any number of rows, but a node only on one per chunk.
+        halfway = lookup_join(stars, leaders.toDF("root", "b"), "root", "inner")
+        edges = halfway.join(leaders.toDF("node", "a"), "node")
 
     groups = passes.pop() if passes else stars
     for leaders in reversed(passes):

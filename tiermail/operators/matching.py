@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions.addresses import pieces, without_plus_tag
 from tiermail.operators.joins import lookup_join
 
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The base of the polynomial hash. Any large odd number does.
+_BASE = 0x9E3779B97F4A7C15
+
 
 def alias_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
     """Join each ``sender`` to every ``entry`` that holds the same mailbox, plus tags aside."""
@@ -25,11 +37,11 @@ def one_edit_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
     shared domain or a shared name does not bring texts together. The variants are shuffled as
     hashes, and the few pairs are then checked on the texts.
     """
-    same_place = F.col("sender_cut") == F.col("entry_cut")
-    one_whole = F.least("sender_cut", "entry_cut") == 0
+    same_place = F.greatest("sender_first", "entry_first") <= F.least("sender_last", "entry_last")
+    one_whole = F.least("sender_first", "entry_first") == 0
     pairs = (
-        _variants(senders, "sender", _longest(entries, "entry"))
-        .join(_variants(entries, "entry", _longest(senders, "sender")), "variant")
+        _variants(senders, "sender")
+        .join(_variants(entries, "entry"), "variant")
         .where(same_place | one_whole)
         .select("sender_hash", "entry_hash")
         .distinct()
@@ -42,18 +54,37 @@ def one_edit_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _longest(rows: DataFrame, name: str) -> Column:
-    return rows.agg(F.max(F.length(name))).scalar()
+def _variants(rows: DataFrame, name: str) -> DataFrame:
+    """The hash of each text whole (place 0) and without a character (places from 1).
 
+    Taking out any character of a run of equal ones gives the same variant, so a run makes one row,
+    with its ``first`` and ``last`` place.
+    """
+    texts = rows.select(F.xxhash64(name).alias("owner"), F.col(name).alias("text"))
+    schema = f"{name}_hash BIGINT, {name}_first BIGINT, {name}_last BIGINT, variant BIGINT"
+    return texts.mapInArrow(_hash_variants, schema)
 
-def _variants(rows: DataFrame, name: str, longest_other: Column) -> DataFrame:
-    """The hash of each text whole (cut 0) and without each of its characters (cut 1 and up)."""
-    text, cut = F.col(name), F.col("cut")
-    # A long note in an address field is costly to vary, and useless if no other text is as long.
-    candidates = rows.where(F.length(text) <= longest_other + 1).select(
-        text, F.xxhash64(text).alias(f"{name}_hash")
-    )
-    variant = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
-    return candidates.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        f"{name}_hash", cut.alias(f"{name}_cut"), F.xxhash64(variant).alias("variant")
-    )
+
+def _hash_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running sums give all variants of a text in linear time; substrings would take quadratic."""
+    names = ["owner", "first", "last", "variant"]
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        lengths = np.fromiter(map(len, texts), np.int64)
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        ends, text_of = lengths.cumsum(), np.repeat(np.arange(len(texts)), lengths)
+        starts = ends - lengths
+        places = np.arange(len(chars)) - starts[text_of] + 1
+
+        # All arithmetic wraps around at 2**64.
+        powers = np.full(lengths.max(initial=0) + 1, _BASE, np.uint64).cumprod()
+        sums = np.insert(((chars + 1) * powers[places]).cumsum(), 0, 0)
+        whole, zeros = (sums[ends] - sums[starts]) * _BASE, np.zeros_like(lengths)
+        yield pa.record_batch([batch["owner"], zeros, zeros, whole.view(np.int64)], names)
+
+        cuts = np.flatnonzero((places == 1) | (chars != np.roll(chars, 1)))
+        text, last = text_of[cuts], places[cuts] + np.diff(cuts, append=len(chars)) - 1
+        # What follows the cut moves up a place, and so has one factor of the base less.
+        variant = (sums[cuts] - sums[starts[text]]) * _BASE + (sums[ends[text]] - sums[cuts + 1])
+        owners = batch["owner"].take(text)
+        yield pa.record_batch([owners, places[cuts], last, variant.view(np.int64)], names)

@@ -30,7 +30,7 @@ def is_trusted(settings: Settings) -> Column:
 
 def has_csv() -> Column:
     """Whether an unpacked mail has a CSV part. Never null."""
-    return attachments.first_csv_index(F.col("mime_parts")).isNotNull()
+    return attachments.has_csv_part(F.col("mime_parts"))
 
 
 def export_night(settings: Settings) -> Column:
@@ -58,18 +58,6 @@ def route(mail: DataFrame, tiers: Tiers) -> DataFrame:
     return tiers.spread(mail, names_tier)
 
 
-def choose_newest(mail: DataFrame, tiers: Tiers, *groups: str) -> DataFrame:
-    """Per group, branch and tier: the newest ``mail_seq`` and the number of ``reports_found``.
-
-    Only the envelopes are read, so superseded reports are never opened.
-    """
-    return (
-        route(mail, tiers)
-        .groupBy(*groups, *ROSTER_KEY)
-        .agg(F.max("mail_seq").alias("mail_seq"), F.count("*").alias("reports_found"))
-    )
-
-
 def expected_rosters(rows: DataFrame, tiers: Tiers) -> DataFrame:
     """Every tier for every ``branch_id`` that occurs in the rows."""
     return tiers.spread(rows.select("branch_id").distinct())
@@ -88,24 +76,37 @@ def with_attachment(mail: DataFrame) -> DataFrame:
     is no such part.
     """
     unpacked = unpack_mail(mail) if "content" in mail.columns else mail
-    index = F.col("part_index")
-    payload = F.when(index.isNotNull(), F.coalesce(F.get("mime_parts.payload", index), F.lit(b"")))
-    return (
-        unpacked.withColumn("part_index", attachments.first_csv_index(F.col("mime_parts")))
-        .withColumns({"filename": F.get("mime_parts.filename", index), "payload": payload})
-        .drop("mime_parts")
+    parts, index = F.col("mime_parts"), F.col("part_index")
+    # An array per field, so that a job which needs no payloads doesn't read them.
+    fields = unpacked.select(
+        "*",
+        attachments.first_csv_index(parts).alias("part_index"),
+        "mime_parts.filename",
+        "mime_parts.payload",
     )
-
-
-def open_reports(chosen: DataFrame, mail: DataFrame) -> DataFrame:
-    """Fetch the attachment of each chosen ``mail_seq``."""
-    body = "content" if "content" in mail.columns else "mime_parts"
-    return with_attachment(mail.select("mail_seq", body).join(chosen, "mail_seq"))
+    payload = F.when(index.isNotNull(), F.coalesce(F.get("payload", index), F.lit(b"")))
+    picked = {"filename": F.get("filename", index), "payload": payload}
+    return fields.drop("mime_parts").withColumns(picked)
 
 
 def newest_reports(mail: DataFrame, tiers: Tiers, *groups: str) -> DataFrame:
-    """``choose_newest`` with the attachments. An older mail never stands in for a bad one."""
-    return open_reports(choose_newest(mail, tiers, *groups), mail)
+    """Per group, branch and tier: the newest ``mail_seq``, its attachment and ``reports_found``.
+
+    An older mail never stands in for a bad one. Each task passes on only its own newest mail, and
+    raw mail is unpacked only once it has won.
+    """
+    is_raw = "content" in mail.columns
+    body = ["content"] if is_raw else ["part_index", "filename", "payload"]
+    chosen = (
+        route(mail if is_raw else with_attachment(mail), tiers)
+        .groupBy(*groups, *ROSTER_KEY)
+        .agg(
+            F.max("mail_seq").alias("mail_seq"),
+            F.count("*").alias("reports_found"),
+            *[F.max_by(column, "mail_seq").alias(column) for column in body],
+        )
+    )
+    return with_attachment(chosen) if is_raw else chosen
 
 
 def status() -> Column:

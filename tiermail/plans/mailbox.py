@@ -102,13 +102,15 @@ def report_retire(
     """Enter every archived report in the ledger ``retired_mail``, and show each mail's standing.
 
     A mail is ``chosen`` if it is its branch's newest for some tier, ``superseded`` if it only
-    matches, and stays ``pending`` if it is no report. Retiring again adds nothing.
+    matches, and stays ``pending`` if it is no report. A later run takes up only mail that the
+    ledger doesn't hold.
     """
     inputs = Inputs(spark, in_dir, settings)
     tiers, mail = inputs.tiers, inputs.table("report_mail")
     ledger = Outputs(spark, out_dir).table(LEDGER)
-    retired = ledger.append_new(reports.ledger_rows(mail, tiers), "mail_seq")
-    chosen = reports.choose_newest(mail, tiers).select("mail_seq").distinct()
+    pending = ledger.unseen(mail, "mail_seq")
+    retired = ledger.append(reports.ledger_rows(pending, tiers))
+    chosen = reports.newest_reports(mail, tiers).select("mail_seq").distinct()
     matched = F.array_size(F.array_compact(tiers.ranks_where(reports.names_tier)))
     disposition = (
         F.when(F.col("chosen"), "chosen")

@@ -95,14 +95,15 @@ def missed_member_aliases(
 ) -> DataFrame:
     """Find senders who lack a banner only for a plus tag or an entry with several addresses."""
     inputs = Inputs(spark, in_dir, settings)
-    matches = alias_matches(_unlisted_senders(inputs), views.live_lists(inputs, "entry"))
+    senders = materialize(_unlisted_senders(inputs).select("sender", "message_count"), "senders")
+    matches = alias_matches(senders, views.live_lists(inputs, "entry"))
     return matches.select("sender", "entry", inputs.tiers.attribute("tier"), "message_count")
 
 
 def lookalike_senders(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find unlisted senders one character away from a listed address: typos or impersonation."""
     inputs = Inputs(spark, in_dir, settings)
-    senders = materialize(_unlisted_senders(inputs), "senders")
+    senders = materialize(_unlisted_senders(inputs).drop("last_seen"), "senders")
     matches = one_edit_matches(senders, materialize(views.live_lists(inputs, "entry"), "entries"))
     tier = inputs.tiers.attribute("tier")
     return matches.select("sender", "entry", tier, "message_count", "malicious")

@@ -130,7 +130,8 @@ def first_csv_part(spark: SparkSession, in_dir: str, settings: Settings = DEFAUL
 def latest_report(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which archived mail is each branch's and tier's newest report, and of how many."""
     inputs = Inputs(spark, in_dir, settings)
-    return inputs.tiers.named(reports.choose_newest(inputs.table("report_mail"), inputs.tiers))
+    chosen = reports.newest_reports(inputs.table("report_mail"), inputs.tiers)
+    return chosen.select("branch_id", inputs.tiers.attribute("tier"), "mail_seq", "reports_found")
 
 
 def payload_decode(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

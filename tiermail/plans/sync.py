@@ -48,10 +48,15 @@ def list_sync(
 
     The run fails before it changes anything if a list has no id or a chosen report isn't UTF-8.
     ``Settings.on_missing`` decides about branches and tiers without a report. Counts go to
-    ``sync_metrics``, and all matching mail, used or not, goes to ``retired_mail`` last.
+    ``sync_metrics``, and all matching mail, used or not, goes to ``retired_mail`` last. A run
+    whose ``Settings.run_id`` is that of the last finished one does nothing.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
     tiers, ledger = inputs.tiers, outputs.table(LEDGER)
+    if ledger.current().is_labelled(settings.run_id):
+        # Its reports are retired, so running it again would find none and empty the lists.
+        return outputs.table(LISTS).read().drop("priority")
+
     list_ids, _ = lists.resolve_list_ids(tiers, inputs.table("list_catalog"))
     inbox = inputs.table("inbox_mail")
     mail = ledger.unseen(reports.admitted(inbox, settings), "mail_seq")
@@ -67,7 +72,7 @@ def list_sync(
             _record_metrics(deliveries, tallied, inputs, outputs)
 
     try:
-        ledger.append(reports.ledger_rows(mail, tiers))
+        ledger.append(reports.ledger_rows(mail, tiers), settings.run_id)
     except Exception:
         # The lists are out, and the next run can read the same mail again without harm.
         log.exception("The lists were published, but the reports could not be retired")
@@ -112,12 +117,16 @@ def list_sync_keep_last(
     choices = (
         reports.route(reports.with_attachment(mail).withColumn("usable_seq", usable_seq), tiers)
         .groupBy(*ROSTER_KEY)
-        .agg(F.max(mail_seq).alias("newest_seq"), F.max("usable_seq").alias("mail_seq"))
+        .agg(
+            F.max(mail_seq).alias("newest_seq"),
+            F.max("usable_seq").alias("mail_seq"),
+            F.max_by("payload", "usable_seq").alias("payload"),
+        )
     )
     with cached(choices):
-        fallbacks = choices.where(~mail_seq.eqNullSafe(F.col("newest_seq")))
+        fallbacks = choices.where(~mail_seq.eqNullSafe(F.col("newest_seq"))).drop("payload")
         outputs.table("report_fallbacks").replace(tiers.named(fallbacks))
-        delivered = reports.delivered_addresses(reports.open_reports(choices, mail))
+        delivered = reports.delivered_addresses(choices)
         source_mail = tiers.in_best_tier(F.max, mail_seq).alias("mail_seq")
         members = (
             lists.without_staff(delivered, settings.staff_domain)

@@ -24,9 +24,17 @@ class Folder:
         self._root = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._root.getFileSystem(self._conf)
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._root)
+
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._fs.getFileStatus(self._root).isFile()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it doesn't exist."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(_HIDDEN))

@@ -42,15 +42,19 @@ class Inputs:
         if name in schemas.DATABASE_TABLES and settings.database_url:
             schema = StructType.fromDDL(schemas.TABLES[name])
             return read_database_table(self.spark, settings.database_url, name, schema)
-        reader = self.spark.read.schema(schemas.TABLES[name])
-        return self._checked(name, reader.parquet(f"{self.folder}/{name}.parquet"))
+        schema = self._checked_schema(name)
+        table = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        # Partition columns come last in a scan.
+        return table if table.columns == schema.names else table.select(schema.names)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = self.spark.readStream.schema(self._checked_schema(name))
         reader = reader.option("maxBytesPerTrigger", self.settings.batch_bytes)
-        # A file stream takes a single file only if it is named by a pattern.
-        return self._checked(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        if self._files(name).is_file():
+            # A file stream takes a single file only if it is named by a pattern.
+            return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     @cached_property
     def tiers(self) -> Tiers:
@@ -82,11 +86,16 @@ class Inputs:
             raise InputError(f"The settings table {name} has over {MAX_SETTINGS_ROWS} rows")
         return rows
 
-    def _checked(self, name: str, table: DataFrame) -> DataFrame:
+    def _files(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.folder}/{name}.parquet")
+
+    def _checked_schema(self, name: str) -> StructType:
         """Spark reads a missing column as nulls, which would quietly empty the lists."""
-        stored = Folder(self.spark, f"{self.folder}/{name}.parquet").parquet_columns()
-        if stored is not None:
-            if missing := set(table.columns) - {column.lower() for column in stored}:
+        schema = StructType.fromDDL(schemas.TABLES[name])
+        files = self._files(name)
+        if not files.exists():
+            raise InputError(f"There is no table at {files.path}")
+        if stored := files.parquet_columns():
+            if missing := set(schema.names) - set(map(str.lower, stored)):
                 raise InputError(f"The table {name} lacks: {', '.join(sorted(missing))}")
-        # Partition columns come last in a scan.
-        return table.select(StructType.fromDDL(schemas.TABLES[name]).names)
+        return schema
