@@ -14,7 +14,7 @@ from tiermail.operators import components, joins, lists, verdict_model
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.matching import one_edit_matches
 from tiermail.operators.nights import Nights
-from tiermail.operators.ordering import max_before, number_rows
+from tiermail.operators.ordering import number_rows, running_max, running_sum
 from tiermail.sources.scratch import materialize
 from tiermail.tiers import Tier, Tiers
 
@@ -45,22 +45,25 @@ def test_lookup_is_held_in_memory_only_while_its_size_allows(large_spark, monkey
     assert "SortMergeJoin" in plan(lookup_join(facts, lookup, "id"))
 
 
-def test_numbers_and_maxima_carry_across_partitions(large_spark):
+def test_numbers_sums_and_maxima_carry_across_partitions(large_spark):
     large_spark.conf.set("spark.sql.shuffle.partitions", "7")
     random = Random(1)
     keys = random.sample(range(10**6), 600)
     data = [(random.choice("aaab"), key, random.choice([None] * 30 + [key])) for key in keys]
     table = frame(large_spark, "kind STRING, key INT, value INT", data)
 
-    numbered, traced = [], []
+    numbered, summed, traced = [], [], []
     for kind in "ab":
         ordered = sorted(row for row in data if row[0] == kind)
-        values = [None] + [value for *_, value in ordered]
+        values = [value for *_, value in ordered]
         largest = accumulate(values, lambda so_far, value: so_far if value is None else value)
         numbered += [(*row, number) for number, row in enumerate(reversed(ordered), 1)]
-        traced += [(*row, before) for row, before in zip(ordered, largest)]
+        traced += [(*row, so_far) for row, so_far in zip(ordered, largest)]
+        totals = accumulate(key for _, key, _ in ordered)
+        summed += [(*row, so_far) for row, so_far in zip(ordered, totals)]
     assert_rows(number_rows(table, "n", F.desc("key"), ["kind"]), numbered)
-    assert_rows(max_before(table, "before", F.col("value"), "key", ["kind"]), traced)
+    assert_rows(running_sum(table, "sum", F.col("key"), "key", ["kind"]), summed)
+    assert_rows(running_max(table, "max", F.col("value"), "key", ["kind"]), traced)
     assert_rows(number_rows(table.select("key"), "n", "key"), zip(sorted(keys), range(1, 601)))
 
 

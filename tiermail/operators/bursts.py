@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermail.functions.clock import micros, slot_of, ticks
+from tiermail.operators.ordering import running_sum
 
 
 def session_pieces(messages: DataFrame, gap: timedelta) -> DataFrame:
@@ -47,20 +48,16 @@ def merge_sessions(assigned: DataFrame) -> DataFrame:
 def trailing_counts(events: DataFrame, span: timedelta, name: str) -> DataFrame:
     """For each distinct ``(sender, ts)``, the sender's events from ``span`` before it up to it.
 
-    Both ends count. Every moment is copied into the next time slot, so a window covers two slots
-    and not a sender's whole past. The count is a difference of two running sums, because Spark
-    adds up a sliding frame anew for every row.
+    Both ends count. An event raises a running sum when it happens and lowers it when it expires.
+    A sliding window would hold a whole burst in one task and add it up anew for every row.
     """
-    ts, own_slot = F.col("ts"), F.col("own_slot")
-    in_order = Window.partitionBy("sender", "slot").orderBy("tick")
-    expired = in_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
-    within_span = F.sum("count").over(in_order) - F.zeroifnull(F.sum("count").over(expired))
-    return (
-        events.groupBy("sender", ts)
-        .count()
-        .withColumns({"tick": ticks(ts), "own_slot": slot_of(ts, span)})
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .withColumn(name, within_span)
-        .where(F.col("slot") == own_slot)
-        .select("sender", ts, name)
+    ts = F.col("ts")
+    happens = (ticks(ts), ts, F.lit(1))
+    expires = (ticks(ts) + micros(span) + 1, F.lit(None), F.lit(-1))
+    changes = (
+        events.select("sender", F.stack(F.lit(2), *happens, *expires).alias("tick", "ts", "change"))
+        .groupBy("sender", "tick")
+        .agg(F.max(ts).alias("ts"), F.sum("change").alias("change"))
     )
+    counted = running_sum(changes, name, F.col("change"), "tick", ["sender"])
+    return counted.where(ts.isNotNull()).select("sender", ts, name)

@@ -32,7 +32,8 @@ def with_group_totals(
     members: DataFrame, links: DataFrame, member: str, via: str, **totals: Column
 ) -> DataFrame:
     """Add to each member the named aggregates over its group. One without links stands alone."""
-    groups = connected_groups(materialize(links.select(member, via), "links"), member, via)
+    distinct_links = materialize(links.select(member, via).distinct(), "links")
+    groups = connected_groups(distinct_links, member, via)
     grouped = members.join(groups, member, "left").withColumn("group", F.coalesce("group", member))
     grouped = materialize(grouped, "groups")
     per_group = grouped.groupBy("group").agg(*[total.alias(name) for name, total in totals.items()])

@@ -7,7 +7,7 @@ must be total: no two rows of a group may tie.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def number_rows(
     slices = sliced.groupBy(*groups, "_slice").agg(
         F.count("*").alias("size"), F.min("_row").alias("first")
     )
-    rows_before = F.coalesce(F.sum("size").over(_earlier(groups, "_slice")), F.lit(0))
+    rows_before = F.coalesce(F.sum("size").over(_earlier_slices(groups)), F.lit(0))
     shifts = slices.select(*groups, "_slice", (rows_before + 1 - F.col("first")).alias("_shift"))
     if not groups:
         # One row per partition of the sort.
@@ -32,18 +32,20 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
-def max_before(
+def running_sum(
     rows: DataFrame, name: str, value: Column, order: Column | str, groups: Sequence[str]
 ) -> DataFrame:
-    """Add a column with the largest value among the group's earlier rows; null without one."""
-    sliced = _sort_into_slices(rows.withColumn("_value", value), groups, order)
-    slices = sliced.groupBy(*groups, "_slice").agg(F.max("_value").alias("largest"))
-    carried = slices.select(
-        *groups, "_slice", F.max("largest").over(_earlier(groups, "_slice")).alias("_carried")
-    )
-    in_slice = F.max("_value").over(_earlier([*groups, "_slice"], "_row"))
-    joined = sliced.join(carried, [*groups, "_slice"])
-    return joined.select(*rows.columns, F.greatest(in_slice, "_carried").alias(name))
+    """Add a column with the sum of a value over the group's rows up to and including each."""
+    running = _running(rows, F.sum, value, order, groups)
+    return running.select(*rows.columns, (F.col("_own") + F.zeroifnull("_carried")).alias(name))
+
+
+def running_max(
+    rows: DataFrame, name: str, value: Column, order: Column | str, groups: Sequence[str]
+) -> DataFrame:
+    """As ``running_sum`` for the largest value, which is null as long as all have been."""
+    running = _running(rows, F.max, value, order, groups)
+    return running.select(*rows.columns, F.greatest("_own", "_carried").alias(name))
 
 
 def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -53,11 +55,27 @@ def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     return winners.select(*keys, "_winner.*")
 
 
+def _running(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    value: Column,
+    order: Column | str,
+    groups: Sequence[str],
+) -> DataFrame:
+    """Add the aggregate so far in the row's ``_own`` slice, and that ``_carried`` into it."""
+    sliced, keys = _sort_into_slices(rows, groups, order), [*groups, "_slice"]
+    valued = sliced.withColumn("_value", value)
+    slices = valued.groupBy(*keys).agg(aggregate("_value").alias("total"))
+    carried = aggregate("total").over(_earlier_slices(groups)).alias("_carried")
+    own = aggregate("_value").over(Window.partitionBy(*keys).orderBy("_row"))
+    return valued.join(slices.select(*keys, carried), keys).withColumn("_own", own)
+
+
 def _sort_into_slices(rows: DataFrame, groups: Sequence[str], order: Column | str) -> DataFrame:
     # The bounds of the ranges come from a sample, so the slices are stored to keep them fixed.
     places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(rows.orderBy(*groups, order).withColumns(places), "sorted")
 
 
-def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_slices(groups: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

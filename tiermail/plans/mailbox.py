@@ -11,7 +11,7 @@ from tiermail.functions.constants import array_of
 from tiermail.operators import lists, reports
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.nights import rows_per_date
-from tiermail.operators.ordering import max_before, number_rows
+from tiermail.operators.ordering import number_rows, running_max
 from tiermail.operators.reports import ROSTER_KEY
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
@@ -209,7 +209,7 @@ def report_sender_audit(
         .where(~F.col("all_trusted"))
     )
     suspect = lookup_join(routed, exposed, ROSTER_KEY, "inner")
-    traced = max_before(suspect, "displaced_seq", F.when(trusted, mail_seq), mail_seq, ROSTER_KEY)
+    traced = running_max(suspect, "displaced_seq", F.when(trusted, mail_seq), mail_seq, ROSTER_KEY)
     return traced.where(~trusted).select(
         mail_seq,
         inputs.tiers.attribute("tier"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiermail.functions.addresses import domain_of, is_address, is_staff, normalize
+from tiermail.functions.addresses import domain_of, is_address, is_staff, normalize_or_null
 from tiermail.operators import accounts
 from tiermail.operators.components import with_group_totals
 from tiermail.operators.joins import lookup_join
@@ -119,20 +119,17 @@ def malicious_campaigns(
     """
     inputs = Inputs(spark, in_dir, settings)
     mail = views.mail_log(inputs).where("inbound").dropna(subset="sender")
-    linked = (
-        mail.select("message_id", "sender", "malicious", F.explode("link_hosts").alias("host"))
-        .withColumn("host", normalize(F.col("host")))
-        .where(F.col("host") != "")
-    )
+    linked = mail.withColumn("link", F.explode_outer("link_hosts"))
+    host = normalize_or_null(F.col("link")).alias("host")
     bad_hosts = (
-        once_each(linked, "host", "malicious")
+        once_each(linked.dropna(subset="link"), host, "malicious")
         .groupBy("host")
         .agg((2 * F.count_if("malicious") > F.count("*")).alias("bad"))
         .where("bad")
     )
-    attacks = linked.where("malicious").select("sender", "host")
+    attacks = materialize(linked.where("malicious").select("sender", host).distinct(), "attacks")
     campaigns = with_group_totals(
-        mail.where("malicious").select("sender").distinct(),
+        attacks.select("sender").distinct(),
         lookup_join(attacks, bad_hosts, "host", "inner"),
         "sender",
         "host",

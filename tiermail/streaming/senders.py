@@ -48,13 +48,13 @@ def stream_member_alerts(
         firsts = strikes.read_last_write().groupBy("sender").agg(F.min("ts").alias("first_new"))
         ts, reach = F.col("ts"), span.widened(ALERT_SPAN)
         in_reach = strikes.read_near(reach).where(reach.touches(ts, ts))
-        nearby = lookup_join(in_reach, firsts, "sender", "inner")
-        counts = bursts.trailing_counts(nearby, ALERT_SPAN, "strikes")
-        # Earlier strikes are here only to be counted. Their own hour may be incomplete.
-        affected = nearby.where(ts >= F.col("first_new"))
-        alarming = counts.where(F.col("strikes") >= ALERT_STRIKES)
-        raised = lookup_join(affected, alarming, ["sender", "ts"], "inner")
-        alerts.upsert(raised.select("message_id", "sender", "ts", "strikes"), label)
+        with cached(lookup_join(in_reach, firsts, "sender", "inner")) as nearby:
+            counts = bursts.trailing_counts(nearby, ALERT_SPAN, "strikes")
+            # Earlier strikes are here only to be counted. Their own hour may be incomplete.
+            affected = nearby.where(ts >= F.col("first_new"))
+            alarming = counts.where(F.col("strikes") >= ALERT_STRIKES)
+            raised = lookup_join(affected, alarming, ["sender", "ts"], "inner")
+            alerts.upsert(raised.select("message_id", "sender", "ts", "strikes"), label)
 
     scored = arriving_mail(inputs).where(F.col("inbound") & F.col("malicious"))
     stream = scored.select("message_id", "sender", "ts")
