@@ -43,15 +43,15 @@ def test_a_reader_keeps_its_version(spark, outputs):
 def test_appends_happen_once_are_merged_and_are_found_by_time(spark, outputs, monkeypatch):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
     table = outputs.table("numbers")
-    hours = [Span(NOON + timedelta(hours=hour), NOON + timedelta(hours=hour)) for hour in range(7)]
+    hours = [Span(NOON + timedelta(hours=hour), NOON + timedelta(hours=hour)) for hour in range(8)]
     for number, span in enumerate(hours):
         for _ in range(2):
             table.append(spark.range(number, number + 1, numPartitions=1), f"batch {number}", span)
 
-    assert_rows(table.read(), zip(range(7)))
-    assert [part.merges for part in table.current().parts] == [2, 1, 0]
-    assert_rows(table.read_last_write(), [(6,)])
-    assert_rows(table.read_near(hours[5]), [(4,), (5,)])
+    assert_rows(table.read(), zip(range(8)))
+    assert [part.merges for part in table.current().parts] == [0, 2, 1, 0]
+    assert_rows(table.read_last_write(), [(7,)])
+    assert_rows(table.read_near(hours[5]), [(5,), (6,)])
 
 
 def test_the_newest_of_any_number_of_versions_is_found(outputs):
@@ -71,18 +71,21 @@ def test_the_slower_of_two_writers_fails(outputs):
         outputs.files("notes").publish(overtaken)
 
 
-def test_keyed_table_follows_a_dict_through_rewrites(spark, outputs, monkeypatch):
+@pytest.mark.parametrize("size, is_rewritten", [(4, True), (20_000, False)])
+def test_keyed_table_follows_a_dict(spark, outputs, monkeypatch, size, is_rewritten):
     monkeypatch.setattr(stored, "PARTS_PER_MERGE", 3)
     table, schema, expected = outputs.keyed_table("counts", "key"), "key INT, value INT", {}
     table.create(schema)
     assert_rows(table.read(), [])
-    updates = [([1, 2, 3], []), ([2], [1]), ([1], [3]), ([4], [2])] * 2
+    updates = [(range(size), [])] + [([1, 2, 3], []), ([2], [1]), ([1], [3]), ([4], [2])] * 2
     for step, (written, deleted) in enumerate(updates):
         changed = [(key, step) for key in written]
         gone = [(key, expected.pop(key)) for key in deleted]
         expected.update(changed)
         table.upsert(frame(spark, schema, changed), deleted=frame(spark, schema, gone))
         assert_rows(table.read(), expected.items())
+    first_part = outputs.table("counts").current().parts[0]
+    assert first_part.folder.startswith("v0000000002") != is_rewritten
 
 
 def test_dated_table_rebuilds_only_stale_dates_even_to_nothing(spark, outputs):

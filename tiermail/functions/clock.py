@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,6 +22,10 @@ class Span(NamedTuple):
             min(self.last, datetime.max - margin) + margin,
         )
 
+    def last_dates_at(self, clock: time) -> list[date]:
+        """``last_date_at`` of both ends."""
+        return [(end - _since_midnight(clock)).date() for end in self]
+
     def iso(self) -> list[str]:
         """Both ends as texts that sort as the times do."""
         return [end.isoformat(timespec="microseconds") for end in self]
@@ -60,13 +64,13 @@ def hour_start(ts: Column) -> Column:
 
 def at_time(day: Column, clock: time) -> Column:
     """The moment at which the clock shows this time on a date."""
-    return day.cast("timestamp_ntz") + _since_midnight(clock)
+    return day.cast("timestamp_ntz") + F.lit(_since_midnight(clock))
 
 
 def last_date_at(ts: Column, clock: time) -> Column:
     """The date on which the clock last showed this time, at or before ``ts``."""
-    return (ts - _since_midnight(clock)).cast("date")
+    return (ts - F.lit(_since_midnight(clock))).cast("date")
 
 
-def _since_midnight(clock: time) -> Column:
-    return F.lit(timedelta(hours=clock.hour, minutes=clock.minute, seconds=clock.second))
+def _since_midnight(clock: time) -> timedelta:
+    return timedelta(hours=clock.hour, minutes=clock.minute, seconds=clock.second)

@@ -57,10 +57,9 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != "ok").select("feed_seq", "logged_at", "status", "doc")
 
 
-def newest_per_message(records: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each message's good record with the highest ``feed_seq``."""
-    good = accepted(records).select("message_id", "feed_seq", *columns)
-    return newest(good, ["message_id"], "feed_seq")
+def newest_per_message(good: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each message's record with the highest ``feed_seq``."""
+    return newest(good.select("message_id", "feed_seq", *columns), ["message_id"], "feed_seq")
 
 
 def newer_than(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterable, Sequence
 from datetime import date, time
 from itertools import groupby
@@ -40,6 +41,11 @@ class Nights:
     def __len__(self) -> int:
         return len(self.dates)
 
+    def covering(self, first: date, last: date) -> Nights:
+        """The nights that are the latest one on some date of a range."""
+        start = max(bisect(self.dates, first) - 1, 0)
+        return Nights(self.dates[start : bisect(self.dates, last)])
+
     def number(self, day: Column) -> Column:
         """The number of the latest night on or before a date; null before the first."""
         answers = []

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tiermail.functions.constants import value_at
 from tiermail.sources.scratch import materialize
 
 
@@ -23,12 +24,12 @@ def number_rows(
     slices = sliced.groupBy(*groups, "_slice").agg(
         F.count("*").alias("size"), F.min("_row").alias("first")
     )
-    rows_before = F.coalesce(F.sum("size").over(_earlier_slices(groups)), F.lit(0))
-    shifts = slices.select(*groups, "_slice", (rows_before + 1 - F.col("first")).alias("_shift"))
-    if not groups:
-        # One row per partition of the sort.
-        shifts = F.broadcast(shifts)
-    numbered = sliced.join(shifts, [*groups, "_slice"])
+    if groups:
+        rows_before = F.zeroifnull(F.sum("size").over(_earlier_slices(groups)))
+        shift = (rows_before + 1 - F.col("first")).alias("_shift")
+        numbered = sliced.join(slices.select(*groups, "_slice", shift), [*groups, "_slice"])
+    else:
+        numbered = sliced.withColumn("_shift", _constant_shifts(slices))
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
@@ -55,6 +56,15 @@ def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     return winners.select(*keys, "_winner.*")
 
 
+def _constant_shifts(slices: DataFrame) -> Column:
+    """Without groups there is one summary per partition of the sort, and no join is needed."""
+    shifts, rows_before = {}, 0
+    for number, size, first in sorted(slices.collect()):
+        shifts[number] = rows_before + 1 - first
+        rows_before += size
+    return value_at(map(shifts.get, range(max(shifts, default=0) + 1)), F.col("_slice"), "bigint")
+
+
 def _running(
     rows: DataFrame,
     aggregate: Callable[[str], Column],

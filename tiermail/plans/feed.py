@@ -62,7 +62,7 @@ def message_feed_upsert(
     change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")
     with cached(feed.parse_feed(inputs.table("message_feed"))) as records:
         outputs.table(FEED_QUARANTINE).append_new(feed.rejected(records), "feed_seq")
-        arrived = feed.newest_per_message(records, *_REVISED_COLUMNS)
+        arrived = feed.newest_per_message(feed.accepted(records), *_REVISED_COLUMNS)
         revised = feed.newer_than(arrived, stored.select("message_id", "feed_seq", "change"))
         table.upsert(revised.withColumn("change", change).select(stored.columns))
     return table.read()

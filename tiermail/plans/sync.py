@@ -27,6 +27,7 @@ from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import LEDGER, LISTS, Outputs
 from tiermail.sources.scratch import cached
+from tiermail.sources.stored import StoredTable
 from tiermail.tiers import Tiers
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def list_sync(
             members = lists.without_staff(tallied, settings.staff_domain)
             list_id = value_at(list_ids, F.col("tier_rank")).alias("list_id")
             published = outputs.table(LISTS).replace(lists.as_published(members, tiers, list_id))
-            _record_metrics(deliveries, tallied, inputs, outputs)
+            _record_metrics(deliveries, tallied, inputs, outputs.table("sync_metrics"))
 
     try:
         ledger.append(reports.ledger_rows(mail, tiers), settings.run_id)
@@ -84,13 +85,13 @@ def list_sync_metrics(
 ) -> DataFrame:
     """Count per tier what a sync of the whole inbox reads, skips and publishes, as a dry run.
 
-    Adds the counts, which hold no addresses, to ``sync_metrics``.
+    Adds the counts, which hold no addresses, to ``dry_run_metrics``.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
     mail = reports.admitted(inputs.table("inbox_mail"), settings)
     with _checked_reports(mail, inputs.tiers) as (chosen, deliveries):
         tallied = lists.tally(reports.delivered_addresses(chosen), inputs.tiers)
-        return _record_metrics(deliveries, tallied, inputs, outputs)
+        return _record_metrics(deliveries, tallied, inputs, outputs.table("dry_run_metrics"))
 
 
 def direct_list_sync(
@@ -202,7 +203,7 @@ def _with_kept_reports(chosen: DataFrame, outputs: Outputs, tiers: Tiers) -> Dat
 
 
 def _record_metrics(
-    deliveries: list[Deliveries], tallied: DataFrame, inputs: Inputs, outputs: Outputs
+    deliveries: list[Deliveries], tallied: DataFrame, inputs: Inputs, table: StoredTable
 ) -> DataFrame:
     run_id, rank = inputs.settings.run_id or uuid4().hex, F.col("tier_rank")
     metrics = lists.counts_per_tier(tallied, inputs.tiers, inputs.settings.staff_domain).select(
@@ -213,5 +214,5 @@ def _record_metrics(
         value_at([one.payload_bytes for one in deliveries], rank, "bigint").alias("payload_bytes"),
         *lists.SYNC_COUNTS,
     )
-    stored = outputs.table("sync_metrics").append_new(metrics, "run_id")
+    stored = table.append_new(metrics, "run_id")
     return stored.where(F.col("run_id") == run_id).drop("run_id", "run_at")

@@ -32,6 +32,10 @@ class Folder:
         """Whether the path is a single file after all."""
         return self._fs.getFileStatus(self._root).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it doesn't exist."""
         if not self.exists():

@@ -76,15 +76,15 @@ class Inputs:
     def tier_codes(self) -> dict[str, list[int]]:
         """The card codes of each tier that ``tier_codes`` names."""
         codes: dict[str, list[int]] = {}
-        for code_id, tier in sorted(set(self._settings_rows("tier_codes"))):
+        for code_id, tier in sorted(self._settings_rows("tier_codes")):
             codes.setdefault(tier, []).append(code_id)
         return codes
 
-    def _settings_rows(self, name: str) -> list[Row]:
+    def _settings_rows(self, name: str) -> set[Row]:
         rows = self.table(name).take(MAX_SETTINGS_ROWS + 1)
         if len(rows) > MAX_SETTINGS_ROWS:
             raise InputError(f"The settings table {name} has over {MAX_SETTINGS_ROWS} rows")
-        return rows
+        return set(rows)
 
     def _files(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.folder}/{name}.parquet")

@@ -90,10 +90,13 @@ class StoredTable(Versioned):
         return self._commit(replace(base, number=base.number + 1, parts=parts, schema=schema))
 
     def _merge_small_parts(self, version: Version) -> Version:
-        """Merge only parts that were merged equally often, so a row is rewritten log(n) times."""
+        """Merge only parts that were merged equally often, so a row is rewritten log(n) times.
+
+        The first part, usually the bulk load, is left alone.
+        """
         while True:
             kept, last = version.parts[:-PARTS_PER_MERGE], version.parts[-PARTS_PER_MERGE:]
-            if len(last) < PARTS_PER_MERGE or last[0].merges != last[-1].merges:
+            if not kept or last[0].merges != last[-1].merges:
                 return version
             spans = [part.span for part in last]
             span = [min(map(min, spans)), max(map(max, spans))] if all(spans) else None
@@ -105,7 +108,7 @@ class KeyedTable:
     """A table with one row per key, of which an update writes only the rows that change.
 
     Reading lays the changes over the first write with an anti join, so the bulk of the table is
-    not shuffled while the changes are small.
+    not shuffled while the changes are small. Once they have outgrown it, the table is rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -132,16 +135,22 @@ class KeyedTable:
         self, rows: DataFrame, label: str | None = None, deleted: DataFrame | None = None
     ) -> None:
         """Insert or replace ``rows`` and take out ``deleted``. No key may occur twice in them."""
-        revision = len(self._writes.current().parts)
+        version = self._writes.current()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)))
-        changes = changes.withColumn("_revision", F.lit(revision))
-        if revision < PARTS_PER_MERGE:
-            self._writes.append(changes, label)
+        changes = changes.withColumn("_revision", F.lit(version.number))
+        if self._is_mostly_changes(version):
+            self._writes.replace(self._apply(changes, self._current_writes()), label)
         else:
-            merged = self._apply(changes, self._current_writes())
-            self._writes.replace(merged.withColumn("_revision", F.lit(0)), label)
+            self._writes.append(changes, label)
+
+    def _is_mostly_changes(self, version: Version) -> bool:
+        if len(version.parts) < PARTS_PER_MERGE:
+            return False
+        spark, path = self._writes.spark, self._writes.path
+        first, *changes = (Folder(spark, f"{path}/{part.folder}").size() for part in version.parts)
+        return sum(changes) >= first
 
     def _current_writes(self, where: Column | None = None) -> DataFrame:
         version = self._writes.current()
@@ -154,7 +163,7 @@ class KeyedTable:
         if len(version.parts) <= 1:
             return first
         changes = writes_in(version.parts[1:])
-        if len(version.parts) > 2:
+        if len(version.parts) > 2 or version.parts[1].merges:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return self._apply(changes, first)

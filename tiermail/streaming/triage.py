@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.functions import rules
-from tiermail.functions.clock import hour_start
+from tiermail.functions.clock import Span, hour_start
 from tiermail.operators import feed, lists
 from tiermail.operators.nights import Nights, on_dates, rows_per_date, time_span
 from tiermail.operators.triage import (
@@ -68,16 +68,25 @@ def stream_triage_list_refresh(
         disjoint = lists.best_tier(on_dates(rosters, "list_date", dates), "list_date")
         return inputs.tiers.named(disjoint)
 
+    def publish_nights_in_force(logged: Span) -> Nights:
+        first, last = logged.last_dates_at(settings.sync_time)
+        known = Nights(noted_dates(published.current())).covering(first, last)
+        exports = inputs.table("roster_rows").where(F.col("export_date") <= last)
+        if known.dates and known.dates[0] <= first:
+            # Older exports had been replaced before the batch begins, so the scan skips them.
+            exports = exports.where(F.col("export_date") >= known.dates[0])
+        landed = rows_per_date(exports, "export_date")
+        nights = Nights([*known.dates, *landed]).covering(first, last)
+        published.refresh({day: landed[day] for day in nights.dates if day in landed}, lists_of)
+        return nights
+
     def add_outcomes(batch: DataFrame, label: str) -> None:
         if not (logged := time_span(batch, "logged_at")):
             return
-        landed = rows_per_date(inputs.table("roster_rows"), "export_date")
-        nights = Nights([*landed, *noted_dates(published.current())])
+        nights = publish_nights_in_force(logged)
         list_date = nights.date_of(nights.in_force(F.col("logged_at"), settings.sync_time))
         mail = batch.withColumn("list_date", list_date)
-        needed = [night for night in rows_per_date(mail, "list_date") if night]
-        published.refresh({night: landed[night] for night in needed if night in landed}, lists_of)
-        in_force = inputs.tiers.ranked(published.read_dates(needed))
+        in_force = inputs.tiers.ranked(published.read_dates(nights.dates))
         outcomes = triage(mail, in_force, inputs.tiers, "list_date")
         shown = outcomes.select("message_id", "list_date", "tier", "classification")
         table.append_new(shown, "message_id", label, logged)
@@ -102,14 +111,16 @@ def stream_feed_triage(
 
     def revise_outcomes(records: DataFrame, label: str) -> None:
         outputs.table(FEED_QUARANTINE).append_new(feed.rejected(records), "feed_seq")
-        facts = message_facts(records, settings)
-        arrived = feed.newest_per_message(facts, "verdict", "inbound", "sender", "threat")
+        facts = message_facts(feed.accepted(records), settings).select(
+            "message_id", "feed_seq", "verdict", "inbound", "sender", "threat"
+        )
+        ranked = with_tier(facts, views.live_lists(inputs))
+        arrived = feed.newest_per_message(ranked, "verdict", "tier_rank", "threat")
         # Only a stored row from this far into the feed can win. In a feed in order there is none,
         # and the files' statistics spare the scan.
         (oldest,) = records.agg(F.min("feed_seq")).first()
         rivals = table.read(F.col("feed_seq") >= oldest).select("message_id", "feed_seq")
-        ranked = with_tier(feed.newer_than(arrived, rivals), views.live_lists(inputs))
-        outcomes = with_outcome(ranked, inputs.tiers)
+        outcomes = with_outcome(feed.newer_than(arrived, rivals), inputs.tiers)
         table.upsert(
             outcomes.select("message_id", "feed_seq", "verdict", "tier", "classification"), label
         )
@@ -132,9 +143,12 @@ def stream_hourly_triage_counts(
 
     def add_counts(batch: DataFrame, label: str) -> None:
         outcome = rules.outcome(inputs.tiers.attribute("tier"), F.col("threat"))
-        ranked = with_sender_entry(batch, views.live_lists(inputs))
-        arrived = ranked.select(hour_start(F.col("ts")), outcome, F.lit(1))
-        totals = table.read().union(arrived).groupBy("hour_start", "outcome")
+        arrived = with_sender_entry(batch, views.live_lists(inputs)).select(
+            hour_start(F.col("ts")).alias("hour_start"),
+            outcome.alias("outcome"),
+            F.lit(1).alias("message_count"),
+        )
+        totals = table.read().unionByName(arrived).groupBy("hour_start", "outcome")
         table.replace(totals.agg(F.sum("message_count").alias("message_count")), label)
 
     inbound = arriving_mail(inputs).where("inbound")
