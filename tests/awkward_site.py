@@ -60,6 +60,7 @@ ODD_VALUES = [
     "line\nbreak@mail.example",
     "line\r\nbreak@mail.example",
     "#hash@mail.example",
+    "nul\0@mail.example",
     "\u200bzero@mail.example",
     "ÉMILE@mail.example",
     "émile@mail.example",
@@ -169,6 +170,8 @@ class _Maker:
                     files=self.some("form.pdf", "form.pdf.EXE", "noextension", "", None),
                 )
             )
+        rows.append(message(901, HOT_ADDRESS, "malicious", ts=datetime.min))
+        rows.append(message(902, HOT_ADDRESS, "malicious", ts=datetime.max))
         return rows + rows[:100] + [message(900, HOT_ADDRESS, "malicious")] * 400
 
     def message_feed(self) -> list[tuple]:

@@ -23,8 +23,9 @@ class Span(NamedTuple):
         )
 
     def last_dates_at(self, clock: time) -> list[date]:
-        """``last_date_at`` of both ends."""
-        return [(end - _since_midnight(clock)).date() for end in self]
+        """``last_date_at`` of both ends, as far as the calendar goes."""
+        offset = _since_midnight(clock)
+        return [(max(end, datetime.min + offset) - offset).date() for end in self]
 
     def iso(self) -> list[str]:
         """Both ends as texts that sort as the times do."""

@@ -1,16 +1,22 @@
-"""Short Python lists as constants in a plan."""
+"""Python values as constants in a plan."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object) -> Column:
+    """``lit``, but also right for the very early dates that stand for "unknown" in logs."""
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
+
+
 def array_of(values: Iterable, data_type: str = "string") -> Column:
     """A constant array that has its type even if it is empty."""
-    return F.lit(list(values)).cast(f"array<{data_type}>")
+    return F.array(*map(constant, values)).cast(f"array<{data_type}>")
 
 
 def value_at(values: Iterable, index: Column, data_type: str = "string") -> Column:

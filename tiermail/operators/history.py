@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiermail.functions.constants import constant
 from tiermail.operators.nights import Nights
 
 
@@ -48,9 +49,10 @@ def merge_nights(
     if history is None:
         return _periods(members, nights)
 
-    settled = F.coalesce(F.col("valid_to") < min(merged), F.lit(False))
-    reopened = _nights_of(history.where(~settled), nights, nights.dates.index(min(merged)) - 1)
-    kept = reopened.where(~nights.date_of(F.col("night")).isin(*merged))
+    numbers = [nights.dates.index(night) for night in merged]
+    settled = F.coalesce(F.col("valid_to") < constant(min(merged)), F.lit(False))
+    reopened = _nights_of(history.where(~settled), nights, min(numbers) - 1)
+    kept = reopened.where(~F.col("night").isin(numbers))
     return history.where(settled).unionByName(_periods(members.unionByName(kept), nights))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions.clock import Span, last_date_at
-from tiermail.functions.constants import value_at
+from tiermail.functions.constants import constant, value_at
 
 
 def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
@@ -29,7 +29,8 @@ def on_dates(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
     """The rows of the given dates. The range is there because a scan can skip files by it."""
     if not dates:
         return rows.limit(0)
-    return rows.where(F.col(column).between(min(dates), max(dates)) & F.col(column).isin(*dates))
+    day, wanted = F.col(column), [constant(one) for one in sorted(dates)]
+    return rows.where(day.between(wanted[0], wanted[-1]) & day.isin(wanted))
 
 
 class Nights:
@@ -52,8 +53,8 @@ class Nights:
         # Within a run of consecutive dates the number is arithmetic, so only gaps need a case.
         for _, run in groupby(enumerate(self.dates), lambda item: item[1].toordinal() - item[0]):
             (first, start), *rest = run
-            offset = F.least(F.datediff(day, F.lit(start)), F.lit(len(rest)))
-            answers.append(F.when(day >= start, first + offset))
+            offset = F.datediff(day, constant(start))
+            answers.append(F.when(offset >= 0, first + F.least(offset, F.lit(len(rest)))))
         return F.coalesce(*reversed(answers), F.lit(None).cast("int"))
 
     def in_force(self, ts: Column, sync_time: time) -> Column:
