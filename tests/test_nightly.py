@@ -1,8 +1,11 @@
 """The whole chain and the command line, on a small hand-made site."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_rows, message, rows, stopping_at
+from tiermail import catalog
 from tiermail.cli import main
 from tiermail.sources.outputs import Outputs
 
@@ -93,6 +96,13 @@ def test_a_report_is_stored_under_its_name(spark, site, run):
     )
 
 
+def test_the_job_list_describes_every_job():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    for name in catalog.JOBS:
+        mark = " *" if catalog.stores_output(name) else ""
+        assert f"| `{name}`{mark} | {catalog.purpose(name).replace('``', '`')} |" in listing
+
+
 def test_a_bad_setting_is_explained(run, caplog):
     assert run("roster_full", "--staff-domain", "@staff.example") == 1
     assert "bare domain" in caplog.text

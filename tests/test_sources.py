@@ -97,7 +97,10 @@ def test_csv_export_is_sorted_standard_csv_that_reads_back_unchanged(large_spark
     assert_rows(roster_csv.read_rosters(large_spark, str(export)), rows(rosters))
 
 
-def test_list_documents_parse_back_to_their_sorted_entries(large_spark, site, tmp_path):
+@pytest.mark.parametrize("is_long", [False, True])
+def test_list_documents_parse_back_in_order(large_spark, site, tmp_path, monkeypatch, is_long):
+    if is_long:
+        monkeypatch.setattr(list_documents, "ONE_FILE_ENTRIES", 5)
     tiers, folder = Inputs(large_spark, site.input).tiers, str(tmp_path / "documents")
     entries = [(text, 0) for text in VALUES] + [("only@x", 2)]
 
@@ -106,7 +109,7 @@ def test_list_documents_parse_back_to_their_sorted_entries(large_spark, site, tm
     )
 
     read_back = rows(list_documents.read_documents(large_spark, folder))
-    assert len(list(Path(folder).glob("tier=full/part*"))) > 1
+    assert (len(list(Path(folder).glob("tier=full/part*"))) > 1) == is_long
     for tier, expected in {"full": VALUES, "digital": [], "limited": ["only@x"]}.items():
         body = b"".join(list_documents.document_chunks(large_spark, folder, tier))
         assert json.loads(body) == {"entries": expected}

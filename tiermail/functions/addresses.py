@@ -55,8 +55,8 @@ def domain_of(email: Column) -> Column:
 
 
 def pieces(entry: Column) -> Column:
-    """The separate words of a cell that may hold several addresses or a display name."""
-    return F.split(entry, _PIECE_SEPARATORS)
+    """The distinct words of a cell that may hold several addresses or a display name."""
+    return F.array_distinct(F.split(entry, _PIECE_SEPARATORS))
 
 
 def without_plus_tag(email: Column) -> Column:

@@ -18,30 +18,35 @@ from tiermail.functions.json_text import json_string
 from tiermail.sources.files import Folder
 from tiermail.tiers import Tiers
 
+# Up to this many entries a document is always a single file.
+ONE_FILE_ENTRIES = 100_000
+
 _OPEN, _CLOSE = '{"entries":[', "]}"
 
 
 def write_documents(lists: DataFrame, tiers: Tiers, path: str) -> None:
     """Write a document for every tier from distinct ``(email, tier_rank)`` rows."""
-    firsts, lasts = [None] * len(tiers), [None] * len(tiers)
-    ends = lists.groupBy("tier_rank").agg(F.min("email"), F.max("email"))
-    for rank, first, last in ends.collect():
-        firsts[rank], lasts[rank] = first, last
-
     email, rank = F.col("email"), F.col("tier_rank")
-    first, last = value_at(firsts, rank), value_at(lasts, rank)
-    empty_lists = tiers.frame(lists.sparkSession).where(first.isNull())
+    firsts, lasts, sizes = [None] * len(tiers), [None] * len(tiers), [0] * len(tiers)
+    extents = lists.groupBy(rank).agg(F.min(email), F.max(email), F.count("*"))
+    for index, *extent in extents.collect():
+        firsts[index], lasts[index], sizes[index] = extent
+
+    size = value_at(sizes, rank, "bigint")
+    empty_lists = tiers.frame(lists.sparkSession).where(size == 0)
     line = F.concat_ws(
         "",
-        F.when(email.eqNullSafe(first), _OPEN),
+        F.when(email.eqNullSafe(value_at(firsts, rank)), _OPEN),
         F.when(email.isNotNull(), json_string(email)),
-        F.when(email.eqNullSafe(last), _CLOSE).otherwise(","),
+        F.when(email.eqNullSafe(value_at(lasts, rank)), _CLOSE).otherwise(","),
     )
-    entries = lists.unionByName(empty_lists, allowMissingColumns=True)
-    ordered = entries.select(tiers.attribute("tier"), "email", line.alias("line")).orderBy(
-        "tier", "email"
+    ordered = (
+        lists.unionByName(empty_lists, allowMissingColumns=True)
+        .withColumn("tier", tiers.attribute("tier"))
+        .repartitionByRange("tier", F.when(size > ONE_FILE_ENTRIES, email))
+        .sortWithinPartitions("tier", email)
     )
-    ordered.drop("email").write.partitionBy("tier").text(path)
+    ordered.select("tier", line).write.partitionBy("tier").text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

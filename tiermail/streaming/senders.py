@@ -79,15 +79,17 @@ def stream_sender_sessions(
     def extend_sessions(batch: DataFrame, label: str) -> None:
         if not (span := time_span(batch, "ts")):
             return
-        start, stored = F.col("session_start"), F.col("listed").isNotNull()
+        start = F.col("session_start")
         nearby = table.read(span.widened(SESSION_GAP).touches(start, F.col("session_end")))
         touched = nearby.join(batch.select("sender").distinct(), "sender", "left_semi")
         arrived = bursts.session_pieces(batch, SESSION_GAP)
-        pieces = touched.unionByName(arrived, allowMissingColumns=True)
+        pieces = touched.withColumn("stored", F.lit(True)).unionByName(
+            arrived, allowMissingColumns=True
+        )
         with cached(bursts.assign_sessions(pieces, SESSION_GAP)) as assigned:
             merged = views.with_live_tier(bursts.merge_sessions(assigned), inputs)
             sessions = merged.withColumn("listed", F.col("tier_rank").isNotNull())
-            absorbed = assigned.where(stored & (start != F.col("merged_start")))
+            absorbed = assigned.where(F.col("stored") & (start != F.col("merged_start")))
             table.upsert(sessions.select(nearby.columns), label, absorbed.select(nearby.columns))
 
     signed = arriving_mail(inputs).where(F.col("inbound") & F.col("sender").isNotNull())
