@@ -19,11 +19,13 @@ from tiermail.sources.scratch import materialize
 from tiermail.tiers import Tier, Tiers
 
 
-@pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(large_spark, hot_key):
+@pytest.mark.parametrize("hot_key, in_one_file", [(7, False), (None, False), (7, True)])
+def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(large_spark, hot_key, in_one_file):
     large_spark.conf.set("spark.sql.shuffle.partitions", "8")
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
     facts = large_spark.range(120_000, numPartitions=32).select(key)
+    if in_one_file:
+        facts = materialize(facts.coalesce(1), "test")
     lookup = large_spark.range(0, 60_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
 
     joined = lookup_join(facts, lookup, "key")

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import as_if_large, plan
 from tiermail import catalog
+from tiermail.operators import joins
 from tiermail.operators.triage import triage
 from tiermail.plans import views
 from tiermail.sources.inputs import Inputs
@@ -59,6 +60,14 @@ def test_choosing_reports_reads_no_payloads(plan_of, job):
     assert "payload" not in details(plan_of(job), "ReadSchema")
 
 
+def test_salting_keeps_filters_and_column_pruning_in_the_scan(plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    text = plan_of("sender_account_links")
+    assert "monotonically_increasing_id" in text
+    assert "EqualTo(inbound,true)" in details(text, "PushedFilters")
+    assert "subject" not in details(text, "ReadSchema")
+
+
 def test_the_latest_night_is_filtered_in_the_scan(plan_of):
     assert "EqualTo(export_date" in details(plan_of("tier_except"), "PushedFilters")
 

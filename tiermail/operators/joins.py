@@ -27,7 +27,7 @@ def lookup_join(
     it doesn't split a skewed join whose other side comes straight out of an aggregation.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    conf, size = facts.sparkSession._jconf, input_bytes(lookup)
+    conf, size = facts.sparkSession._jconf, _input_bytes(lookup)
     if size <= conf.autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(lookup), keys, how)
 
@@ -39,23 +39,43 @@ def lookup_join(
         return facts.join(lookup.hint(method), keys, how)
 
     is_hot = key_hash.isin(hot_hashes)
-    # The partition id separates exact copies. A retried task gives each row the same salt again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(SALTS))
+    salt = F.pmod(_scatter(facts), F.lit(SALTS))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))
     return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
-def input_bytes(rows: DataFrame) -> int:
+def _input_bytes(rows: DataFrame) -> int:
     """The size of all that a DataFrame reads. A source of unknown size counts as enormous.
 
-    Unlike the planner's estimate of a result, which multiplies at every join, this is a fact.
+    The planner's estimate of the result would not do, as it multiplies at every join.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between rows, and that a retried task gives each row again.
+
+    Files are always read in the same order, so there a row's position does, and separates even
+    exact copies. After a shuffle the order may change, and only the partition and the values stay.
+    """
+    if _keeps_its_order(rows):
+        return F.hash(F.monotonically_increasing_id())
+    return F.hash(F.spark_partition_id(), *rows.columns)
+
+
+def _keeps_its_order(rows: DataFrame) -> bool:
+    """Whether the rows come one by one from Parquet files, directly or as a stream's batch."""
+    source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() in ("Project", "Filter", "Generate"):
+        source = source.child()
+    if source.nodeName() == "LogicalRDD":
+        return str(source.rdd().outputDeterministicLevel()) == "DETERMINATE"
+    return source.nodeName() == "LogicalRelation" and str(source.relation()).lower() == "parquet"
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     # Unlike ``sample``, a filter is pushed down, so keys are worked out for the chosen rows only.
     sample = rows.where(F.rand(seed=0) < SAMPLE_FRACTION).select(value.alias("value"))

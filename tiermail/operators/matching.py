@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions.addresses import pieces, without_plus_tag
@@ -43,17 +43,21 @@ def one_edit_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
         _variants(senders, "sender")
         .join(_variants(entries, "entry"), "variant")
         .where(same_place | one_whole)
-        .select("sender_hash", "entry_hash")
-        .distinct()
     )
     return (
         pairs.join(senders.withColumn("sender_hash", F.xxhash64("sender")), "sender_hash")
         .join(entries.withColumn("entry_hash", F.xxhash64("entry")), "entry_hash")
-        .where(F.levenshtein("sender", "entry", 1) == 1)
-        .drop("sender_hash", "entry_hash")
+        .where((_as_cut("sender") == _as_cut("entry")) & (F.col("sender") != F.col("entry")))
+        .select(*senders.columns, *entries.columns)
     )
 
 
+def _as_cut(name: str) -> Column:
+    """The variant that matched. Comparing these is linear, while ``levenshtein`` is quadratic."""
+    place = F.col(f"{name}_first").cast("int")
+    return F.concat(F.left(name, place - 1), F.substr(name, place + 1))
+
+
 def _variants(rows: DataFrame, name: str) -> DataFrame:
     """The hash of each text whole (place 0) and without a character (places from 1).
 

@@ -1,7 +1,7 @@
 """Order-dependent values within groups of any size.
 
-A window function sends a whole group to one task. These operators sort the rows into slices, one
-per range partition, and pass only a summary of each slice on to the slices after it. The order
+A window function sends a whole group to one task. These operators sort the rows into slices by
+range partitioning, and pass only a summary of each slice on to the slices after it. The order
 must be total: no two rows of a group may tie.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tiermail.functions.constants import value_at
 from tiermail.sources.scratch import materialize
 
+MIN_SLICE_ROWS = 1_000
+MAX_SLICES = 100_000
+
 
 def number_rows(
     rows: DataFrame, name: str, order: Column | str, groups: Sequence[str] = ()
@@ -74,7 +77,10 @@ def _running(
 ) -> DataFrame:
     """Add the aggregate so far in the row's ``_own`` slice, and that ``_carried`` into it."""
     sliced, keys = _sort_into_slices(rows, groups, order), [*groups, "_slice"]
-    valued = sliced.withColumn("_value", value)
+    # The window needs a hash shuffle, which spreads many small slices more evenly than a few.
+    slice_rows = max(MIN_SLICE_ROWS, sliced.count() // MAX_SLICES)
+    smaller = F.call_function("div", F.col("_row"), F.lit(slice_rows))
+    valued = sliced.withColumns({"_slice": smaller, "_value": value})
     slices = valued.groupBy(*keys).agg(aggregate("_value").alias("total"))
     carried = aggregate("total").over(_earlier_slices(groups)).alias("_carried")
     own = aggregate("_value").over(Window.partitionBy(*keys).orderBy("_row"))
