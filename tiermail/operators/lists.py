@@ -120,6 +120,17 @@ def compare(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+def tier_differences(expected: DataFrame, actual: DataFrame, surplus: str) -> DataFrame:
+    """The addresses that two sets of disjoint lists place differently, with ``expected_rank``.
+
+    The ``issue`` is ``missing``, ``wrong_tier`` or, for an unexpected address, ``surplus``.
+    """
+    wanted, found = F.col("expected_rank"), F.col("tier_rank")
+    issue = F.when(found.isNull(), "missing").when(wanted.isNull(), surplus).otherwise("wrong_tier")
+    both = expected.withColumnRenamed("tier_rank", "expected_rank").join(actual, "email", "full")
+    return both.where(~wanted.eqNullSafe(found)).withColumn("issue", issue)
+
+
 def list_changes(live: DataFrame, target: DataFrame, tiers: Tiers) -> DataFrame:
     """The entries to ``add`` to and ``remove`` from the tiers' live lists to reach the target."""
     held = live.where(is_tier_list(tiers) & F.col("entry").isNotNull())

@@ -221,6 +221,28 @@ def report_sender_audit(
     )
 
 
+def forged_report_impact(
+    spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how reports from other senders than the report server change the archive's lists.
+
+    An ``injected`` address is on a list only through such mail, and all its messages would pass as
+    Benign. A ``missing`` one has lost its place because a genuine report was displaced.
+    """
+    inputs = Inputs(spark, in_dir, settings)
+    tiers, mail = inputs.tiers, inputs.table("report_mail")
+    genuine, published = (
+        reports.disjoint_lists(reports.newest_reports(used, tiers), settings)
+        for used in (mail.where(reports.is_trusted(settings)), mail)
+    )
+    return lists.tier_differences(genuine, published, surplus="injected").select(
+        "email",
+        tiers.attribute("tier", "expected_rank").alias("genuine_tier"),
+        tiers.attribute("tier").alias("published_tier"),
+        "issue",
+    )
+
+
 def report_source_coverage(
     spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -110,19 +110,12 @@ def source_list_reconciliation(
 ) -> DataFrame:
     """Report the addresses that the live lists lack, still hold or tier unlike the accounts do."""
     inputs = Inputs(spark, in_dir, settings)
-    source = lists.best_tier(views.source_rosters(inputs)).toDF("email", "source_rank")
-    source_rank, list_rank = F.col("source_rank"), F.col("tier_rank")
-    issue = (
-        F.when(list_rank.isNull(), "missing")
-        .when(source_rank.isNull(), "stale")
-        .otherwise("wrong_tier")
-    )
-    both = source.join(views.live_lists(inputs), "email", "full")
-    return both.where(~source_rank.eqNullSafe(list_rank)).select(
+    source = lists.best_tier(views.source_rosters(inputs))
+    return lists.tier_differences(source, views.live_lists(inputs), surplus="stale").select(
         "email",
-        inputs.tiers.attribute("tier", "source_rank").alias("source_tier"),
+        inputs.tiers.attribute("tier", "expected_rank").alias("source_tier"),
         inputs.tiers.attribute("tier").alias("list_tier"),
-        issue.alias("issue"),
+        "issue",
     )
 
 
