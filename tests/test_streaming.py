@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,7 @@ from tests.support import (
     stopping_at,
 )
 from tiermail import Settings, catalog
+from tiermail.sources import stored
 from tiermail.streaming.reports import stream_list_sync
 from tiermail.streaming.triage import (
     stream_hourly_triage_counts,
@@ -84,6 +86,21 @@ def test_a_stop_between_writing_and_saving_progress_loses_and_doubles_nothing(
     assert_matches_sql(deliver_and_run(DELIVERIES[1]), site, job)
 
 
+@pytest.mark.parametrize("job", ["stream_triage", "stream_member_alerts", "stream_sender_sessions"])
+def test_many_batches_in_no_order_survive_the_merging_of_stored_parts(
+    spark, site, monkeypatch, job
+):
+    monkeypatch.setattr(stored, "PARTS_PER_MERGE", 2)
+    random = Random(5)
+    minutes = sorted(random.choices(range(0, 900, 10), k=60))
+    mail = [strike(message_id, minute) for message_id, minute in enumerate(minutes)]
+    site.set("list_entries", [("members_full", "ann@x")])
+    for start in (40, 0, 20, 10, 30, 0):
+        site.land("messages", random.sample(mail[start : start + 20], 12))
+
+    assert_matches_sql(catalog.JOBS[job](spark, site.input, site.output, FILE_BY_FILE), site, job)
+
+
 def test_a_stream_reads_a_log_that_is_partitioned_into_folders(spark, site):
     log = Path(site.input, "messages.parquet")
     for day in (1, 2):
