@@ -61,7 +61,7 @@ def test_choosing_reports_reads_no_payloads(plan_of, job):
 
 
 def test_salting_keeps_filters_and_column_pruning_in_the_scan(plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "PROBED_ROWS_PER_TASK", 10_000)
     text = plan_of("sender_account_links")
     assert "monotonically_increasing_id" in text
     assert "EqualTo(inbound,true)" in details(text, "PushedFilters")

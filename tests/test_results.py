@@ -56,6 +56,7 @@ def runs(request, spark, folders):
     wanted = dict.fromkeys((test.params["dataset"], test.params["job"]) for test in selected)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(joins, "PROBED_ROWS_PER_TASK", 10_000)
         yield {key: start(*key) for key in wanted}
         for pool in (batch, streams):
             pool.shutdown(cancel_futures=True)

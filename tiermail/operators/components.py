@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +54,21 @@ def connected_groups(links: DataFrame, member: str, via: str) -> DataFrame:
         .drop("last")
     )
     edges = lookup_join(links.select(F.col(member).alias("a"), via), anchors, via, "inner")
+    return connected_nodes(edges).toDF(member, "group")
 
+
+def connected_nodes(edges: DataFrame) -> DataFrame:
+    """Give a ``group``, named by one of its nodes, to every ``node`` that an edge ties to another.
+
+    An edge is the columns ``a`` and ``b``, in either order and any number of times.
+    """
     passes: list[DataFrame] = []
-    while not (stars := _local_stars(edges, seed=len(passes))).isEmpty():
+    while True:
+        edges = materialize(edges.select("a", "b").where("a != b").distinct(), "edges")
+        chunks = max(1, ceil(edges.count() / CHUNK_EDGES))
+        stars = _local_stars(edges.coalesce(chunks), seed=len(passes))
+        if chunks == 1:
+            break
         first_root = F.min_by("root", F.xxhash64("root", F.lit(len(passes))))
         leaders = materialize(stars.groupBy("node").agg(first_root.alias("leader")), "leaders")
         passes.append(leaders)
@@ -63,18 +76,17 @@ def connected_groups(links: DataFrame, member: str, via: str) -> DataFrame:
         halfway = lookup_join(stars, leaders.toDF("root", "b"), "root", "inner")
         edges = halfway.join(leaders.toDF("node", "a"), "node")
 
-    groups = passes.pop() if passes else stars
+    groups = stars
     for leaders in reversed(passes):
         followed = lookup_join(leaders, groups.toDF("leader", "group"), "leader")
         groups = followed.select("node", F.coalesce("group", "leader"))
-    return groups.toDF(member, "group")
+    return groups.toDF("node", "group")
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """For each chunk of edges, every ``node`` with the first ``root`` it reaches in the chunk."""
-    proper = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    ordered = proper.withColumns({f"{end}_order": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    node_type = proper.schema["a"].dataType.simpleString()
+    ordered = edges.withColumns({f"{end}_order": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
     stars = ordered.mapInArrow(_roots_by_chunk, f"node {node_type}, root {node_type}")
     return materialize(stars, "stars")
 

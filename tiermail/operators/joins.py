@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys of a table are looked for at the start of this many of its files, evenly spaced.
+PROBED_FILES = 16
+PROBED_ROWS_PER_TASK = 128
+# Rows that don't come straight from files are sampled instead.
 SAMPLE_FRACTION = 0.01
-# A key must show this often in the sample to count as hot, which means about 2,000 rows.
+# A key must show this often in a probe or sample, or have this many rows in all, to count as hot.
 MIN_SAMPLED_ROWS = 20
+MIN_HOT_ROWS = 200
 MAX_HOT_KEYS = 1024
 SALTS = 1024
 # A task builds a hash table from at most this much of the lookup's files; beyond it, Spark sorts.
@@ -17,35 +24,53 @@ HASH_BYTES_PER_TASK = 16 * 2**20
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join many rows, ``left`` or ``inner``, to a table that has one or a few rows per key.
 
     The lookup is broadcast if the files behind it are within the session's broadcast threshold.
-    Beyond that, the most frequent keys of a sample are salted: their rows are spread over many
-    tasks, and their lookup rows copied to each. Adaptive execution can't be left to do this, as
-    it doesn't split a skewed join whose other side comes straight out of an aggregation.
+    Beyond that, the most frequent keys are salted: their rows are spread over many tasks, and
+    their lookup rows copied to each. They are read from the lookup if its column ``counted_in``
+    counts each key's facts, and otherwise from a small part of the facts.
+
+    The other keys get one salt each. That puts a plain shuffle under both sides, so adaptive
+    execution can split a hot key that was overlooked, which it can't right above an aggregation.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    conf, size = facts.sparkSession._jconf, _input_bytes(lookup)
-    if size <= conf.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    size_per_task = size / conf.numShufflePartitions()
-    method = "shuffle_hash" if size_per_task <= HASH_BYTES_PER_TASK else "merge"
     key_hash = F.xxhash64(*keys)
-    hot_hashes = _frequent_values(facts, key_hash)
-    if not hot_hashes:
-        return facts.join(lookup.hint(method), keys, how)
-
-    is_hot = key_hash.isin(hot_hashes)
-    salt = F.pmod(_scatter(facts), F.lit(SALTS))
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(every_salt))
+    if counted_in:
+        counts = lookup.select(key_hash, counted_in).where(F.col(counted_in) >= MIN_HOT_ROWS)
+    else:
+        counts = _some_counts(facts, key_hash)
+    hottest = counts.toDF("hash", "count").orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
+    is_hot = key_hash.isin([row.hash for row in hottest])
+
+    own_salt, any_salt = F.pmod(key_hash, F.lit(SALTS)), F.pmod(_scatter(facts), F.lit(SALTS))
+    salted = facts.withColumn("_salt", F.when(is_hot, any_salt).otherwise(own_salt))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(own_salt))
+    copied = lookup.withColumn("_salt", F.explode(salts))
+    size_per_task = _input_bytes(lookup) / shuffle_partitions(facts)
+    method = "shuffle_hash" if size_per_task <= HASH_BYTES_PER_TASK else "merge"
     return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame reads is within the session's broadcast threshold."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all that a DataFrame reads. A source of unknown size counts as enormous.
 
@@ -61,23 +86,33 @@ def _scatter(rows: DataFrame) -> Column:
     Files are always read in the same order, so there a row's position does, and separates even
     exact copies. After a shuffle the order may change, and only the partition and the values stay.
     """
-    if _keeps_its_order(rows):
+    if _origin(rows) in ("files", "stream batch"):
         return F.hash(F.monotonically_increasing_id())
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.hash(F.spark_partition_id(), *hashable)
 
 
-def _keeps_its_order(rows: DataFrame) -> bool:
-    """Whether the rows come one by one from Parquet files, directly or as a stream's batch."""
+def _origin(rows: DataFrame) -> str | None:
+    """Whether the rows come one by one from Parquet ``files`` or from a ``stream batch``."""
     source = rows._jdf.queryExecution().analyzed()
     while source.nodeName() in ("Project", "Filter", "Generate"):
         source = source.child()
     if source.nodeName() == "LogicalRDD":
-        return str(source.rdd().outputDeterministicLevel()) == "DETERMINATE"
-    return source.nodeName() == "LogicalRelation" and str(source.relation()).lower() == "parquet"
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    # Unlike ``sample``, a filter is pushed down, so keys are worked out for the chosen rows only.
-    sample = rows.where(F.rand(seed=0) < SAMPLE_FRACTION).select(value.alias("value"))
-    frequent = sample.groupBy("value").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    return [row.value for row in frequent.orderBy(F.desc("count"), "value").take(MAX_HOT_KEYS)]
+        ordered = str(source.rdd().outputDeterministicLevel()) == "DETERMINATE"
+        return "stream batch" if ordered else None
+    is_relation = source.nodeName() == "LogicalRelation"
+    return "files" if is_relation and str(source.relation()).lower() == "parquet" else None
+
+
+def _some_counts(rows: DataFrame, value: Column) -> DataFrame:
+    """The values that are frequent in a part of the rows, and how often they occur there."""
+    if _origin(rows) == "files" and (files := sorted(rows.inputFiles())):
+        probed = files[:: ceil(len(files) / PROBED_FILES)]
+        per_file = ceil(PROBED_ROWS_PER_TASK * shuffle_partitions(rows) / len(probed))
+        # A filter on the name is applied to the listing, so no other file is opened.
+        name = rows.metadataColumn("_metadata")["file_name"]
+        in_files = (rows.where(name == file.rpartition("/")[2]) for file in probed)
+        part = reduce(DataFrame.union, (one.select(value).limit(per_file) for one in in_files))
+    else:
+        part = rows.where(F.rand(seed=0) < SAMPLE_FRACTION).select(value)
+    return part.toDF("value").groupBy("value").count().where(F.col("count") >= MIN_SAMPLED_ROWS)

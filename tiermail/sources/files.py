@@ -24,6 +24,10 @@ class Folder:
         self._root = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._root.getFileSystem(self._conf)
 
+    def url(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._fs.exists(self._root)
@@ -70,7 +74,7 @@ class Folder:
 
         Partition folders count as columns. Reading one footer needs no Spark job.
         """
-        depth = len(self._fs.makeQualified(self._root).toString())
+        depth = len(self.url())
         files = self._fs.listFiles(self._root, True)
         while files.hasNext():
             status = files.next()
