@@ -11,7 +11,7 @@ from tiermail.operators import lists
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
-from tiermail.sources.list_documents import read_documents, write_documents
+from tiermail.sources.list_documents import describe_documents, write_documents
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import cached
 from tiermail.sources.stored import StoredTable
@@ -40,20 +40,14 @@ def list_payloads(
 ) -> DataFrame:
     """Write the latest night's lists as JSON documents, and describe each as it reads back.
 
-    Publishes ``list_documents``, from which ``document_chunks`` streams a request body.
+    Publishes ``list_documents``, in which ``document_path`` finds a tier's request body.
     """
     inputs = Inputs(spark, in_dir, settings)
     tiers, documents = inputs.tiers, Outputs(spark, out_dir).files("list_documents")
     with cached(lists.best_tier(views.latest_rosters(inputs))) as members:
         folder = documents.publish(lambda path: write_documents(members, tiers, path))
-    lines = tiers.ranked(read_documents(spark, folder))
-    return lines.groupBy(tiers.attribute("tier"), tiers.attribute("list_name")).agg(
-        F.count("entry").alias("entry_count"),
-        F.sum(F.zeroifnull(F.length("entry"))).alias("entry_chars"),
-        F.min("entry").alias("first_entry"),
-        F.max("entry").alias("last_entry"),
-        F.sum("line_bytes").alias("payload_bytes"),
-    )
+    described = tiers.ranked(describe_documents(spark, folder))
+    return described.select(*map(tiers.attribute, ("tier", "list_name")), "*").drop("tier_rank")
 
 
 def list_overwrite(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -10,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tiermail.errors import StorageError
 
-_CHUNK_BYTES = 4 * 2**20
 _HIDDEN = ("_", ".")
 
 
@@ -51,15 +49,10 @@ class Folder:
         """Whether the folder holds this name."""
         return self._fs.exists(self._child(name))
 
-    def chunks(self, name: str) -> Iterator[bytes]:
-        """The bytes of a file, a few megabytes at a time."""
-        with closing(self._fs.open(self._child(name))) as stream:
-            while chunk := stream.readNBytes(_CHUNK_BYTES):
-                yield bytes(chunk)
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        return b"".join(self.chunks(name)).decode()
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""

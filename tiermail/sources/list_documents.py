@@ -1,67 +1,88 @@
 """Lists as the JSON documents that the rule service takes: ``{"entries": [...]}``.
 
-A list may be far too long for one row or one task. So a document is written by a distributed sort,
-one entry per line, into the folder ``tier=<name>``. A short list makes one file; a long one makes
-several, and the document is their concatenation in name order.
+A list may be far too long for one row, or for one task to sort. So it is sorted and encoded in
+parallel, one entry per line, into ordered parts. An executor then streams those parts into the one
+file of the folder ``tier=<name>``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.functions.constants import value_at
-from tiermail.functions.json_text import json_string
+from tiermail.functions.json_text import STRICT_JSON, json_string
 from tiermail.sources.files import Folder
+from tiermail.sources.scratch import scratch_folder
 from tiermail.tiers import Tiers
 
-# Up to this many entries a document is always a single file.
-ONE_FILE_ENTRIES = 100_000
-
 _OPEN, _CLOSE = '{"entries":[', "]}"
 
 
 def write_documents(lists: DataFrame, tiers: Tiers, path: str) -> None:
     """Write a document for every tier from distinct ``(email, tier_rank)`` rows."""
+    spark = lists.sparkSession
+    scratch = scratch_folder(spark, "document-parts")
+    _lines(lists, tiers).write.partitionBy("tier_rank").text(scratch)
+    for rank, tier in enumerate(tiers):
+        folder = Folder(spark, f"{scratch}/tier_rank={rank}")
+        # One scan of the folder would take its files by size, so each gets a scan of its own.
+        parts = [spark.read.text(f"{folder.path}/{name}") for name in folder.names()]
+        whole = reduce(DataFrame.union, parts).coalesce(1)
+        whole.write.option("maxRecordsPerFile", 0).text(_folder_of(path, tier.tier), "none")
+
+
+def document_path(spark: SparkSession, path: str, tier: str) -> str:
+    """The file that holds a tier's document."""
+    folder = Folder(spark, _folder_of(path, tier))
+    (name,) = folder.names()
+    return f"{folder.path}/{name}"
+
+
+def describe_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Parse each file, in parallel, into one row that sums it up. Fails if it isn't a document."""
+    line = F.col("value")
+    opens, closes = line.startswith(_OPEN), line.endswith(_CLOSE)
+    # Each line is completed to a document of its own, with a null after a final comma.
+    whole = F.concat_ws("", F.when(~opens, _OPEN), line, F.when(~closes, f"null{_CLOSE}"))
+    parsed = F.from_json(whole, "entries ARRAY<STRING>", {**STRICT_JSON, "mode": "FAILFAST"})
+    lines = spark.read.schema("value STRING, tier STRING").text(path)
+    entries = lines.select("*", "_metadata.file_path", F.get(parsed["entries"], 0).alias("entry"))
+    complete = (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+    size = F.when(complete, F.sum(F.octet_length(line) + 1))
+    described = entries.groupBy("tier", "file_path").agg(
+        F.count("entry").alias("entry_count"),
+        F.sum(F.zeroifnull(F.length("entry"))).alias("entry_chars"),
+        F.min("entry").alias("first_entry"),
+        F.max("entry").alias("last_entry"),
+        size.otherwise(F.raise_error("A list document is incomplete")).alias("payload_bytes"),
+    )
+    return described.drop("file_path")
+
+
+def _lines(lists: DataFrame, tiers: Tiers) -> DataFrame:
+    """The ``tier_rank`` and text of all documents' lines, in order."""
     email, rank = F.col("email"), F.col("tier_rank")
-    firsts, lasts, sizes = [None] * len(tiers), [None] * len(tiers), [0] * len(tiers)
-    extents = lists.groupBy(rank).agg(F.min(email), F.max(email), F.count("*"))
-    for index, *extent in extents.collect():
-        firsts[index], lasts[index], sizes[index] = extent
+    firsts, lasts = [None] * len(tiers), [None] * len(tiers)
+    for index, *ends in lists.groupBy(rank).agg(F.min(email), F.max(email)).collect():
+        firsts[index], lasts[index] = ends
 
-    size = value_at(sizes, rank, "bigint")
-    empty_lists = tiers.frame(lists.sparkSession).where(size == 0)
+    first, last = value_at(firsts, rank), value_at(lasts, rank)
+    empty_lists = tiers.frame(lists.sparkSession).where(first.isNull())
     line = F.concat_ws(
         "",
-        F.when(email.eqNullSafe(value_at(firsts, rank)), _OPEN),
+        F.when(email.eqNullSafe(first), _OPEN),
         F.when(email.isNotNull(), json_string(email)),
-        F.when(email.eqNullSafe(value_at(lasts, rank)), _CLOSE).otherwise(","),
+        F.when(email.eqNullSafe(last), _CLOSE).otherwise(","),
     )
-    ordered = (
-        lists.unionByName(empty_lists, allowMissingColumns=True)
-        .withColumn("tier", tiers.attribute("tier"))
-        .repartitionByRange("tier", F.when(size > ONE_FILE_ENTRIES, email))
-        .sortWithinPartitions("tier", email)
-    )
-    ordered.select("tier", line).write.partitionBy("tier").text(path)
-
-
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read documents back as ``(tier, entry, line_bytes)``. An empty list gives one null entry."""
-    line = F.col("value")
-    literal = F.regexp_extract(line, r'(?s)^(?:\{"entries":\[)?(.*)(?:,|\]\})\z', 1)
-    entry = F.get(F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "ARRAY<STRING>"), 0)
-    lines = spark.read.schema("value STRING, tier STRING").text(path)
-    size = F.octet_length(line) + 1
-    return lines.select("tier", entry.alias("entry"), size.alias("line_bytes"))
+    every_list = lists.unionByName(empty_lists, allowMissingColumns=True)
+    return every_list.orderBy(rank, email).select(rank, line)
 
 
-def document_chunks(spark: SparkSession, path: str, tier: str) -> Iterator[bytes]:
-    """The bytes of one tier's document, piece by piece, as an HTTP client takes a request body."""
-    folders = {unquote(name): name for name in Folder(spark, path).names()}
-    folder = Folder(spark, f"{path}/{folders[f'tier={tier}']}")
-    for name in folder.names():
-        yield from folder.chunks(name)
+def _folder_of(path: str, tier: str) -> str:
+    # As in Spark's own partition folders, only ASCII is escaped.
+    escaped = "".join(quote(char, safe="") if char.isascii() else char for char in tier)
+    return f"{path}/tier={escaped}"
