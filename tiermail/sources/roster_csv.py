@@ -1,44 +1,43 @@
-"""Rosters as single-column CSV files, one folder per tier."""
+"""Rosters as single-column CSV files (RFC 4180, UTF-8), one folder per tier."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermail.sources.files import Folder
+from tiermail.functions.constants import array_of
 
 HEADER = "EmailAddress"
+LINE_END = "\r\n"
 
-# Quoting is that of RFC 4180. Lines end in LF, because with CRLF Spark also rewrites the line
-# breaks inside quoted values.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Told of CRLF, the reader would rewrite it inside values too. Told of LF, it skips the CR after a
+# closing quote. Its default for ``charToEscapeQuoteEscaping`` would swallow a NUL before a quote.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# The lowest bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROWS_PER_PARTITION = 2**33
 
 
 def write_rosters(rosters: DataFrame, tier_names: Iterable[str], path: str) -> None:
-    """Write ``(tier, email)`` rows to ``tier=<name>`` folders under a new path.
+    """Write ``(tier, email)`` rows of the named tiers to ``tier=<name>`` folders under a new path.
 
-    Addresses ascend through a tier's files in name order. A tier without any gets a header.
+    Addresses ascend through a tier's files in name order. A tier without any gets a header. The
+    records are put together here, because Spark's CSV writer changes line breaks inside values
+    when it is to end lines in CRLF.
     """
-    spark = rosters.sparkSession
-    ordered = rosters.select("tier", F.col("email").alias(HEADER)).orderBy("tier", HEADER)
-    ordered.write.partitionBy("tier").csv(
-        path,
-        quoteAll=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
-    written = {unquote(name) for name in Folder(spark, path).names()}
-    for tier in tier_names:
-        if f"tier={tier}" not in written:
-            folder = Folder(spark, f"{path}/tier={quote(tier, safe='')}")
-            folder.create_text("part-00000.csv", f'"{HEADER}"\n')
+    email, names = F.col("email"), F.explode(array_of(tier_names)).alias("tier")
+    starts = rosters.sparkSession.range(1, numPartitions=1).select(names)
+    ordered = starts.unionByName(rosters, allowMissingColumns=True).orderBy("tier", email)
+    # The counter comes first, as it advances only for the rows on which it is evaluated.
+    opens_file = (F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0) | email.isNull()
+    quoted = F.concat(F.lit('"'), F.replace(email, F.lit('"'), F.lit('""')), F.lit('"'))
+    lines = ordered.select("tier", F.concat_ws(LINE_END, F.when(opens_file, f'"{HEADER}"'), quoted))
+    lines.write.partitionBy("tier").option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
 def read_rosters(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as ``(tier, raw_email)``, every value exactly as it was written."""
-    files = spark.read.csv(path, f"{HEADER} STRING, tier STRING", multiLine=True, **_DIALECT)
+    schema = f"{HEADER} STRING, tier STRING"
+    files = spark.read.csv(path, schema, header=True, multiLine=True, **_DIALECT)
     return files.select("tier", F.col(HEADER).alias("raw_email"))
