@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermail.errors import InputError
 from tiermail.sources import schemas
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
@@ -62,7 +63,8 @@ def unpack_mail(mail: DataFrame) -> DataFrame:
 def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read files laid out as ``<branch_id>/<mail_seq>.eml`` in the shape of ``inbox_mail``.
 
-    Filing numbers must be unique over all branches. A file's time is taken as its arrival.
+    Filing numbers must be unique over all branches. A file's time is taken as its arrival. An
+    ``.eml`` file that is named otherwise is an error, as skipping it could empty a roster.
     """
 
     def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +78,11 @@ def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
 
     layout = r"/(\d{1,18})/(\d{1,18})\.eml$"
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.eml", recursiveFileLookup=True)
-    filed = files.where(F.col("path").rlike(layout)).select(
+    misnamed = files.where(~F.col("path").rlike(layout))
+    strays, example = misnamed.agg(F.count("*"), F.min("path")).first()
+    if strays:
+        raise InputError(f"{strays} mail file(s) are not named BRANCH/NUMBER.eml, first {example}")
+    filed = files.select(
         F.regexp_extract("path", layout, 2).cast("bigint").alias("mail_seq"),
         F.regexp_extract("path", layout, 1).cast("bigint").alias("branch_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
