@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermail.functions.clock import micros, slot_of, ticks
-from tiermail.operators.ordering import running_sum
 
 
 def session_pieces(messages: DataFrame, gap: timedelta) -> DataFrame:
@@ -49,7 +48,8 @@ def trailing_counts(events: DataFrame, span: timedelta, name: str) -> DataFrame:
     """For each distinct ``(sender, ts)``, the sender's events from ``span`` before it up to it.
 
     Both ends count. An event raises a running sum when it happens and lowers it when it expires.
-    A sliding window would hold a whole burst in one task and add it up anew for every row.
+    A sliding window would hold a whole burst in one task and add it up anew for every row. The
+    sum is taken within each second and then over the seconds, so the clock bounds both windows.
     """
     ts = F.col("ts")
     happens = (ticks(ts), ts, F.lit(1))
@@ -58,6 +58,13 @@ def trailing_counts(events: DataFrame, span: timedelta, name: str) -> DataFrame:
         events.select("sender", F.stack(F.lit(2), *happens, *expires).alias("tick", "ts", "change"))
         .groupBy("sender", "tick")
         .agg(F.max(ts).alias("ts"), F.sum("change").alias("change"))
+        .withColumn("second", F.expr("tick div 1000000"))
     )
-    counted = running_sum(changes, name, F.col("change"), "tick", ["sender"])
+    keys = ["sender", "second"]
+    earlier = Window.partitionBy("sender").orderBy("second")
+    so_far = F.sum("change").over(earlier) - F.col("change")
+    seconds = changes.groupBy(keys).agg(F.sum("change").alias("change"))
+    within = F.sum("change").over(Window.partitionBy(keys).orderBy("tick"))
+    carried = changes.join(seconds.select(*keys, so_far.alias("carried")), keys)
+    counted = carried.withColumn(name, F.col("carried") + within)
     return counted.where(ts.isNotNull()).select("sender", ts, name)
