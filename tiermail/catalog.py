@@ -16,6 +16,7 @@ from tiermail.plans import (
     learned,
     mailbox,
     nightly,
+    onboarding,
     publishing,
     rosters,
     sender_audits,
@@ -32,6 +33,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     nightly,
+    onboarding,
     extract,
     sync,
     triage,

@@ -47,7 +47,7 @@ def _run(name: str, in_dir: str, out_dir: str, settings: Settings) -> None:
 def _settings(options: argparse.Namespace) -> Settings:
     names = {field.name for field in fields(Settings)}
     given = {name: value for name, value in vars(options).items() if name in names}
-    for name in given.keys() & {"subjects", "list_ids", "rules"}:
+    for name in given.keys() & {"subjects", "list_ids", "source_names", "rules"}:
         given[name] = dict(given[name])
     return Settings(database_url=os.environ.get(DATABASE_URL_VARIABLE), **given)
 
@@ -84,11 +84,26 @@ def _parser() -> argparse.ArgumentParser:
     add("--sync-time", help="when the nightly sync runs", **clock)
     add("--subject", dest="subjects", metavar="TIER=TEXT", help="a tier's report subject", **pairs)
     add("--list-id", dest="list_ids", metavar="TIER=ID", help="a tier's target list id", **pairs)
+    add(
+        "--source-name",
+        dest="source_names",
+        metavar="TABLE[.COLUMN]=NAME",
+        help="what the site calls an account table or column",
+        **pairs,
+    )
+    add("--branch", dest="branches", type=int, action="append", help="a branch that must report")
 
     add = parser.add_argument_group("policy").add_argument
     add("--on-missing", choices=MISSING_REPORT_POLICIES, help="what a missing report does")
     add("--trusted-reports-only", action="store_true", help="ignore reports from other senders")
     add("--rule", dest="rules", metavar="NAME=SQL", help="a detection rule of your own", **pairs)
+    add(
+        "--inactive-rule",
+        dest="inactive_rules",
+        action="append",
+        metavar="TIER",
+        help="a tier whose rule is switched off",
+    )
     add(
         "--require-rule-hit",
         action=argparse.BooleanOptionalAction,
@@ -99,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument_group("sources").add_argument
     add("--lists-dir", help="output folder of a sync, to use its lists as the live ones")
     add("--mail-dir", help="folder of BRANCH/NUMBER.eml files, to use as the inbox")
+    add("--source-dir", help="folder of the account tables, if they lie apart")
 
     add = parser.add_argument_group("run").add_argument
     add("--run-id", help="name of this run, so that a restart skips finished stages")

@@ -62,16 +62,20 @@ def extract_rosters(
     return rosters.select("tier", "email").distinct()
 
 
-def optional_contacts(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Every account with each of its registrations, or once with ``registered`` false.
+def all_contacts(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Each registration with its account if it ``has_account``, and each account without any.
 
-    This is a left join, taken apart so that an account with very many registrations can be split.
+    The latter have ``registered`` false.
     """
-    registered = with_account(registrations, accounts).withColumn("registered", F.lit(True))
-    rest = accounts.join(registrations.select("account_id").distinct(), "account_id", "left_anti")
-    return registered.unionByName(
-        rest.withColumn("registered", F.lit(False)), allowMissingColumns=True
-    )
+    registered = registrations.withColumn("registered", F.lit(True))
+    both = with_account(registered, accounts.withColumn("has_account", F.lit(True)), "full")
+    return both.fillna(False, ["registered", "has_account"])
+
+
+def optional_contacts(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Every account with each of its registrations, or once with ``registered`` false."""
+    columns = dict.fromkeys([*registrations.columns, *accounts.columns, "registered"])
+    return all_contacts(accounts, registrations).where("has_account").select(*columns)
 
 
 def profile_codes(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermail.functions.constants import constant
+from tiermail.functions.constants import array_of, constant
 from tiermail.operators.nights import Nights
 
 
@@ -56,6 +56,16 @@ def merge_nights(
     return history.where(settled).unionByName(_periods(members.unionByName(kept), nights))
 
 
+def lists_on(history: DataFrame, nights: Sequence[date]) -> DataFrame:
+    """The ``(export_date, email, tier)`` that a history holds for some of its nights."""
+
+    def is_valid(night: Column) -> Column:
+        return (F.col("valid_from") <= night) & ~(F.col("valid_to") <= night).eqNullSafe(True)
+
+    valid = F.filter(array_of(nights, "date"), is_valid)
+    return history.select(F.explode(valid).alias("export_date"), "email", "tier")
+
+
 def _nights_of(periods: DataFrame, nights: Nights, since: int) -> DataFrame:
     """One row per night of each period from ``since`` on. The first keeps the period's start."""
     first = F.greatest(nights.number(F.col("valid_from")), F.lit(since))

@@ -1,8 +1,8 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, or that spare a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import ceil
 
@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 1024
 SALTS = 1024
 # A task builds a hash table from at most this much of the lookup's files; beyond it, Spark sorts.
 HASH_BYTES_PER_TASK = 16 * 2**20
+# So many keys are written into a scan's filter, and so many rows of a few numbers are broadcast.
+MAX_LITERAL_KEYS = 1_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup_join(
@@ -30,7 +33,7 @@ def lookup_join(
     how: str = "left",
     counted_in: str | None = None,
 ) -> DataFrame:
-    """Join many rows, ``left`` or ``inner``, to a table that has one or a few rows per key.
+    """Join many rows, ``left``, ``inner`` or ``full``, to a table with one or a few rows per key.
 
     The lookup is broadcast if the files behind it are within the session's broadcast threshold.
     Beyond that, the most frequent keys are salted: their rows are spread over many tasks, and
@@ -41,7 +44,7 @@ def lookup_join(
     execution can split a hot key that was overlooked, which it can't right above an aggregation.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if how != "full" and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
@@ -53,12 +56,32 @@ def lookup_join(
     is_hot = key_hash.isin([row.hash for row in hottest])
 
     own_salt, any_salt = F.pmod(key_hash, F.lit(SALTS)), F.pmod(_scatter(facts), F.lit(SALTS))
-    salted = facts.withColumn("_salt", F.when(is_hot, any_salt).otherwise(own_salt))
+    salt = F.when(is_hot, any_salt).otherwise(own_salt)
+    salted = facts.withColumns({"_salt": salt, "_fact": F.lit(True)})
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(own_salt))
     copied = lookup.withColumn("_salt", F.explode(salts))
     size_per_task = _input_bytes(lookup) / shuffle_partitions(facts)
     method = "shuffle_hash" if size_per_task <= HASH_BYTES_PER_TASK else "merge"
-    return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
+    joined = salted.join(copied.hint(method), [*keys, "_salt"], how)
+    if how == "full":
+        # A hot key has facts, so its copies that met none don't stand for an unmatched row.
+        joined = joined.where(F.col("_fact").isNotNull() | ~is_hot)
+    return joined.drop("_salt", "_fact")
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key is among these, given as one integer column.
+
+    Few keys become a filter by which a scan can skip files, and more are broadcast. Only beyond
+    that are the rows shuffled.
+    """
+    (name,) = keys.columns
+    distinct = keys.distinct()
+    if len(few := distinct.take(MAX_LITERAL_KEYS + 1)) <= MAX_LITERAL_KEYS:
+        wanted = F.col(name).isin([key for (key,) in few])
+        return lambda rows: rows.where(wanted)
+    side = F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_KEYS else distinct
+    return lambda rows: rows.join(side, name, "left_semi").select(rows.columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -12,6 +12,7 @@ from tiermail.functions.addresses import is_address, is_staff, normalize
 from tiermail.tiers import Tiers
 
 SYNC_COUNTS = ("staff_skipped", "cleaned", "removed", "published")
+HASH = "email_hash"
 
 
 def normalized_addresses(rows: DataFrame, column: str) -> DataFrame:
@@ -29,6 +30,11 @@ def clean_addresses(rows: DataFrame, column: str, staff_domain: str) -> DataFram
     return without_staff(normalized_addresses(rows, column), staff_domain)
 
 
+def with_hash(rows: DataFrame) -> DataFrame:
+    """Add the hash of ``email``, by which stored rows are found without an address in the plan."""
+    return rows.withColumn(HASH, F.xxhash64("email"))
+
+
 def best_tier(rosters: DataFrame, *groups: str) -> DataFrame:
     """Keep each ``email`` once per group, in its best tier. This makes the lists disjoint."""
     return rosters.groupBy(*groups, "email").agg(F.min("tier_rank").alias("tier_rank"))

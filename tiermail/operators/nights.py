@@ -5,15 +5,37 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterable, Sequence
 from datetime import date, time
+from hashlib import sha256
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions.clock import Span, last_date_at
+from tiermail.functions.columns import digest_of
 from tiermail.functions.constants import constant, value_at
 
 
+class Landed(NamedTuple):
+    """The input of one date: its number of rows, and a digest of all that its result depends on."""
+
+    rows: int
+    digest: str
+
+
+def landed_per_date(rows: DataFrame, column: str, *context: object) -> dict[date, Landed]:
+    """Sum up rows, with all their columns, by a date column.
+
+    ``context`` is whatever else decides the result, such as settings and the digests of lookups.
+    """
+    totals = rows.groupBy(column).agg(F.count("*"), digest_of(*rows.columns)).collect()
+    return {
+        day: Landed(count, sha256(repr((count, digest, context)).encode()).hexdigest()[:32])
+        for day, count, digest in totals
+    }
+
+
 def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
     """Count rows by a date column. The calendar bounds the size of the answer."""
     return dict(rows.groupBy(column).count().collect())

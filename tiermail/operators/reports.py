@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tiermail.functions import attachments, csv_text
 from tiermail.functions.addresses import normalize
 from tiermail.functions.clock import at_time, last_date_at
+from tiermail.operators import joins
 from tiermail.operators.lists import best_tier, normalized_addresses, without_staff
-from tiermail.operators.ordering import newest
 from tiermail.settings import Settings
 from tiermail.sources.mime import unpack_mail
+from tiermail.sources.scratch import materialize
 from tiermail.tiers import Tier, Tiers
 
 # A branch sends one roster per tier.
@@ -89,24 +90,35 @@ def with_attachment(mail: DataFrame) -> DataFrame:
     return fields.drop("mime_parts").withColumns(picked)
 
 
-def newest_reports(mail: DataFrame, tiers: Tiers, *groups: str) -> DataFrame:
-    """Per group, branch and tier: the newest ``mail_seq``, its attachment and ``reports_found``.
+def choose_reports(mail: DataFrame, tiers: Tiers, *groups: str, **facts: Column) -> DataFrame:
+    """Per group, branch and tier: the newest ``mail_seq`` and ``reports_found``.
 
-    An older mail never stands in for a bad one. Each task passes on only its own newest mail, and
-    raw mail is unpacked only once it has won.
+    An older mail never stands in for a bad one. No body is shuffled: keyword arguments are worked
+    out for each mail first, and those of the newest are kept.
     """
-    is_raw = "content" in mail.columns
-    body = ["content"] if is_raw else ["part_index", "filename", "payload"]
-    chosen = (
-        route(mail if is_raw else with_attachment(mail), tiers)
+    return (
+        route(mail.withColumns(facts), tiers)
         .groupBy(*groups, *ROSTER_KEY)
         .agg(
             F.max("mail_seq").alias("mail_seq"),
             F.count("*").alias("reports_found"),
-            *[F.max_by(column, "mail_seq").alias(column) for column in body],
+            *[F.max_by(name, "mail_seq").alias(name) for name in facts],
         )
     )
-    return with_attachment(chosen) if is_raw else chosen
+
+
+def open_reports(chosen: DataFrame, mail: DataFrame) -> DataFrame:
+    """Add its attachment to each chosen ``mail_seq``. Only those mails are unpacked.
+
+    The choices are read twice, so they should be stored or cached.
+    """
+    body = "content" if "content" in mail.columns else "mime_parts"
+    return with_attachment(_fetch(chosen, mail.select("mail_seq", body)))
+
+
+def newest_reports(mail: DataFrame, tiers: Tiers, *groups: str) -> DataFrame:
+    """``choose_reports`` with each one's attachment."""
+    return open_reports(materialize(choose_reports(mail, tiers, *groups), "chosen"), mail)
 
 
 def status() -> Column:
@@ -151,9 +163,13 @@ def supersede(stored: DataFrame | None, arrived: DataFrame, tiers: Tiers) -> Dat
     That form names the tier, as ranks shift when tiers are added.
     """
     rows = arrived.select("branch_id", tiers.attribute("tier"), "mail_seq", "payload")
-    if stored is not None:
-        rows = rows.unionByName(stored)
-    return newest(rows, ["branch_id", "tier"], "mail_seq")
+    if stored is None:
+        return rows
+    # A repeated run brings a report that is stored already, and only one of the two may stay.
+    both = rows.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+    newest = F.max(F.struct("mail_seq", "is_new")).alias("newest")
+    chosen = both.groupBy("branch_id", "tier").agg(newest).select("tier", "newest.*")
+    return _fetch(materialize(chosen, "chosen"), both).select(rows.columns)
 
 
 def ledger_rows(mail: DataFrame, tiers: Tiers) -> DataFrame:
@@ -161,3 +177,14 @@ def ledger_rows(mail: DataFrame, tiers: Tiers) -> DataFrame:
     return matching(mail, tiers).select(
         "mail_seq", "branch_id", F.current_timestamp().alias("retired_at")
     )
+
+
+def _fetch(chosen: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Join short rows to their bodies, which stay where they are while the rows can be broadcast.
+
+    The scan skips the files whose mail is all older or newer than the chosen.
+    """
+    count, first, last = chosen.agg(F.count("*"), F.min("mail_seq"), F.max("mail_seq")).first()
+    wanted = F.broadcast(chosen) if count <= joins.MAX_BROADCAST_KEYS else chosen
+    shared = [name for name in chosen.columns if name in bodies.columns]
+    return bodies.where(F.col("mail_seq").between(first, last)).join(wanted, shared)

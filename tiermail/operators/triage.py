@@ -67,17 +67,21 @@ def with_tier(facts: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
     return with_sender_entry(facts.withColumn("sender", inbound_sender), lists, *keys)
 
 
-def guarded_rules(facts: DataFrame, entries: DataFrame, tier_names: Sequence[str]) -> DataFrame:
+def guarded_rules(
+    facts: DataFrame, entries: DataFrame, tier_names: Sequence[str], inactive: Sequence[str] = ()
+) -> DataFrame:
     """Test each message against ``(email, tier)`` entries, with two columns per named tier.
 
     ``in_<tier>`` is whether that list holds the sender. ``rule_<tier>`` also needs inbound mail
-    and a sender who is on none of the lists named before it.
+    and a sender who is on none of the lists named before it, and that it isn't ``inactive``.
     """
     holds = [F.bool_or(F.col("tier") == name) for name in tier_names]
     holders = entries.groupBy("email").agg(F.array(*holds).alias("holders"))
     matched = with_sender_entry(facts.select("message_id", "inbound", "sender"), holders)
-    fired = F.when(F.col("inbound"), F.array_position("holders", True) - 1)
     numbered = list(enumerate(tier_names))
+    first = F.array_position("holders", True) - 1
+    is_off = first.isin([index for index, name in numbered if name in inactive])
+    fired = F.when(F.col("inbound") & ~is_off, first)
     return once_each(
         matched,
         *[F.get("holders", index).eqNullSafe(True).alias(f"in_{name}") for index, name in numbered],
@@ -99,9 +103,12 @@ def with_outcome(ranked: DataFrame, tiers: Tiers) -> DataFrame:
 def triage(facts: DataFrame, lists: DataFrame, tiers: Tiers, *keys: str) -> DataFrame:
     """The outcome of each message, once, with ``rule_hits`` counting its tier rule and the others.
 
+    ``list_rank`` is the sender's tier, and ``tier_rank`` the same if that tier's rule is active.
     Copies are dropped after the lookup, when a message has shrunk to a few numbers.
     """
     needed = facts.select("message_id", "inbound", "sender", "other_hits", "threat", *keys)
     ranked = once_each(with_tier(needed, lists, *keys), "tier_rank", "other_hits", "threat", *keys)
-    rule_hits = F.col("other_hits") + F.col("tier_rank").isNotNull().cast("int")
-    return with_outcome(ranked, tiers).withColumn("rule_hits", rule_hits)
+    rank = F.col("tier_rank")
+    hit = ranked.withColumns({"list_rank": rank, "tier_rank": F.when(tiers.rule_is_active(), rank)})
+    rule_hits = F.col("other_hits") + rank.isNotNull().cast("int")
+    return with_outcome(hit, tiers).withColumn("rule_hits", rule_hits)

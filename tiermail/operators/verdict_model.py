@@ -21,6 +21,8 @@ ALL_MESSAGES = -1
 PRIOR_MESSAGES = 10
 # Scores are told apart to this many digits when the area under the ROC curve is worked out.
 AUC_DIGITS = 5
+# Thresholds are tried in this many steps from 0 to 1.
+THRESHOLD_STEPS = 20
 
 
 def fit(examples: DataFrame, *groups: str) -> DataFrame:
@@ -72,6 +74,23 @@ def score(
     )
 
 
+def best_threshold(scored: DataFrame) -> float:
+    """The score from which calling mail an attack gives the best F1; even odds without attacks.
+
+    Of equally good thresholds, the one nearest to even odds is taken.
+    """
+    level = F.floor(F.col("score") * THRESHOLD_STEPS)
+    histogram = scored.groupBy(level).agg(F.count_if("label"), F.count("label")).collect()
+    attacks = sum(count for _, count, _ in histogram)
+
+    def merit(step: int) -> tuple[float, float]:
+        called = [counts for level, *counts in histogram if level >= step]
+        caught, total = sum(hits for hits, _ in called), sum(count for _, count in called)
+        return 2 * caught / max(total + attacks, 1), -abs(step - THRESHOLD_STEPS / 2)
+
+    return max(range(1, THRESHOLD_STEPS), key=merit) / THRESHOLD_STEPS
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """One row with the labelled ``attacks`` and ``others``, and the area under the ROC curve.
 

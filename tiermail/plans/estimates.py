@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tiermail.functions.addresses import domain_of, is_address, normalize_or_null
 from tiermail.functions.clock import seconds_between
 from tiermail.operators import bloom
-from tiermail.operators.nights import on_dates, rows_per_date
+from tiermail.operators.nights import on_dates
 from tiermail.operators.triage import with_sender_entry
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
+from tiermail.sources.stored import late_dates
 
 # HyperLogLog with 2^14 registers: at most 16 kB a sketch, and a standard error under 1%.
 HLL_LOG_REGISTERS = 14
@@ -40,17 +41,23 @@ def approx_roster_sizes(
     """Estimate the distinct addresses per tier, and in ``all``, for each night and its last week.
 
     Keeps a sketch per night and tier in ``roster_sketches``. They hold no addresses, so they can
-    outlive the rosters, and only new or changed nights are read.
+    outlive the rosters. Only new or changed nights are sketched, and late rows of a night that has
+    left the input are added to its sketch.
     """
     inputs = Inputs(spark, in_dir, settings)
+    table = Outputs(spark, out_dir).dated_table("roster_sketches", "export_date")
+    landed = views.landed_rosters(inputs)
+    late = late_dates(table.current(), landed, settings.redo_dates)
 
     def sketches_of(dates: list[date]) -> DataFrame:
         rosters = on_dates(views.nightly_rosters(inputs), "export_date", dates)
         sketch = F.hll_sketch_agg("email", HLL_LOG_REGISTERS).alias("sketch")
-        return inputs.tiers.named(rosters.groupBy("export_date", "tier_rank").agg(sketch))
+        sketches = inputs.tiers.named(rosters.groupBy("export_date", "tier_rank").agg(sketch))
+        if added_to := {*late} & {*dates}:
+            both = sketches.unionByName(table.read_dates(added_to)).groupBy("export_date", "tier")
+            return both.agg(F.hll_union_agg("sketch").alias("sketch"))
+        return sketches
 
-    table = Outputs(spark, out_dir).dated_table("roster_sketches", "export_date")
-    landed = rows_per_date(inputs.table("roster_rows"), "export_date")
     table.refresh(landed, sketches_of, settings.redo_dates)
     week = Window.partitionBy("tier").orderBy(F.unix_date("export_date")).rangeBetween(-6, 0)
     return (

@@ -14,6 +14,7 @@ from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.roster_csv import read_rosters, write_rosters
+from tiermail.sources.scratch import cached
 
 
 def code_profile(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +56,8 @@ def roster_csv_export(
 
     Publishes ``roster_export``, which supersedes the previous export as a whole.
     """
-    path = export_rosters(Inputs(spark, in_dir, settings), Outputs(spark, out_dir))
+    label = settings.run_label("roster_csv_export")
+    path = export_rosters(Inputs(spark, in_dir, settings), Outputs(spark, out_dir), label)
     return read_rosters(spark, path).withColumnRenamed("raw_email", "email")
 
 
@@ -70,21 +72,20 @@ def source_snapshot_load(
     cards, registrations = inputs.table("accounts"), inputs.table("registrations")
     described = lookup_join(cards, inputs.table("account_codes"), "code_id")
 
-    owned = accounts.with_account(registrations, cards.select("account_id", "branch_id"), "left")
-    orphans = owned.where(F.col("branch_id").isNull()).select(registrations.columns)
-    outputs.table("orphan_registrations").replace(orphans)
-
-    snapshot = accounts.optional_contacts(described, registrations).select(
-        "account_id",
-        "branch_id",
-        "code_id",
-        "description",
-        accounts.is_active(settings).alias("active"),
-        "registered",
-        "email",
-        is_present(F.col("email")).alias("email_present"),
-    )
-    return outputs.table("source_snapshot").replace(snapshot)
+    with cached(accounts.all_contacts(described, registrations)) as contacts:
+        orphans = contacts.where(~F.col("has_account")).select(registrations.columns)
+        outputs.table("orphan_registrations").replace(orphans)
+        snapshot = contacts.where("has_account").select(
+            "account_id",
+            "branch_id",
+            "code_id",
+            "description",
+            accounts.is_active(settings).alias("active"),
+            "registered",
+            "email",
+            is_present(F.col("email")).alias("email_present"),
+        )
+        return outputs.table("source_snapshot").replace(snapshot)
 
 
 def sorted_roster(inputs: Inputs, tier_name: str) -> DataFrame:
@@ -93,9 +94,8 @@ def sorted_roster(inputs: Inputs, tier_name: str) -> DataFrame:
     return number_rows(roster, "sort_pos", "email")
 
 
-def export_rosters(inputs: Inputs, outputs: Outputs) -> str:
+def export_rosters(inputs: Inputs, outputs: Outputs, label: str | None) -> str:
     """Publish the CSV export and return its folder."""
     return outputs.files("roster_export").publish(
-        lambda path: write_rosters(views.exported_rosters(inputs), inputs.tier_codes, path),
-        inputs.settings.run_id,
+        lambda path: write_rosters(views.exported_rosters(inputs), inputs.tier_codes, path), label
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import materialize
 
-# Naive Bayes is surer than it should be, so a learned verdict takes odds of four to one.
-MALICIOUS_SCORE = 0.8
+# The threshold of a learned verdict is chosen on this much of the end of the training mail.
+VALIDATION_PERIOD = timedelta(days=3)
 # Withholding Benign only asks someone to look, so even odds are enough.
 HIGH_RISK = 0.5
 
@@ -31,7 +33,8 @@ def attack_verdict_model(
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
     models = outputs.table("verdict_model")
-    model = models.replace(_fit_earlier_mail(inputs))
+    examples = once_each(_earlier_mail(inputs), _label(), _all_traits())
+    model = models.replace(verdict_model.fit(examples))
     later = _later_mail(inputs).select("message_id", _label(), _all_traits())
     scored = verdict_model.score(later, model).select("message_id", "label", "score")
     scores = outputs.table("attack_scores").replace(scored)
@@ -43,12 +46,20 @@ def attack_verdict_model(
 def learned_verdict_triage(
     spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Triage inbound mail from ``Settings.train_before`` on with a learned verdict for its own."""
+    """Triage inbound mail from ``Settings.train_before`` on with a learned verdict for its own.
+
+    Naive Bayes is surer than it should be, so the score that counts as malicious is learned too:
+    on the last days of the earlier mail, as scored by a model of the days before them.
+    """
     inputs = Inputs(spark, in_dir, settings)
-    model = materialize(_fit_earlier_mail(inputs), "model")
+    recent = (F.col("mail_date") >= settings.train_before - VALIDATION_PERIOD).alias("recent")
+    examples = once_each(_earlier_mail(inputs), recent, _label(), _all_traits())
+    by_period = materialize(verdict_model.fit(examples, "recent"), "model")
+    threshold = _threshold(inputs, by_period.where("NOT recent"), recent)
+    model = by_period.groupBy("trait").agg(*[F.sum(n).alias(n) for n in ("attacks", "others")])
     later = _later_mail(inputs).select("message_id", "sender", "other_hits", _all_traits())
-    ranked = with_sender_entry(later, views.live_lists(inputs)).drop("sender")
-    predicted = F.col("score") >= MALICIOUS_SCORE
+    ranked = with_sender_entry(later, views.live_members(inputs)).drop("sender")
+    predicted = F.col("score") >= threshold
     threat = rules.is_threat(F.lit(True), F.col("other_hits"), predicted, settings.require_rule_hit)
     judged = verdict_model.score(ranked, model).withColumn("threat", threat)
     return with_outcome(judged, inputs.tiers).select(
@@ -81,7 +92,7 @@ def member_mail_content_screening(
     executable = traits.has_executable(F.col("attachment_names")).alias("executable")
     mail = views.mail_log(inputs).where("inbound")
     described = mail.select("message_id", "sender", executable, _label(), _content_traits())
-    ranked = with_sender_entry(described, views.live_lists(inputs)).distinct()
+    ranked = with_sender_entry(described, views.live_members(inputs)).distinct()
     ranked = materialize(ranked.withColumn("member", F.col("tier_rank").isNotNull()), "traits")
 
     member = F.col("member")
@@ -98,10 +109,18 @@ def member_mail_content_screening(
     )
 
 
-def _fit_earlier_mail(inputs: Inputs) -> DataFrame:
+def _threshold(inputs: Inputs, model: DataFrame, is_held_out: Column) -> float:
+    """The best threshold for the mail that a verdict decides about: that of flagged strangers."""
+    mail = _earlier_mail(inputs).where(is_held_out)
+    flagged = mail.where("other_hits > 0") if inputs.settings.require_rule_hit else mail
+    described = flagged.select("message_id", "sender", _label(), _all_traits())
+    strangers = with_sender_entry(described, views.live_members(inputs)).where("tier_rank IS NULL")
+    return verdict_model.best_threshold(verdict_model.score(strangers.drop("sender"), model))
+
+
+def _earlier_mail(inputs: Inputs) -> DataFrame:
     earlier = F.col("mail_date") < inputs.settings.train_before
-    mail = views.mail_log(inputs).where(F.col("inbound") & earlier & F.col("verdict").isNotNull())
-    return verdict_model.fit(once_each(mail, _label(), _all_traits()))
+    return views.mail_log(inputs).where(F.col("inbound") & earlier & F.col("verdict").isNotNull())
 
 
 def _later_mail(inputs: Inputs) -> DataFrame:

@@ -55,15 +55,17 @@ def tier_report_status(
     """Tell for every branch and tier whether its newest archived report is usable, or why not."""
     inputs = Inputs(spark, in_dir, settings)
     tiers, mail = inputs.tiers, inputs.table("report_mail")
-    details = ["reports_found", "mail_seq", "part_index"]
-    judged = reports.newest_reports(mail, tiers).select(
-        *ROSTER_KEY, *details, reports.payload_bytes(), reports.status()
-    )
+    facts = {
+        "part_index": F.col("part_index"),
+        "payload_bytes": reports.payload_bytes(),
+        "report_status": reports.status(),
+    }
+    judged = reports.choose_reports(reports.with_attachment(mail), tiers, **facts)
     return (
         reports.expected_rosters(mail, tiers)
         .join(judged, ROSTER_KEY, "left")
         .fillna({"reports_found": 0, "report_status": "no_mail"})
-        .select("branch_id", tiers.attribute("tier"), *details, "payload_bytes", "report_status")
+        .select("branch_id", tiers.attribute("tier"), "reports_found", "mail_seq", *facts)
     )
 
 
@@ -110,7 +112,7 @@ def report_retire(
     ledger = Outputs(spark, out_dir).table(LEDGER)
     pending = ledger.unseen(mail, "mail_seq")
     retired = ledger.append(reports.ledger_rows(pending, tiers))
-    chosen = reports.newest_reports(mail, tiers).select("mail_seq").distinct()
+    chosen = reports.choose_reports(mail, tiers).select("mail_seq").distinct()
     matched = F.array_size(F.array_compact(tiers.ranks_where(reports.names_tier)))
     disposition = (
         F.when(F.col("chosen"), "chosen")

@@ -28,22 +28,24 @@ def nightly_run(
     It can always be started again, and with the same ``Settings.run_id`` it skips what is done.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    label = settings.run_label("nightly_run")
     log.info("Exporting the rosters")
-    export = export_rosters(inputs, outputs)
+    export = export_rosters(inputs, outputs, label)
     log.info("Syncing the lists from %s", export)
-    published = sync_from_export(export, inputs, outputs)
+    published = sync_from_export(export, inputs, outputs, label)
     log.info("Triaging the mail log")
-    outcomes = store_triage(inputs.tiers.ranked(published.select("email", "tier")), inputs, outputs)
+    members = inputs.tiers.ranked(published.select("email", "tier"))
+    outcomes = store_triage(members, inputs, outputs, label)
     return outcomes.select("message_id", "tier", "banner_title", "classification")
 
 
-def sync_from_export(export: str, inputs: Inputs, outputs: Outputs) -> DataFrame:
+def sync_from_export(export: str, inputs: Inputs, outputs: Outputs, label: str | None) -> DataFrame:
     """Publish the lists and their counts from a folder of CSV rosters, and return the lists."""
     tiers, settings = inputs.tiers, inputs.settings
     rows = tiers.ranked(read_rosters(inputs.spark, export))
     with cached(lists.tally(lists.normalized_addresses(rows, "raw_email"), tiers)) as tallied:
         members = lists.as_published(lists.without_staff(tallied, settings.staff_domain), tiers)
-        published = outputs.table(LISTS).replace(members, settings.run_id)
+        published = outputs.table(LISTS).replace(members, label)
         counts = lists.counts_per_tier(tallied, tiers, settings.staff_domain)
-        outputs.table("list_counts").replace(tiers.named(counts), settings.run_id)
+        outputs.table("list_counts").replace(tiers.named(counts), label)
     return published

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tiermail.functions.addresses import is_address, is_staff, normalize
 from tiermail.operators import history, lists
-from tiermail.operators.nights import Nights, on_dates, rows_per_date
+from tiermail.operators.nights import Nights, on_dates
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import cached
-from tiermail.sources.stored import note_dates, noted_dates, stale_dates
+from tiermail.sources.stored import late_dates, note_dates, noted_dates, stale_dates
 
 # A roster is plausible within these percentages of its median size over the days before.
 BASELINE_DAYS = 7
@@ -153,21 +153,24 @@ def membership_history(
 ) -> DataFrame:
     """Keep the periods for which each address was on each list, which the syncs overwrite.
 
-    Nights that are new, have had late rows or are named in ``Settings.redo_dates`` are merged into
-    ``membership_history``. Earlier nights need not be in the input any more.
+    Nights that are new, have changed or are named in ``Settings.redo_dates`` are merged into
+    ``membership_history``. Earlier nights need not be in the input any more: late rows of such a
+    night are added to what is stored of it, and only a full export replaces that.
     """
     inputs = Inputs(spark, in_dir, settings)
+    tiers, redo = inputs.tiers, settings.redo_dates
     table = Outputs(spark, out_dir).table("membership_history")
-    version, stored = table.current(), table.read_if_any()
-    landed = rows_per_date(inputs.table("roster_rows"), "export_date")
-    dates = stale_dates(version, landed, settings.redo_dates)
+    version, stored, landed = table.current(), table.read_if_any(), views.landed_rosters(inputs)
+    dates = stale_dates(version, landed, redo)
     if stored is not None and not dates:
         return stored
 
-    rosters = on_dates(views.nightly_rosters(inputs), "export_date", dates)
-    published = inputs.tiers.named(lists.best_tier(rosters, "export_date"))
+    rosters = views.nightly_rosters(inputs)
+    if late := late_dates(version, landed, redo):
+        rosters = rosters.unionByName(tiers.ranked(history.lists_on(stored, late)))
+    published = tiers.named(lists.best_tier(on_dates(rosters, "export_date", dates), "export_date"))
     merged = history.merge_nights(stored, published, dates, Nights(noted_dates(version) + dates))
-    return table.replace(merged, notes=note_dates(version, landed, dates))
+    return table.replace(merged, notes=note_dates(version, landed, dates, redo))
 
 
 def tier_transitions(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -75,7 +75,7 @@ def sender_domain_risk(
         .groupBy("sender")
         .agg(F.count("*").alias("sent"), *[F.count_if(flag).alias(flag) for flag in flags])
     )
-    quarantined = F.when(F.col("tier_rank").isNull(), F.col("threat")).otherwise(0)
+    quarantined = F.when(~inputs.tiers.rule_is_active(), F.col("threat")).otherwise(0)
     return (
         views.with_live_tier(per_sender, inputs)
         .groupBy(domain_of(F.col("sender")).alias("domain"))

@@ -1,3 +1,2 @@
-SELECT branch_id, tier, mail_seq, csv_text
-FROM routed LEFT JOIN attachments USING (mail_seq)
-WHERE recency = 1
+SELECT mail_seq, part_index, regexp_replace(try(decode(payload)), '^\x{FEFF}', '') AS text
+FROM mail_parts WHERE payload IS NOT NULL

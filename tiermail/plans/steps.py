@@ -130,26 +130,25 @@ def first_csv_part(spark: SparkSession, in_dir: str, settings: Settings = DEFAUL
 def latest_report(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which archived mail is each branch's and tier's newest report, and of how many."""
     inputs = Inputs(spark, in_dir, settings)
-    chosen = reports.newest_reports(inputs.table("report_mail"), inputs.tiers)
+    chosen = reports.choose_reports(inputs.table("report_mail"), inputs.tiers)
     return chosen.select("branch_id", inputs.tiers.attribute("tier"), "mail_seq", "reports_found")
 
 
 def payload_decode(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the text of each branch's and tier's newest archived report; null if it has none."""
-    inputs = Inputs(spark, in_dir, settings)
-    opened = reports.newest_reports(inputs.table("report_mail"), inputs.tiers)
-    text = attachments.decode(F.col("payload")).alias("csv_text")
-    return opened.select("branch_id", inputs.tiers.attribute("tier"), "mail_seq", text)
+    """Show the text of every archived MIME part that has a payload; null if it isn't UTF-8."""
+    parts = reports.list_parts(Inputs(spark, in_dir, settings).table("report_mail"))
+    text = attachments.decode(F.col("payload")).alias("text")
+    return parts.dropna(subset="payload").select("mail_seq", "part_index", text)
 
 
 def report_counts(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per tier the archived reports, and the bytes of the branches' newest."""
     inputs = Inputs(spark, in_dir, settings)
-    tiers = inputs.tiers
-    opened = reports.newest_reports(inputs.table("report_mail"), tiers)
-    totals = opened.groupBy("tier_rank").agg(
+    tiers, mail = inputs.tiers, reports.with_attachment(inputs.table("report_mail"))
+    chosen = reports.choose_reports(mail, tiers, payload_bytes=reports.payload_bytes())
+    totals = chosen.groupBy("tier_rank").agg(
         F.sum("reports_found").alias("reports_found"),
-        F.sum(reports.payload_bytes()).alias("payload_bytes"),
+        F.sum("payload_bytes").alias("payload_bytes"),
     )
     return tiers.named(tiers.frame(spark).join(totals, "tier_rank", "left").fillna(0))
 
@@ -242,12 +241,12 @@ def message_banners(spark: SparkSession, in_dir: str, settings: Settings = DEFAU
 
 def review_benign(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the messages that are classified Benign because a member sent them."""
-    return _classified(Inputs(spark, in_dir, settings), rules.BENIGN)
+    return _classified(Inputs(spark, in_dir, settings), rules.BENIGN, "inbound")
 
 
 def review_malicious(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the messages that the remediation classifies Malicious."""
-    return _classified(Inputs(spark, in_dir, settings), rules.MALICIOUS)
+    return _classified(Inputs(spark, in_dir, settings), rules.MALICIOUS, "threat")
 
 
 def rule_hits(inputs: Inputs, tier_name: str) -> DataFrame:
@@ -256,12 +255,12 @@ def rule_hits(inputs: Inputs, tier_name: str) -> DataFrame:
     return flagged.select("message_id", inputs.tiers.attribute("rule_name"))
 
 
-def _outcomes(inputs: Inputs) -> DataFrame:
-    return triage(views.mail_log(inputs), views.live_lists(inputs), inputs.tiers)
+def _outcomes(inputs: Inputs, among: str = "inbound") -> DataFrame:
+    return triage(views.mail_log(inputs).where(among), views.live_lists(inputs), inputs.tiers)
 
 
-def _classified(inputs: Inputs, classification: str) -> DataFrame:
-    outcomes = _outcomes(inputs).where(F.col("classification") == classification)
+def _classified(inputs: Inputs, classification: str, among: str) -> DataFrame:
+    outcomes = _outcomes(inputs, among).where(F.col("classification") == classification)
     return outcomes.select("message_id", "rule_hits", "classification")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.errors import ReportError
-from tiermail.functions.clock import last_date_at
-from tiermail.functions.constants import value_at
+from tiermail.functions.clock import at_time, last_date_at
+from tiermail.functions.constants import array_of, constant, value_at
 from tiermail.operators import lists, reports
-from tiermail.operators.nights import on_dates, rows_per_date
+from tiermail.operators.nights import landed_per_date, on_dates
 from tiermail.operators.reports import ROSTER_KEY
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
@@ -53,17 +53,18 @@ def list_sync(
     whose ``Settings.run_id`` is that of the last finished one does nothing.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
-    tiers, ledger = inputs.tiers, outputs.table(LEDGER)
-    if ledger.current().is_labelled(settings.run_id):
+    tiers, ledger, label = inputs.tiers, outputs.table(LEDGER), settings.run_label("list_sync")
+    if ledger.current().is_labelled(label):
         # Its reports are retired, so running it again would find none and empty the lists.
         return outputs.table(LISTS).read().drop("priority")
 
     list_ids, _ = lists.resolve_list_ids(tiers, inputs.table("list_catalog"))
     inbox = inputs.table("inbox_mail")
-    mail = ledger.unseen(reports.admitted(inbox, settings), "mail_seq")
+    envelopes = reports.matching(reports.admitted(inbox, settings), tiers).drop("content")
+    mail = ledger.unseen(envelopes, "mail_seq")
 
-    with _checked_reports(mail, tiers) as (chosen, deliveries):
-        _handle_missing(deliveries, inbox, tiers, settings)
+    with _checked_reports(mail, inbox, tiers) as (chosen, deliveries):
+        _handle_missing(deliveries, _count_branches(inbox, ledger, settings), tiers, settings)
         if settings.on_missing == "keep":
             chosen = _with_kept_reports(chosen, outputs, tiers)
         with cached(lists.tally(reports.delivered_addresses(chosen), tiers)) as tallied:
@@ -73,7 +74,7 @@ def list_sync(
             _record_metrics(deliveries, tallied, inputs, outputs.table("sync_metrics"))
 
     try:
-        ledger.append(reports.ledger_rows(mail, tiers), settings.run_id)
+        ledger.append(reports.ledger_rows(mail, tiers), label)
     except Exception:
         # The lists are out, and the next run can read the same mail again without harm.
         log.exception("The lists were published, but the reports could not be retired")
@@ -89,7 +90,7 @@ def list_sync_metrics(
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
     mail = reports.admitted(inputs.table("inbox_mail"), settings)
-    with _checked_reports(mail, inputs.tiers) as (chosen, deliveries):
+    with _checked_reports(mail, mail, inputs.tiers) as (chosen, deliveries):
         tallied = lists.tally(reports.delivered_addresses(chosen), inputs.tiers)
         return _record_metrics(deliveries, tallied, inputs, outputs.table("dry_run_metrics"))
 
@@ -118,16 +119,12 @@ def list_sync_keep_last(
     choices = (
         reports.route(reports.with_attachment(mail).withColumn("usable_seq", usable_seq), tiers)
         .groupBy(*ROSTER_KEY)
-        .agg(
-            F.max(mail_seq).alias("newest_seq"),
-            F.max("usable_seq").alias("mail_seq"),
-            F.max_by("payload", "usable_seq").alias("payload"),
-        )
+        .agg(F.max(mail_seq).alias("newest_seq"), F.max("usable_seq").alias("mail_seq"))
     )
     with cached(choices):
-        fallbacks = choices.where(~mail_seq.eqNullSafe(F.col("newest_seq"))).drop("payload")
+        fallbacks = choices.where(~mail_seq.eqNullSafe(F.col("newest_seq")))
         outputs.table("report_fallbacks").replace(tiers.named(fallbacks))
-        delivered = reports.delivered_addresses(choices)
+        delivered = reports.delivered_addresses(reports.open_reports(choices, mail))
         source_mail = tiers.in_best_tier(F.max, mail_seq).alias("mail_seq")
         members = (
             lists.without_staff(delivered, settings.staff_domain)
@@ -143,30 +140,42 @@ def list_sync_backfill(
 ) -> DataFrame:
     """Rebuild from the archive what each past sync published. A late report waits for the next.
 
-    Keeps ``lists_by_run``. Run dates that are stored and have had no new mail are not redone,
-    unless ``Settings.redo_dates`` names them.
+    Keeps ``lists_by_run``. A stored run date is redone if ``Settings.redo_dates`` names it, or if
+    its mail, the files that hold it, the tiers or the staff domain have changed. Finding that out
+    reads no attachment.
     """
     inputs = Inputs(spark, in_dir, settings)
     next_sync = F.date_add(last_date_at(F.col("received_at"), settings.sync_time), 1)
     mail = reports.admitted(inputs.table("report_mail"), settings).withColumn("run_date", next_sync)
 
     def lists_of(dates: list[date]) -> DataFrame:
-        chosen = reports.newest_reports(on_dates(mail, "run_date", dates), inputs.tiers, "run_date")
+        due = on_dates(mail, "run_date", dates)
+        if dates:
+            # The scan can skip files only by a column that is stored.
+            first, last = (at_time(constant(dates[end]), settings.sync_time) for end in (0, -1))
+            due = due.where(F.col("received_at").between(first - F.lit(timedelta(days=1)), last))
+        chosen = reports.newest_reports(due, inputs.tiers, "run_date")
         return inputs.tiers.named(reports.disjoint_lists(chosen, settings, "run_date"))
 
     table = Outputs(spark, out_dir).dated_table("lists_by_run", "run_date")
-    table.refresh(rows_per_date(mail, "run_date"), lists_of, settings.redo_dates)
+    file_version = ["_metadata.file_size", "_metadata.file_modification_time"]
+    envelopes = mail.select("run_date", "mail_seq", "branch_id", "subject", *file_version)
+    landed = landed_per_date(envelopes, "run_date", inputs.tiers.digest(), settings.staff_domain)
+    table.refresh(landed, lists_of, settings.redo_dates)
     return table.read()
 
 
 @contextmanager
-def _checked_reports(mail: DataFrame, tiers: Tiers) -> Iterator[tuple[DataFrame, list[Deliveries]]]:
-    """Unpack the newest reports once, and give them with their totals by rank."""
+def _checked_reports(
+    mail: DataFrame, inbox: DataFrame, tiers: Tiers
+) -> Iterator[tuple[DataFrame, list[Deliveries]]]:
+    """Unpack the newest of this mail's reports once, and give them with their totals by rank."""
     status = F.col("report_status")
-    opened = reports.newest_reports(mail, tiers).select(
-        *ROSTER_KEY, "mail_seq", "reports_found", "payload", reports.status()
-    )
-    with cached(opened):
+    columns = [*ROSTER_KEY, "mail_seq", "reports_found", "payload", reports.status()]
+    with (
+        cached(reports.choose_reports(mail, tiers)) as chosen,
+        cached(reports.open_reports(chosen, inbox).select(columns)) as opened,
+    ):
         totals = opened.groupBy("tier_rank").agg(
             F.sum("reports_found"),
             F.sum(F.zeroifnull(reports.payload_bytes())),
@@ -180,10 +189,20 @@ def _checked_reports(mail: DataFrame, tiers: Tiers) -> Iterator[tuple[DataFrame,
         yield opened, [by_rank.get(rank, Deliveries()) for rank in range(len(tiers))]
 
 
+def _count_branches(inbox: DataFrame, ledger: StoredTable, settings: Settings) -> int:
+    """How many branches should have reported, also those that have no mail in the inbox."""
+    branches = inbox.select("branch_id")
+    if settings.branches:
+        named = F.explode(array_of(settings.branches, "bigint"))
+        branches = branches.union(inbox.sparkSession.range(1).select(named))
+    elif ledger.exists():
+        branches = branches.union(ledger.read().select("branch_id"))
+    return branches.distinct().count()
+
+
 def _handle_missing(
-    deliveries: list[Deliveries], inbox: DataFrame, tiers: Tiers, settings: Settings
+    deliveries: list[Deliveries], branches: int, tiers: Tiers, settings: Settings
 ) -> None:
-    branches = inbox.select("branch_id").distinct().count()
     gaps = ", ".join(
         f"{tier.tier} has one from {delivered.usable} of {branches} branches"
         for tier, delivered in zip(tiers, deliveries)

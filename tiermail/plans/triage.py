@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiermail.functions import rules
-from tiermail.operators import lists
-from tiermail.operators.nights import on_dates, rows_per_date
+from tiermail.functions.columns import digest_of
+from tiermail.operators import feed, lists
+from tiermail.operators.nights import landed_per_date, on_dates
 from tiermail.operators.triage import guarded_rules, once_each, triage, with_sender_entry, with_tier
 from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
+from tiermail.sources.scratch import cached
+from tiermail.tiers import Tiers
 
 # The tiers that a site starts out with, in the order in which their rules take precedence.
 STANDARD_TIERS = ("full", "digital", "limited")
+# Digital cards are the easiest to get, so theirs is the rule that a site tries doing without.
+TRIAL_INACTIVE_RULES = ("digital",)
+QUEUE_COLUMNS = ["message_id", "ts", "sender", "recipient_email", "rule_names"]
 
 
 def message_triage(
@@ -28,8 +35,26 @@ def message_triage(
     Inbound mail from a listed sender is Benign whatever its verdict. Other inbound mail is
     Malicious if that is its verdict and some detection rule flagged it.
     """
+    inputs, label = Inputs(spark, in_dir, settings), settings.run_label("message_triage")
+    return store_triage(views.live_lists(inputs), inputs, Outputs(spark, out_dir), label)
+
+
+def inactive_rule_triage(
+    spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Triage with some tiers' rules switched off, showing each sender's tier beside the outcome.
+
+    Those tiers' members lose their banner and can be quarantined, and no lower tier's rule steps
+    in. They are the ones in ``Settings.inactive_rules``, or else ``TRIAL_INACTIVE_RULES``. Replaces
+    ``inactive_rule_triage``, so a switch can be tried before ``message_triage`` is run with it.
+    """
     inputs = Inputs(spark, in_dir, settings)
-    return store_triage(views.live_lists(inputs), inputs, Outputs(spark, out_dir))
+    inactive = settings.inactive_rules or TRIAL_INACTIVE_RULES
+    tiers = Tiers(replace(tier, rule_active=tier.tier not in inactive) for tier in inputs.tiers)
+    outcomes = triage(views.mail_log(inputs), views.live_lists(inputs), tiers)
+    list_tier = tiers.attribute("tier", "list_rank").alias("list_tier")
+    shown = outcomes.select("message_id", list_tier, "banner_title", "classification")
+    return Outputs(spark, out_dir).table("inactive_rule_triage").replace(shown)
 
 
 def tier_rule_matches(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,7 +65,7 @@ def tier_rule_matches(spark: SparkSession, in_dir: str, settings: Settings = DEF
     """
     inputs = Inputs(spark, in_dir, settings)
     entries = inputs.tiers.named(views.live_entries(inputs))
-    return guarded_rules(views.mail_log(inputs), entries, STANDARD_TIERS)
+    return guarded_rules(views.mail_log(inputs), entries, STANDARD_TIERS, settings.inactive_rules)
 
 
 def flagged_rules(spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,14 +85,35 @@ def quarantine_queue(
     Adds to ``quarantine_queue`` what it doesn't hold yet, and returns the whole queue.
     """
     inputs = Inputs(spark, in_dir, settings)
-    rule_names = F.concat_ws("|", rules.distinct_names(F.col("other_rules"))).alias("rule_names")
-    threats = views.mail_log(inputs).where("threat")
-    details = threats.select("message_id", "ts", "sender", "recipient_email", rule_names)
-    ranked = with_sender_entry(details, views.live_lists(inputs))
-    queued = ranked.where(F.col("tier_rank").isNull()).select(details.columns).distinct()
+    threats = _with_rule_names(views.mail_log(inputs).where("threat")).select(QUEUE_COLUMNS)
+    ranked = with_sender_entry(threats, views.live_members(inputs))
+    queued = ranked.where(F.col("tier_rank").isNull()).select(QUEUE_COLUMNS).distinct()
     return Outputs(spark, out_dir).table("quarantine_queue").append_new(queued, "message_id")
 
 
+def quarantine_reconcile(
+    spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Release or quarantine the mail that the latest night's lists and newest verdicts judge anew.
+
+    The actions replace ``quarantine_changes`` and are returned. Then ``quarantine_queue`` is made
+    to hold exactly the logged mail that is held now, so a second run changes nothing. Queued mail
+    that has left the log stays where it is.
+    """
+    inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    queue = outputs.table("quarantine_queue")
+    with cached(_ever_malicious(inputs)) as mail, cached(_with_holds(mail, inputs)) as judged:
+        action = F.when(F.col("is_held"), "quarantine").otherwise("release").alias("action")
+        changed = judged.where("was_held != is_held")
+        actions = changed.select("message_id", action, "verdict", "listed")
+        changes = outputs.table("quarantine_changes").replace(actions)
+        held = judged.where("is_held").select(QUEUE_COLUMNS)
+        if queue.exists():
+            held = held.unionByName(queue.read().join(judged, "message_id", "left_anti"))
+        queue.replace(held)
+    return changes
+
+
 def sender_account_links(
     spark: SparkSession, in_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -106,21 +152,27 @@ def triage_daily_summary(
 ) -> DataFrame:
     """Keep a table of inbound messages, senders and shares per day and outcome.
 
-    In ``triage_daily_summary`` only the dates with new mail, and those that
-    ``Settings.redo_dates`` names, are rebuilt.
+    In ``triage_daily_summary`` only the dates whose mail has changed, and those that
+    ``Settings.redo_dates`` names, are rebuilt; all in the input are if the lists, tiers or rules
+    have changed. A date that is in the input at all must be there whole.
     """
     inputs = Inputs(spark, in_dir, settings)
-    mail = views.mail_log(inputs).where("inbound")
+    inbound = views.mail_log(inputs).where("inbound")
+    mail = inbound.select("message_id", "mail_date", "sender", "threat")
+    (entries,) = inputs.table("list_entries").agg(digest_of("list_name", "entry")).first()
+    landed = landed_per_date(mail, "mail_date", entries, inputs.tiers.digest())
 
     def summary_of(dates: list[date]) -> DataFrame:
         return _summarize_days(on_dates(mail, "mail_date", dates), inputs)
 
     table = Outputs(spark, out_dir).dated_table("triage_daily_summary", "mail_date")
-    table.refresh(rows_per_date(mail, "mail_date"), summary_of, settings.redo_dates)
+    table.refresh(landed, summary_of, settings.redo_dates)
     return table.read()
 
 
-def store_triage(members: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
+def store_triage(
+    members: DataFrame, inputs: Inputs, outputs: Outputs, label: str | None
+) -> DataFrame:
     """Triage the mail log against disjoint ``(email, tier_rank)`` lists and replace ``triage``."""
     outcomes = triage(views.mail_log(inputs), members, inputs.tiers).select(
         "message_id",
@@ -131,7 +183,7 @@ def store_triage(members: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFr
         "rule_hits",
         "classification",
     )
-    return outputs.table("triage").replace(outcomes, inputs.settings.run_id)
+    return outputs.table("triage").replace(outcomes, label)
 
 
 def flagged_messages(inputs: Inputs) -> DataFrame:
@@ -140,13 +192,50 @@ def flagged_messages(inputs: Inputs) -> DataFrame:
     mail = views.mail_log(inputs).select(
         "message_id", "inbound", "sender", F.col("other_rules.name").alias("other_names")
     )
-    ranked = with_tier(mail, views.live_lists(inputs))
+    ranked = with_tier(mail, views.live_members(inputs))
     flagged = ranked.where(F.col("tier_rank").isNotNull() | (F.array_size("other_names") > 0))
     hits = rules.all_hits([tiers.attribute("rule_name")], F.col("other_names"))
     named = once_each(flagged, "tier_rank", "other_names").select("message_id", hits.alias("hits"))
     return named.withColumn("member_hit", rules.any_named(F.col("hits"), tiers.values("rule_name")))
 
 
+def _with_rule_names(mail: DataFrame) -> DataFrame:
+    names = rules.distinct_names(F.col("other_rules"))
+    return mail.withColumn("rule_names", F.concat_ws("|", names))
+
+
+def _ever_malicious(inputs: Inputs) -> DataFrame:
+    """The mail that a malicious verdict would hold, if it had one or has been given a new one."""
+    inbound = views.mail_log(inputs).where("inbound")
+    flagged = inbound.where("other_hits > 0") if inputs.settings.require_rule_hit else inbound
+    mail = _with_rule_names(flagged).select(*QUEUE_COLUMNS, "verdict", "malicious").distinct()
+    records = feed.accepted(feed.parse_feed(inputs.table("message_feed")))
+    revisions = feed.newest_per_message(records, "verdict").withColumnRenamed("verdict", "revised")
+    is_revised = F.col("feed_seq").isNotNull()
+    return (
+        mail.join(revisions, "message_id", "left")
+        .where(F.col("malicious") | is_revised)
+        .withColumn("verdict", F.when(is_revised, F.col("revised")).otherwise(F.col("verdict")))
+    )
+
+
+def _with_holds(mail: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add whether mail ``was_held`` by the live lists, and ``is_held`` by the latest night's."""
+    either = lists.compare(
+        views.live_members(inputs),
+        inputs.tiers.with_active_rule(lists.best_tier(views.latest_rosters(inputs))),
+        ["email"],
+    )
+    was_listed, listed = F.col("in_left").eqNullSafe(True), F.col("in_right").eqNullSafe(True)
+    return with_sender_entry(mail, either).withColumns(
+        {
+            "listed": listed,
+            "was_held": F.col("malicious") & ~was_listed,
+            "is_held": F.col("verdict").eqNullSafe(rules.MALICIOUS_VERDICT) & ~listed,
+        }
+    )
+
+
 def _summarize_days(mail: DataFrame, inputs: Inputs) -> DataFrame:
     per_sender = (
         once_each(mail, "mail_date", "sender", "threat")
@@ -163,7 +252,7 @@ def _summarize_days(mail: DataFrame, inputs: Inputs) -> DataFrame:
         *(F.coalesce(tier, F.lit(rules.UNTOUCHED)), sent - held),
     )
     summary = (
-        views.with_live_tier(per_sender, inputs)
+        views.with_member_tier(per_sender, inputs)
         .select("mail_date", "sender", shares.alias("outcome", "messages"))
         .where(F.col("messages") > 0)
         .groupBy("mail_date", "outcome")

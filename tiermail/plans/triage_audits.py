@@ -30,7 +30,7 @@ def benign_overrides(spark: SparkSession, in_dir: str, settings: Settings = DEFA
         mail.groupBy("sender")
         .agg(*[total.alias(name) for name, total in totals.items()])
         .where(F.col("first_override").isNotNull())
-        .join(views.live_lists(inputs, "sender"), "sender")
+        .join(views.live_members(inputs, "sender"), "sender")
         .select("sender", inputs.tiers.attribute("tier"), *totals)
     )
 
@@ -49,7 +49,7 @@ def automation_conflicts(
     per_sender = scored.groupBy("mail_date", "sender", "threat").count()
     member, threat = F.col("tier_rank").isNotNull(), F.col("threat")
     per_day = (
-        views.with_live_tier(per_sender, inputs)
+        views.with_member_tier(per_sender, inputs)
         .groupBy("mail_date")
         .agg(
             F.sum("count").alias("scored_malicious"),
@@ -80,7 +80,7 @@ def rule_hit_stats(spark: SparkSession, in_dir: str, settings: Settings = DEFAUL
     flagged = views.mail_log(inputs).where(F.col("inbound") & (F.col("other_hits") > 0))
     names = rules.distinct_names(F.col("other_rules")).alias("names")
     ranked = with_sender_entry(
-        flagged.select("message_id", "sender", "malicious", names), views.live_lists(inputs)
+        flagged.select("message_id", "sender", "malicious", names), views.live_members(inputs)
     )
     member = F.col("tier_rank").isNotNull()
     quarantined = ~member & F.col("malicious")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.operators import accounts, lists
-from tiermail.operators.nights import Nights, rows_per_date
+from tiermail.operators.nights import Landed, Nights, landed_per_date, rows_per_date
 from tiermail.operators.triage import message_facts, once_each
 from tiermail.sources.inputs import Inputs
 
@@ -50,6 +50,13 @@ def export_nights(inputs: Inputs) -> Nights:
     return Nights(rows_per_date(inputs.table("roster_rows"), "export_date"))
 
 
+def landed_rosters(inputs: Inputs, where: Column | None = None) -> dict[date, Landed]:
+    """What each night's rosters are made from: its rows, the tiers and the staff domain."""
+    rows = inputs.table("roster_rows")
+    context = (inputs.tiers.digest(), inputs.settings.staff_domain)
+    return landed_per_date(rows if where is None else rows.where(where), "export_date", *context)
+
+
 def live_entries(inputs: Inputs) -> DataFrame:
     """The non-blank entries of the tiers' live lists, which may overlap and repeat."""
     entries = lists.tier_entries(inputs.table("list_entries"), inputs.tiers)
@@ -61,6 +68,11 @@ def live_lists(inputs: Inputs, key: str = "email") -> DataFrame:
     return lists.best_tier(live_entries(inputs)).withColumnRenamed("email", key)
 
 
+def live_members(inputs: Inputs, key: str = "email") -> DataFrame:
+    """``live_lists`` without the addresses whose tier's rule is switched off."""
+    return inputs.tiers.with_active_rule(live_lists(inputs, key))
+
+
 def mail_log(inputs: Inputs) -> DataFrame:
     """Every row of the mail log, copies included, with its ``message_facts``."""
     return message_facts(inputs.table("messages"), inputs.settings)
@@ -74,3 +86,8 @@ def inbound_mail(inputs: Inputs, *columns: Column | str) -> DataFrame:
 def with_live_tier(per_sender: DataFrame, inputs: Inputs) -> DataFrame:
     """Attach ``tier_rank`` to rows that are summed up by sender already, and so are not skewed."""
     return per_sender.join(live_lists(inputs, "sender"), "sender", "left")
+
+
+def with_member_tier(per_sender: DataFrame, inputs: Inputs) -> DataFrame:
+    """As ``with_live_tier``, but only where the tier's rule is switched on."""
+    return per_sender.join(live_members(inputs, "sender"), "sender", "left")

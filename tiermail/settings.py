@@ -23,17 +23,24 @@ class Settings:
         sync_time: When the nightly sync publishes the lists.
         subjects: Report subject by tier, in place of the one in the ``tiers`` table.
         list_ids: Target list id by tier, in place of the override in the ``tiers`` table.
+        source_names: What the site calls the account tables and their columns, by our name, such
+            as ``{"accounts": "circ.Cards", "accounts.code_id": "KindNo"}``.
+        branches: The branches that must report, besides those with mail in the inbox. Without
+            this, they are the ones that have ever reported.
         on_missing: What the sync does for a branch and tier without a usable report: publish it
             ``empty``, ``keep`` the report of an earlier run, or ``fail``.
         trusted_reports_only: Whether syncs ignore mail that is not from ``report_sender``.
         rules: The site's own detection rules: a SQL condition on a message, by rule name.
+        inactive_rules: The tiers whose rule is switched off. Their lists are still published, but
+            their members' mail gets no banner and no protection.
         require_rule_hit: Whether malicious mail needs a detection rule hit to be quarantined.
         train_before: Models learn from mail before this date and score mail from it on.
         lists_dir: Output folder of a sync, whose lists then stand in for ``list_entries``.
         mail_dir: Folder of raw mail files that stands in for ``inbox_mail``.
+        source_dir: Folder of the account tables, if they don't lie with the others.
         database_url: JDBC URL from which the account tables are read instead of from Parquet.
         run_id: Names a nightly run, so that a restart skips the stages that are done.
-        redo_dates: Dates to rebuild in dated outputs even if their input has not changed.
+        redo_dates: Dates to rebuild in dated outputs from the input as it is, changed or not.
         batch_bytes: How much input one streaming batch takes; always at least one file.
         poll_interval: Keeps a stream running and looking for files, such as ``"30 seconds"``.
             Without it a stream stops once it has consumed what is there.
@@ -46,15 +53,19 @@ class Settings:
     sync_time: time = time(23, 30)
     subjects: Mapping[str, str] = field(default_factory=dict)
     list_ids: Mapping[str, str] = field(default_factory=dict)
+    source_names: Mapping[str, str] = field(default_factory=dict)
+    branches: Sequence[int] = ()
 
     on_missing: str = "empty"
     trusted_reports_only: bool = False
     rules: Mapping[str, str] = field(default_factory=dict)
+    inactive_rules: Sequence[str] = ()
     require_rule_hit: bool = True
     train_before: date = date(2025, 3, 13)
 
     lists_dir: str | None = None
     mail_dir: str | None = None
+    source_dir: str | None = None
     database_url: str | None = field(default=None, repr=False)
 
     run_id: str | None = None
@@ -68,5 +79,9 @@ class Settings:
         if not self.staff_domain or "@" in self.staff_domain:
             raise InputError("staff_domain must be a bare domain, such as staff.example")
 
+    def run_label(self, job: str) -> str | None:
+        """What marks the writes of this run of a job; None if the run has no id."""
+        return self.run_id and f"{job} {self.run_id}"
+
 
 DEFAULTS = Settings()

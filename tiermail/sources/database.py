@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tiermail.errors import InputError
+from tiermail.sources.schemas import require_columns
 
 # Each partition holds a connection, and the database also has a library to run.
 CONNECTIONS = 16
 _PROPERTIES = {"fetchsize": "10000"}
 
 
-def read_database_table(spark: SparkSession, url: str, table: str, schema: StructType) -> DataFrame:
-    """Read a table or view over JDBC, in parallel ranges of the schema's first column."""
-    key = schema.names[0]
-    bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
+def read_database_table(
+    spark: SparkSession, url: str, table: str, columns: Sequence[str]
+) -> DataFrame:
+    """Read a table or view that has these columns, in parallel ranges of the first of them."""
+    try:
+        stored = spark.read.jdbc(url, table).columns
+    except (Py4JJavaError, PySparkException) as error:
+        raise InputError(f"The database has no readable table {table}") from error
+    require_columns(table, columns, stored)
+
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    key = next(name for name in stored if name.lower() == columns[0].lower())
+    quoted = dialect.quoteIdentifier(key)
+    bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
     low, high = spark.read.jdbc(url, bounds).first()
-    rows = spark.read.jdbc(
+    return spark.read.jdbc(
         url,
         table,
         column=key,
@@ -25,4 +40,3 @@ def read_database_table(spark: SparkSession, url: str, table: str, schema: Struc
         numPartitions=CONNECTIONS,
         properties=_PROPERTIES,
     )
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tiermail.errors import InputError
+from tiermail.functions.columns import digest_of, named
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources import schemas
 from tiermail.sources.database import read_database_table
 from tiermail.sources.files import Folder
 from tiermail.sources.mime import read_mail_files
 from tiermail.sources.outputs import LISTS, Outputs
+from tiermail.sources.stored import StoredTable
 from tiermail.tiers import Tier, Tiers
 
 # ``tiers`` and ``tier_codes`` are kept by hand and compiled into expressions. A table longer than
 # this is not such a table, and is refused rather than cut short.
 MAX_SETTINGS_ROWS = 50_000
+# By default a stream ignores files a week older than its newest, such as a restored backlog.
+MAX_FILE_AGE = "3650000d"
 
 
 class Inputs:
@@ -31,43 +35,58 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self.settings = settings
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it is now, with its declared schema, from wherever the settings place it."""
-        settings = self.settings
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """A table as it is now, with its declared schema, from wherever the settings place it.
+
+        If columns are named, only those are returned and need to exist.
+        """
+        settings, schema = self.settings, _declared(name, columns)
         if name == "list_entries" and settings.lists_dir:
-            published = Outputs(self.spark, settings.lists_dir).table(LISTS).read()
-            return published.select("list_name", F.col("email").alias("entry"))
+            published = self._published().read().withColumnRenamed("email", "entry")
+            return published.select(schema.names)
         if name == "inbox_mail" and settings.mail_dir:
-            return read_mail_files(self.spark, settings.mail_dir)
-        if name in schemas.DATABASE_TABLES and settings.database_url:
-            schema = StructType.fromDDL(schemas.TABLES[name])
-            return read_database_table(self.spark, settings.database_url, name, schema)
-        schema = self._checked_schema(name)
-        table = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+            return read_mail_files(self.spark, settings.mail_dir).select(schema.names)
+        if name in schemas.DATABASE_TABLES and (
+            settings.database_url or settings.source_dir or settings.source_names
+        ):
+            return self._site_table(name, schema)
+        table = self.spark.read.schema(schema).parquet(self._checked_files(name, schema).path)
         # Partition columns come last in a scan.
         return table if table.columns == schema.names else table.select(schema.names)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(self._checked_schema(name))
-        reader = reader.option("maxBytesPerTrigger", self.settings.batch_bytes)
-        if self._files(name).is_file():
-            # A file stream takes a single file only if it is named by a pattern.
-            return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        schema = _declared(name)
+        files = self._checked_files(name, schema)
+        reader = self.spark.readStream.schema(schema).options(
+            maxBytesPerTrigger=self.settings.batch_bytes, maxFileAge=MAX_FILE_AGE
+        )
+        # A file stream takes a single file only if it is named by a pattern.
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return reader.parquet(pattern if files.is_file() else files.path)
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever a table's files do. None of them is opened."""
+        if name == "list_entries" and self.settings.lists_dir:
+            return f"{self.settings.lists_dir} {self._published().current().number}"
+        files = self.spark.read.load(self._files(name).path, "binaryFile", recursiveFileLookup=True)
+        (digest,) = files.agg(digest_of("path", "length", "modificationTime")).first()
+        return digest
 
     @cached_property
     def tiers(self) -> Tiers:
-        """The tiers, with the subjects and list ids that the settings give."""
+        """The tiers, with the subjects, list ids and inactive rules that the settings give."""
         stored = [Tier(**row.asDict()) for row in self._settings_rows("tiers")]
         subjects, list_ids = self.settings.subjects, self.settings.list_ids
-        if unknown := {*subjects, *list_ids} - {tier.tier for tier in stored}:
+        inactive = self.settings.inactive_rules
+        if unknown := {*subjects, *list_ids, *inactive} - {tier.tier for tier in stored}:
             raise InputError(f"The settings name unknown tiers: {', '.join(sorted(unknown))}")
         return Tiers(
             replace(
                 tier,
                 subject=subjects.get(tier.tier, tier.subject),
                 list_id_override=list_ids.get(tier.tier, tier.list_id_override),
+                rule_active=tier.tier not in inactive,
             )
             for tier in stored
         )
@@ -86,16 +105,41 @@ class Inputs:
             raise InputError(f"The settings table {name} has over {MAX_SETTINGS_ROWS} rows")
         return set(rows)
 
-    def _files(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.folder}/{name}.parquet")
+    def _published(self) -> StoredTable:
+        return Outputs(self.spark, self.settings.lists_dir).table(LISTS)
 
-    def _checked_schema(self, name: str) -> StructType:
-        """Spark reads a missing column as nulls, which would quietly empty the lists."""
-        schema = StructType.fromDDL(schemas.TABLES[name])
-        files = self._files(name)
+    def _site_table(self, name: str, schema: StructType) -> DataFrame:
+        """An account table as the site keeps it, given our names and types."""
+        settings, names = self.settings, self.settings.source_names
+        known = {*schemas.DATABASE_TABLES}
+        known |= {f"{table}.{column}" for table in known for column in _declared(table).names}
+        if unknown := sorted({*names} - known):
+            raise InputError(f"There is no account table or column {', '.join(unknown)} to rename")
+
+        table = names.get(name, name)
+        columns = [names.get(f"{name}.{column}", column) for column in schema.names]
+        if settings.database_url:
+            rows = read_database_table(self.spark, settings.database_url, table, columns)
+        else:
+            rows = self.spark.read.parquet(self._files(table, settings.source_dir).path)
+            schemas.require_columns(table, columns, rows.columns)
+        typed = [named(column).cast(field.dataType) for column, field in zip(columns, schema)]
+        return rows.select(typed).toDF(*schema.names)
+
+    def _files(self, name: str, folder: str | None = None) -> Folder:
+        files = Folder(self.spark, f"{folder or self.folder}/{name}.parquet")
         if not files.exists():
             raise InputError(f"There is no table at {files.path}")
+        return files
+
+    def _checked_files(self, name: str, schema: StructType) -> Folder:
+        """Spark reads a missing column as nulls, which would quietly empty the lists."""
+        files = self._files(name)
         if stored := files.parquet_columns():
-            if missing := set(schema.names) - set(map(str.lower, stored)):
-                raise InputError(f"The table {name} lacks: {', '.join(sorted(missing))}")
-        return schema
+            schemas.require_columns(name, schema.names, stored)
+        return files
+
+
+def _declared(name: str, columns: Sequence[str] = ()) -> StructType:
+    schema = StructType.fromDDL(schemas.TABLES[name])
+    return StructType([schema[column] for column in columns]) if columns else schema

@@ -1,5 +1,9 @@
 """The declared schemas of the input tables. Nothing is inferred."""
 
+from collections.abc import Iterable
+
+from tiermail.errors import InputError
+
 MIME_PARTS = "ARRAY<STRUCT<content_type: STRING, filename: STRING, payload: BINARY>>"
 RULE_HITS = "ARRAY<STRUCT<name: STRING>>"
 
@@ -39,3 +43,10 @@ FEED_DOCUMENT = (
     " ml STRUCT<attack_score: STRUCT<verdict: STRING>>,"
     f" triage STRUCT<flagged_rules: {RULE_HITS}>"
 )
+
+
+def require_columns(table: str, needed: Iterable[str], stored: Iterable[str]) -> None:
+    """Fail, naming them, if a table lacks columns. Case doesn't matter."""
+    present = set(map(str.lower, stored))
+    if missing := sorted(name for name in needed if name.lower() not in present):
+        raise InputError(f"The table {table} lacks: {', '.join(missing)}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiermail.functions.clock import Span
+from tiermail.operators.nights import Landed
 from tiermail.sources.files import Folder
 from tiermail.sources.versions import Part, Version, Versioned
 
@@ -23,14 +24,17 @@ DATES_PER_COMMIT = 31
 class StoredTable(Versioned):
     """A Parquet table. Every write returns the table as it then stands."""
 
-    def create(self, schema: str) -> None:
+    def create(self, schema: str, notes: dict | None = None) -> None:
         """Start the table without rows, unless it exists, so that it can be read at once."""
         if not self.exists():
-            self._commit(Version(1, [], StructType.fromDDL(schema).jsonValue()))
+            self._commit(Version(1, [], StructType.fromDDL(schema).jsonValue(), notes=notes or {}))
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
-        version = version or self.current()
+        """The current rows, also of a ``KeyedTable``, or else the stored rows of a version."""
+        if version is None:
+            version = self.current()
+            if keys := version.notes.get("keys"):
+                return KeyedTable(self.spark, self.path, keys).read()
         paths = self._paths(version)
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
@@ -121,16 +125,21 @@ class KeyedTable:
 
     def create(self, schema: str) -> None:
         """Start the table without rows, unless it exists, so that it can be read at once."""
-        self._writes.create(f"{schema}, _deleted BOOLEAN, _revision INT")
+        self._writes.create(f"{schema}, _deleted BOOLEAN, _revision INT", {"keys": self.keys})
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | Callable | None = None) -> DataFrame:
         """The current rows.
 
-        ``where`` is pushed into the scan, before the changes are applied. Once it holds for a
-        key's row, it must also hold for every later write of that key.
+        ``where``, a condition or a function that filters, is applied to the scan, before the
+        changes are. Once it keeps a key's row, it must also keep every later write of that key.
         """
         return self._current_writes(where).drop("_revision", "_deleted")
 
+    def replace(self, rows: DataFrame, **notes: str) -> None:
+        """Make these rows the whole table. The notes stay until it is next replaced."""
+        marks = {"_deleted": F.lit(False), "_revision": F.lit(0)}
+        self._writes.replace(rows.withColumns(marks), notes={**notes, "keys": self.keys})
+
     def upsert(
         self, rows: DataFrame, label: str | None = None, deleted: DataFrame | None = None
     ) -> None:
@@ -141,7 +150,7 @@ class KeyedTable:
             changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)))
         changes = changes.withColumn("_revision", F.lit(version.number))
         if self._is_mostly_changes(version):
-            self._writes.replace(self._apply(changes, self._current_writes()), label)
+            self._writes.replace(self._apply(changes, self._current_writes()), label, version.notes)
         else:
             self._writes.append(changes, label)
 
@@ -152,12 +161,14 @@ class KeyedTable:
         first, *changes = (Folder(spark, f"{path}/{part.folder}").size() for part in version.parts)
         return sum(changes) >= first
 
-    def _current_writes(self, where: Column | None = None) -> DataFrame:
+    def _current_writes(self, where: Column | Callable | None = None) -> DataFrame:
         version = self._writes.current()
 
         def writes_in(parts: list[Part]) -> DataFrame:
             writes = self._writes.read(replace(version, parts=parts))
-            return writes if where is None else writes.where(where)
+            if isinstance(where, Column):
+                return writes.where(where)
+            return where(writes) if where else writes
 
         first = writes_in(version.parts[:1]).where(~F.col("_deleted"))
         if len(version.parts) <= 1:
@@ -182,19 +193,19 @@ class DatedTable(StoredTable):
 
     def refresh(
         self,
-        input_rows: Mapping[date, int],
+        landed: Mapping[date, Landed],
         build: Callable[[list[date]], DataFrame],
-        redo: Iterable[date] = (),
+        redo: Sequence[date] = (),
     ) -> None:
         """Rebuild the dates that are stale, even to nothing, and leave the others as they are.
 
-        ``input_rows`` counts the input per date, and ``build`` makes the rows of given dates.
+        ``landed`` sums up the input per date, and ``build`` makes the rows of given dates.
         """
         version = self.current()
-        stale = stale_dates(version, input_rows, redo)
+        stale = stale_dates(version, landed, redo)
         while stale or not version.number:
             dates, stale = stale[:DATES_PER_COMMIT], stale[DATES_PER_COMMIT:]
-            notes = note_dates(version, input_rows, dates)
+            notes = note_dates(version, landed, dates, redo)
             version = self._replace_dates(version, dates, build(dates), notes)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
@@ -218,20 +229,34 @@ class DatedTable(StoredTable):
 
 
 def stale_dates(
-    version: Version, input_rows: Mapping[date, int], redo: Iterable[date] = ()
+    version: Version, landed: Mapping[date, Landed], redo: Sequence[date] = ()
 ) -> list[date]:
-    """The dates with input that a version lacks, has seen a different amount of, or must redo."""
-    forced = set(redo)
-    return sorted(
-        day
-        for day, rows in input_rows.items()
-        if day in forced or version.notes.get(day.isoformat()) != rows
-    )
+    """The dates with input that a version lacks, has built from something else, or must redo."""
+    changed = (day for day, now in landed.items() if _noted(version, day).digest != now.digest)
+    return sorted({*changed, *(day for day in redo if day in landed)})
 
 
-def note_dates(version: Version, input_rows: Mapping[date, int], dates: Iterable[date]) -> dict:
+def late_dates(
+    version: Version, landed: Mapping[date, Landed], redo: Sequence[date] = ()
+) -> list[date]:
+    """The dates of which the input holds only late rows, to be added to what a version has.
+
+    A date with over half the rows that it once had is taken for a full, perhaps corrected, export.
+    So is one that must be redone.
+    """
+    few = (day for day, now in landed.items() if 2 * now.rows <= _noted(version, day).rows)
+    return sorted({*few} - {*redo})
+
+
+def note_dates(
+    version: Version, landed: Mapping[date, Landed], dates: Iterable[date], redo: Sequence[date]
+) -> dict:
     """The notes of the next version, which has taken in the input of these dates."""
-    return {**version.notes, **{day.isoformat(): input_rows[day] for day in dates}}
+    notes, late = dict(version.notes), late_dates(version, landed, redo)
+    for day in dates:
+        full = _noted(version, day) if day in late else landed[day]
+        notes[day.isoformat()] = [full.rows, landed[day].digest]
+    return notes
 
 
 def noted_dates(version: Version) -> list[date]:
@@ -239,6 +264,12 @@ def noted_dates(version: Version) -> list[date]:
     return sorted(map(date.fromisoformat, version.notes))
 
 
+def _noted(version: Version, day: date) -> Landed:
+    note = version.notes.get(day.isoformat(), 0)
+    # Early versions noted only the number of rows.
+    return Landed(note, "") if isinstance(note, int) else Landed(*note)
+
+
 def _near(version: Version, span: Span) -> Version:
     first, last = span.iso()
     parts = [

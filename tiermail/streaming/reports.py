@@ -6,36 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.operators import lists, reports
+from tiermail.operators.joins import key_filter
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import LISTS, Outputs
+from tiermail.sources.scratch import cached
 from tiermail.streaming.runner import consume
 
+_ROSTER = ["branch_id", "tier"]
+_MEMBERSHIP = [*_ROSTER, "email", lists.HASH]
+
 
 def stream_list_sync(
     spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Republish ``lists`` whenever reports arrive, each superseding its branch's older one.
+    """Update ``lists`` whenever reports arrive, each superseding its branch's older one.
 
-    ``current_reports`` holds the newest report per branch and tier, so a batch leaves alone the
-    rosters it has no mail for. Chosen reports that aren't UTF-8 go to ``undecodable_reports``.
+    ``current_reports`` holds the number of the newest report per branch and tier, and
+    ``current_rosters`` its addresses. A batch parses only the reports that supersede those, and
+    publishes, in one commit, only the addresses that they add or drop. Chosen reports that aren't
+    UTF-8 go to ``undecodable_reports``.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
-    tiers, held, published = inputs.tiers, outputs.table("current_reports"), outputs.table(LISTS)
-    published.create("email STRING, tier STRING, priority INT, list_name STRING")
-
-    def republish(mail: DataFrame, label: str) -> None:
-        arrived = reports.route(mail, tiers)
-        current = held.replace(reports.supersede(held.read_if_any(), arrived, tiers), label)
-        undecodable = current.where(reports.status() == "bad_encoding")
-        outputs.table("undecodable_reports").append_new(undecodable, "mail_seq")
-        members = reports.disjoint_lists(tiers.ranked(current), settings)
-        published.replace(lists.as_published(members, tiers))
-
-    mail = reports.matching(reports.admitted(inputs.stream("report_mail"), settings), tiers)
-    stream = reports.with_attachment(mail).select("mail_seq", "branch_id", "subject", "payload")
-    consume(stream, republish, outputs.progress("stream_list_sync"), settings)
-    return published.read().select("email", "tier")
+    mail = reports.matching(reports.admitted(inputs.stream("report_mail"), settings), inputs.tiers)
+    consume(mail, _ListSync(inputs, outputs).take, outputs.progress("stream_list_sync"), settings)
+    return outputs.table(LISTS).read().select("email", "tier")
 
 
 def stream_report_readiness(
@@ -72,3 +67,66 @@ def stream_report_readiness(
 
     consume(readiness, store, outputs.progress("stream_report_readiness"), settings, mode="update")
     return table.read()
+
+
+class _ListSync:
+    """The batches of ``stream_list_sync``.
+
+    Each table is written before the one that its changes are worked out from. So a replayed batch
+    finds the same changes again, or finds none because they have all been made.
+    """
+
+    def __init__(self, inputs: Inputs, outputs: Outputs) -> None:
+        self.tiers, self.staff_domain = inputs.tiers, inputs.settings.staff_domain
+        self.outputs = outputs
+        self.held = outputs.keyed_table("current_reports", *_ROSTER)
+        self.held.create("branch_id BIGINT, tier STRING, mail_seq BIGINT")
+        self.rosters = outputs.keyed_table("current_rosters", *_MEMBERSHIP)
+        self.rosters.create(f"branch_id BIGINT, tier STRING, email STRING, {lists.HASH} BIGINT")
+        self.published = outputs.keyed_table(LISTS, "email")
+        self.published.create("email STRING, tier STRING, priority INT, list_name STRING")
+
+    def take(self, mail: DataFrame, label: str) -> None:
+        """Apply the reports in a batch of mail."""
+        with cached(self._winners(mail)) as winners:
+            opened = reports.open_reports(winners, mail).select(*winners.columns, "payload")
+            undecodable = opened.where(reports.status() == "bad_encoding")
+            self.outputs.table("undecodable_reports").append_new(undecodable, "mail_seq")
+            with cached(self._changes(winners, opened)) as changes:
+                self._apply(changes)
+            self.held.upsert(winners)
+
+    def _winners(self, mail: DataFrame) -> DataFrame:
+        """The newest reports of the batch, unless a newer one is held."""
+        chosen = self.tiers.named(reports.choose_reports(mail, self.tiers))
+        held = self.held.read(key_filter(mail.select("branch_id"))).toDF(*_ROSTER, "held_seq")
+        is_behind = (F.col("mail_seq") < F.col("held_seq")).eqNullSafe(True)
+        return chosen.join(held, _ROSTER, "left").where(~is_behind).select(*_ROSTER, "mail_seq")
+
+    def _changes(self, winners: DataFrame, opened: DataFrame) -> DataFrame:
+        """The memberships that the winners have ``added``, and those that they drop."""
+        of_branches = self.rosters.read(key_filter(winners.select("branch_id")))
+        roster = F.xxhash64(*_ROSTER).alias("roster")
+        before = key_filter(winners.select(roster))(of_branches.select("*", roster))
+        after = lists.with_hash(reports.delivered_addresses(opened))
+        differing = lists.compare(after, before, _MEMBERSHIP).where("in_left != in_right")
+        return differing.select(*_MEMBERSHIP, F.col("in_left").alias("added"))
+
+    def _apply(self, changes: DataFrame) -> None:
+        added, dropped = (changes.where(side).drop("added") for side in ("added", "NOT added"))
+        made_with = f"{self.tiers.digest()} {self.staff_domain}"
+        if self.outputs.table(LISTS).current().notes.get("made_with") != made_with:
+            # The lists are new, or come from other settings or from another kind of sync.
+            self.rosters.upsert(added, deleted=dropped)
+            self.published.replace(self._lists(self.rosters.read()), made_with=made_with)
+        elif not changes.isEmpty():
+            stored = self.rosters.read(key_filter(changes.select(lists.HASH)))
+            remaining = stored.join(dropped, _MEMBERSHIP, "left_anti").unionByName(added)
+            with cached(self._lists(remaining)) as listed:
+                gone = dropped.select("email").distinct().join(listed, "email", "left")
+                self.published.upsert(listed, deleted=gone.where(F.col("tier").isNull()))
+            self.rosters.upsert(added, deleted=dropped)
+
+    def _lists(self, memberships: DataFrame) -> DataFrame:
+        members = lists.without_staff(self.tiers.ranked(memberships), self.staff_domain)
+        return lists.as_published(lists.best_tier(members), self.tiers)

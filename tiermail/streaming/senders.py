@@ -15,11 +15,11 @@ from tiermail.operators import bursts
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.nights import time_span
 from tiermail.operators.triage import once_each, with_sender_entry
-from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import cached
+from tiermail.streaming.lookups import SenderLists
 from tiermail.streaming.runner import arriving_mail, consume, consume_once_each
 
 ALERT_STRIKES = 3
@@ -36,6 +36,7 @@ def stream_member_alerts(
     least the third within the hour up to them.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    live = SenderLists(inputs, outputs, "stream_member_alerts")
     strikes = outputs.table("member_strikes")
     alerts = outputs.keyed_table("member_alerts", "message_id")
     alerts.create("message_id BIGINT, sender STRING, ts TIMESTAMP_NTZ, strikes BIGINT")
@@ -43,7 +44,7 @@ def stream_member_alerts(
     def raise_alerts(batch: DataFrame, label: str) -> None:
         if not (span := time_span(batch, "ts")):
             return
-        arrived = with_sender_entry(batch, views.live_lists(inputs), how="inner")
+        arrived = with_sender_entry(batch, live.listed(batch), how="inner")
         strikes.append_new(once_each(arrived, "sender", "ts"), "message_id", label, span)
         firsts = strikes.read_last_write().groupBy("sender").agg(F.min("ts").alias("first_new"))
         ts, reach = F.col("ts"), span.widened(ALERT_SPAN)
@@ -70,6 +71,7 @@ def stream_sender_sessions(
     Keeps ``sender_sessions``, open ones included. Late mail extends sessions or joins them.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    live = SenderLists(inputs, outputs, "stream_sender_sessions")
     table = outputs.keyed_table("sender_sessions", "sender", "session_start")
     table.create(
         "sender STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ,"
@@ -87,7 +89,8 @@ def stream_sender_sessions(
             arrived, allowMissingColumns=True
         )
         with cached(bursts.assign_sessions(pieces, SESSION_GAP)) as assigned:
-            merged = views.with_live_tier(bursts.merge_sessions(assigned), inputs)
+            listed = live.listed(batch).withColumnRenamed("email", "sender")
+            merged = bursts.merge_sessions(assigned).join(listed, "sender", "left")
             sessions = merged.withColumn("listed", F.col("tier_rank").isNotNull())
             absorbed = assigned.where(F.col("stored") & (start != F.col("merged_start")))
             table.upsert(sessions.select(nearby.columns), label, absorbed.select(nearby.columns))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.functions import rules
-from tiermail.functions.clock import Span, hour_start
+from tiermail.functions.clock import hour_start
 from tiermail.operators import feed, lists
-from tiermail.operators.nights import Nights, on_dates, rows_per_date, time_span
+from tiermail.operators.nights import Nights, on_dates, time_span
 from tiermail.operators.triage import (
     message_facts,
     triage,
@@ -22,7 +23,8 @@ from tiermail.plans import views
 from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import FEED_QUARANTINE, Outputs
-from tiermail.sources.stored import noted_dates
+from tiermail.sources.stored import DatedTable, late_dates, noted_dates
+from tiermail.streaming.lookups import SenderLists, of_senders
 from tiermail.streaming.runner import arriving_mail, consume, consume_once_each
 
 _TRIAGE_FACTS = ("message_id", "logged_at", "inbound", "sender", "other_hits", "threat")
@@ -33,15 +35,16 @@ def stream_triage(
 ) -> DataFrame:
     """Add each arriving message's outcome to ``streamed_triage``, once.
 
-    The live lists are read again for every batch, so a sync takes effect without a restart.
+    Every batch looks for a new version of the lists, so a sync takes effect without a restart.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    live = SenderLists(inputs, outputs, "stream_triage")
     table = outputs.table("streamed_triage")
     table.create("message_id BIGINT, tier STRING, banner_title STRING, classification STRING")
 
     def add_outcomes(batch: DataFrame, label: str) -> None:
         if logged := time_span(batch, "logged_at"):
-            outcomes = triage(batch, views.live_lists(inputs), inputs.tiers)
+            outcomes = triage(batch, live.listed(batch), inputs.tiers)
             shown = outcomes.select("message_id", "tier", "banner_title", "classification")
             table.append_new(shown, "message_id", label, logged)
 
@@ -63,30 +66,18 @@ def stream_triage_list_refresh(
     table = outputs.table("refreshed_triage")
     table.create("message_id BIGINT, list_date DATE, tier STRING, classification STRING")
 
-    def lists_of(dates: list[date]) -> DataFrame:
-        rosters = views.nightly_rosters(inputs).withColumnRenamed("export_date", "list_date")
-        disjoint = lists.best_tier(on_dates(rosters, "list_date", dates), "list_date")
-        return inputs.tiers.named(disjoint)
-
-    def publish_nights_in_force(logged: Span) -> Nights:
-        first, last = logged.last_dates_at(settings.sync_time)
-        known = Nights(noted_dates(published.current())).covering(first, last)
-        exports = inputs.table("roster_rows").where(F.col("export_date") <= last)
-        if known.dates and known.dates[0] <= first:
-            # Older exports had been replaced before the batch begins, so the scan skips them.
-            exports = exports.where(F.col("export_date") >= known.dates[0])
-        landed = rows_per_date(exports, "export_date")
-        nights = Nights([*known.dates, *landed]).covering(first, last)
-        published.refresh({day: landed[day] for day in nights.dates if day in landed}, lists_of)
-        return nights
+    @lru_cache(maxsize=1)
+    def nights_between(first: date, last: date, exports_version: str) -> Nights:
+        return _publish_nights(inputs, published, first, last)
 
     def add_outcomes(batch: DataFrame, label: str) -> None:
         if not (logged := time_span(batch, "logged_at")):
             return
-        nights = publish_nights_in_force(logged)
+        first, last = logged.last_dates_at(settings.sync_time)
+        nights = nights_between(first, last, inputs.version("roster_rows"))
         list_date = nights.date_of(nights.in_force(F.col("logged_at"), settings.sync_time))
         mail = batch.withColumn("list_date", list_date)
-        in_force = inputs.tiers.ranked(published.read_dates(nights.dates))
+        in_force = inputs.tiers.ranked(of_senders(published.read_dates(nights.dates), batch))
         outcomes = triage(mail, in_force, inputs.tiers, "list_date")
         shown = outcomes.select("message_id", "list_date", "tier", "classification")
         table.append_new(shown, "message_id", label, logged)
@@ -104,6 +95,7 @@ def stream_feed_triage(
     An older record never replaces a newer one. Bad records are added to ``feed_quarantine``.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    live = SenderLists(inputs, outputs, "stream_feed_triage")
     table = outputs.keyed_table("feed_triage", "message_id")
     table.create(
         "message_id BIGINT, feed_seq BIGINT, verdict STRING, tier STRING, classification STRING"
@@ -114,7 +106,7 @@ def stream_feed_triage(
         facts = message_facts(feed.accepted(records), settings).select(
             "message_id", "feed_seq", "verdict", "inbound", "sender", "threat"
         )
-        ranked = with_tier(facts, views.live_lists(inputs))
+        ranked = with_tier(facts, live.members(facts))
         arrived = feed.newest_per_message(ranked, "verdict", "tier_rank", "threat")
         # Only a stored row from this far into the feed can win. In a feed in order there is none,
         # and the files' statistics spare the scan.
@@ -138,12 +130,13 @@ def stream_hourly_triage_counts(
     Keeps ``hourly_counts``. Late mail counts in the hour in which it arrived.
     """
     inputs, outputs = Inputs(spark, in_dir, settings), Outputs(spark, out_dir)
+    live = SenderLists(inputs, outputs, "stream_hourly_triage_counts")
     table = outputs.table("hourly_counts")
     table.create("hour_start TIMESTAMP_NTZ, outcome STRING, message_count BIGINT")
 
     def add_counts(batch: DataFrame, label: str) -> None:
         outcome = rules.outcome(inputs.tiers.attribute("tier"), F.col("threat"))
-        arrived = with_sender_entry(batch, views.live_lists(inputs)).select(
+        arrived = with_sender_entry(batch, live.members(batch)).select(
             hour_start(F.col("ts")).alias("hour_start"),
             outcome.alias("outcome"),
             F.lit(1).alias("message_count"),
@@ -155,3 +148,26 @@ def stream_hourly_triage_counts(
     stream = inbound.select("message_id", "logged_at", "ts", "sender", "threat")
     consume_once_each(stream, add_counts, outputs.progress("stream_hourly_triage_counts"), settings)
     return table.read()
+
+
+def _publish_nights(inputs: Inputs, published: DatedTable, first: date, last: date) -> Nights:
+    """Bring the lists of the nights that are in force on these dates up to date."""
+    tiers, version = inputs.tiers, published.current()
+    known = Nights(noted_dates(version)).covering(first, last)
+    in_reach = F.col("export_date") <= last
+    if known.dates and known.dates[0] <= first:
+        # Older exports had been replaced before the batch begins, so the scan skips them.
+        in_reach &= F.col("export_date") >= known.dates[0]
+    landed = views.landed_rosters(inputs, in_reach)
+    nights = Nights([*known.dates, *landed]).covering(first, last)
+    late = late_dates(version, landed)
+
+    def lists_of(dates: list[date]) -> DataFrame:
+        rosters = views.nightly_rosters(inputs).withColumnRenamed("export_date", "list_date")
+        if late:
+            rosters = rosters.unionByName(tiers.ranked(published.read_dates(late)).drop(lists.HASH))
+        disjoint = lists.best_tier(on_dates(rosters, "list_date", dates), "list_date")
+        return lists.with_hash(tiers.named(disjoint)).orderBy("list_date", lists.HASH)
+
+    published.refresh({day: landed[day] for day in nights.dates if day in landed}, lists_of)
+    return nights

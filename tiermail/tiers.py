@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Tier:
     rule_name: str
     banner_title: str
     banner_body: str
+    rule_active: bool = True
 
 
 class Tiers:
@@ -46,6 +48,10 @@ class Tiers:
         """One attribute of every tier, in rank order."""
         return [getattr(tier, attribute) for tier in self]
 
+    def digest(self) -> str:
+        """A short text that changes whenever any tier does."""
+        return sha256(repr(self._tiers).encode()).hexdigest()[:16]
+
     def attribute(self, name: str, rank: str = "tier_rank") -> Column:
         """An attribute of the tier with the given rank; null for a null rank."""
         data_type = "int" if name == "priority" else "string"
@@ -67,6 +73,14 @@ class Tiers:
         """The rank of the tier with this name; null for an unknown name."""
         return self.best_rank(lambda tier: name == tier.tier)
 
+    def rule_is_active(self) -> Column:
+        """Whether a row has a ``tier_rank`` whose rule is switched on. Never null."""
+        return value_at(self.values("rule_active"), F.col("tier_rank"), "boolean").eqNullSafe(True)
+
+    def with_active_rule(self, lists: DataFrame) -> DataFrame:
+        """The addresses of disjoint lists that their rule protects. No lower tier steps in."""
+        return lists if all(self.values("rule_active")) else lists.where(self.rule_is_active())
+
     def per_tier(self, aggregate: Callable[[Column], Column]) -> Column:
         """An array, by rank, of an integer aggregate that is told which rows are the tier's."""
         aggregates = [aggregate(F.col("tier_rank") == rank) for rank in range(len(self))]
