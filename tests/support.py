@@ -7,10 +7,13 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from email.message import EmailMessage
 from io import StringIO
+from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import Mock, patch
 
 import duckdb
@@ -40,23 +43,26 @@ class Site:
 
     def __init__(self, root: Path) -> None:
         self.input, self.output = str(root / "in"), str(root / "out")
+        self._seconds = count()
         for table in schemas.TABLES:
             self.set(table, [])
         self.set("tiers", [tier("full", 1, " L-1 "), tier("digital", 2, " "), tier("limited", 3)])
         self.set("tier_codes", [(1, "full"), (15, "digital"), (2, "limited")])
         self.set("list_catalog", [(0, "L-2", "members_digital"), (1, "L-3", "members_limited")])
 
-    def set(self, table: str, rows: Iterable[tuple], file: int = 0) -> None:
+    def set(
+        self, table: str, rows: Iterable[tuple], file: int = 0, age: timedelta = timedelta()
+    ) -> None:
         """Write one file of a table, in place of any with that number."""
         path = Path(self.input, f"{table}.parquet", f"{file:03d}.parquet")
         path.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(_arrow_table(schemas.TABLES[table], rows), path)
         # Streams take files in the order of their times.
-        os.utime(path, (NOON.timestamp() + file,) * 2)
+        os.utime(path, ((NOON - age).timestamp() + next(self._seconds),) * 2)
 
-    def land(self, table: str, rows: Iterable[tuple]) -> None:
-        """Add a file to a table."""
-        self.set(table, rows, len(list(Path(self.input, f"{table}.parquet").iterdir())))
+    def land(self, table: str, rows: Iterable[tuple], age: timedelta = timedelta()) -> None:
+        """Add a file to a table. With an age, it is dated that much before the others."""
+        self.set(table, rows, len(list(Path(self.input, f"{table}.parquet").iterdir())), age)
 
     def stored(self, spark: SparkSession, name: str) -> DataFrame:
         return Outputs(spark, self.output).table(name).read()
@@ -162,6 +168,50 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+@dataclass
+class Cost:
+    """What Spark did: totals over all tasks, and the details of each file scan."""
+
+    read_rows: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_rows: int = 0
+    scans: list[dict] = field(default_factory=list)
+
+    def add(self, event: dict) -> None:
+        if metrics := event.get("Task Metrics"):
+            self.read_rows += metrics["Input Metrics"]["Records Read"]
+            self.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            self.written_rows += metrics["Output Metrics"]["Records Written"]
+        nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
+        for node in nodes:
+            nodes += node["children"]
+        self.scans += [node["metadata"] for node in nodes if "PushedFilters" in node["metadata"]]
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Cost]:
+    """Write an event log of a block, and add it up into the cost once the block has ended."""
+    context, jvm, cost = spark._jsc.sc(), spark._jvm, Cost()
+    with TemporaryDirectory() as folder:
+        conf = context.getConf().set("spark.eventLog.compress", "false")
+        conf.set("spark.eventLog.rolling.enabled", "false")
+        url, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, url, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield cost
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            cost.add(json.loads(line))
+
+
 def query(in_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of input tables."""
     with duckdb.connect() as database:

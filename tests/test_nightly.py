@@ -70,6 +70,13 @@ def test_a_stopped_run_reports_failure_and_a_restart_finishes_it(spark, site, ru
     assert outputs.files("roster_export").current().number == 1
 
 
+def test_jobs_that_share_a_run_id_do_not_skip_each_others_writes(spark, site, run):
+    run("nightly_run", "--run-id", "night 1")
+    site.set("list_entries", [("members_full", "zed@mail.example")])
+    run("message_triage", "--run-id", "night 1")
+    assert (5, "full", "Benign") in stored_outcomes(spark, site)
+
+
 def test_the_next_night_replaces_everything_even_with_nothing(spark, site, run):
     run("nightly_run")
     run("nightly_run", "--active-status", "2")

@@ -36,6 +36,28 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(large_spark, hot_k
     assert max(size for _, size, _ in per_task) < 30_000
 
 
+def test_a_full_lookup_gives_each_unmatched_row_once(large_spark):
+    keys = [(7,)] * 300 + [(1,), (None,)]
+    facts = materialize(frame(large_spark, "key INT", keys).coalesce(1), "test")
+    lookup = frame(large_spark, "key INT, name STRING", [(7, "hot"), (2, "unused")])
+    expected = [(7, "hot")] * 300 + [(1, None), (None, None), (2, "unused")]
+    assert_rows(lookup_join(facts, lookup, "key", "full"), expected)
+
+
+@pytest.mark.parametrize(
+    "literal, broadcast, method", [(3, 3, "In(id"), (2, 3, "BroadcastHash"), (2, 2, "SortMerge")]
+)
+def test_few_keys_filter_the_scan_and_more_are_joined(
+    large_spark, monkeypatch, literal, broadcast, method
+):
+    monkeypatch.setattr(joins, "MAX_LITERAL_KEYS", literal)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast)
+    wanted = joins.key_filter(frame(large_spark, "id BIGINT", [(3,), (3,), (5,), (500,)]))
+    kept = wanted(materialize(large_spark.range(100), "test"))
+    assert method in plan(kept)
+    assert_rows(kept, [(3,), (5,)])
+
+
 def test_lookup_is_held_in_memory_only_while_its_size_allows(large_spark, monkeypatch):
     lookup = materialize(large_spark.range(5_000), "test").groupBy("id").count()
     facts = large_spark.range(1_000_000)

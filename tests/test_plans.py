@@ -60,6 +60,17 @@ def test_choosing_reports_reads_no_payloads(plan_of, job):
     assert "payload" not in details(plan_of(job), "ReadSchema")
 
 
+@pytest.mark.parametrize("job", ["tier_report_status", "report_counts", "forged_report_impact"])
+def test_no_payload_is_shuffled_or_sorted(plan_of, job):
+    moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\nInput.*", plan_of(job), re.MULTILINE)
+    assert moved and not re.search("payload#|mime_parts#", " ".join(moved))
+
+
+def test_only_threats_are_looked_up_for_the_quarantine(plan_of):
+    assert "verdict,malicious" in details(plan_of("review_malicious"), "PushedFilters")
+    assert "inbound,true" in details(plan_of("message_banners"), "PushedFilters")
+
+
 def test_salting_keeps_filters_and_column_pruning_in_the_scan(plan_of, monkeypatch):
     monkeypatch.setattr(joins, "PROBED_ROWS_PER_TASK", 10_000)
     text = plan_of("sender_account_links")

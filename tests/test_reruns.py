@@ -1,5 +1,6 @@
 """What the batch jobs store, and what running them again does. All input is made up."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 from random import Random
@@ -100,30 +101,79 @@ def test_history_takes_new_late_and_corrected_nights_one_at_a_time(spark, site):
     assert Outputs(spark, site.output).table("membership_history").current().number == 4
 
 
-def test_late_mail_rebuilds_only_its_own_day_of_the_summary(spark, site):
-    next_day = NOON + timedelta(1)
-    site.set("messages", [message(1, "ann@x"), message(2, "ann@x", ts=next_day)])
-    triage.triage_daily_summary(spark, site.input, site.output)
-    site.set("list_entries", [("members_full", "ann@x")])
-    site.land("messages", [message(3, "ann@x")])
+def test_a_late_row_is_added_to_an_expired_night_and_a_full_export_replaces_it(spark, site):
+    def night(day, *addresses, tier="digital"):
+        return [(NIGHT + timedelta(day), tier, f"{name}@x") for name in addresses]
 
-    summary = triage.triage_daily_summary(spark, site.input, site.output).where("outcome <> 'all'")
+    def assert_run_gives(arrived, truth, **settings):
+        site.set("roster_rows", arrived)
+        run = (spark, site.input, site.output, Settings(**settings))
+        history, sizes = rosters.membership_history(*run), estimates.approx_roster_sizes(*run)
+        site.set("roster_rows", truth)
+        assert_matches_sql(history, site, "membership_history")
+        counts = Counter(day for day, _ in {(day, email) for day, _, email in truth})
+        found = rows(sizes.where("tier = 'all'"), "export_date", "night_estimate")
+        assert_rows(found, counts.items())
+
+    others, middle = night(0, *"abcd") + night(2, *"abcd"), night(1, *"abcd")
+    assert_run_gives(others + middle, others + middle)
+    late = night(1, "e") + night(1, "a", tier="full")
+    assert_run_gives(late[:1], others + middle + late[:1])
+    assert_run_gives(late[1:], others + middle + late)
+    assert_run_gives(night(1, *"aaaz"), others + night(1, *"az"))
+    assert_run_gives(night(1, "b"), others + night(1, "b"), redo_dates=[NIGHT + timedelta(1)])
+
+
+def folders_by_date(spark, site, table):
+    parts = Outputs(spark, site.output).table(table).current().parts
+    return [part.folder for part in sorted(parts, key=lambda part: part.span)]
+
+
+def test_late_mail_rebuilds_its_own_day_of_the_summary_and_new_lists_all(spark, site):
+    def run():
+        summary = triage.triage_daily_summary(spark, site.input, site.output)
+        assert_matches_sql(summary, site, "triage_daily_summary")
+        return folders_by_date(spark, site, "triage_daily_summary")
+
+    site.set("messages", [message(1, "ann@x"), message(2, "ann@x", ts=NOON + timedelta(1))])
+    first = run()
+    site.land("messages", [message(3, "ann@x")])
+    assert run()[1] == first[1]
+    site.set("list_entries", [("members_full", "ann@x")])
+    assert run()[1] != first[1]
 
-    assert_rows(
-        rows(summary, "mail_date", "outcome", "message_count"),
-        [(NOON.date(), "full", 2), (next_day.date(), "untouched", 1)],
-    )
 
+def test_backfill_redoes_only_the_run_dates_that_are_named_or_have_changed(spark, site):
+    def run(expected, **settings):
+        rebuilt = sync.list_sync_backfill(spark, site.input, site.output, Settings(**settings))
+        assert rows(rebuilt.orderBy("run_date"), "email") == list(zip(expected))
+        return folders_by_date(spark, site, "lists_by_run")
 
-def test_backfill_redoes_only_the_named_run_date(spark, site):
     next_day = NOON + timedelta(1)
-    for address in ("old@x", "new@x"):
-        first = archived_mail(1, "Full Export", roster_csv(address))
-        second = archived_mail(2, "Full Export", roster_csv(address), received_at=next_day)
-        site.set("report_mail", [first, second])
-        settings = Settings(redo_dates=[next_day.date()])
-        rebuilt = sync.list_sync_backfill(spark, site.input, site.output, settings)
-    assert_rows(rebuilt, [(NOON.date(), "old@x", "full"), (next_day.date(), "new@x", "full")])
+    site.set("report_mail", [archived_mail(1, "Full Export", roster_csv("old@x"))])
+    site.land("report_mail", [archived_mail(2, "Full Export", roster_csv("b@y"), 1, next_day)])
+    first = run(["old@x", "b@y"])
+    second = run(["old@x", "b@y"], redo_dates=[next_day.date()])
+    assert second[0] == first[0] and second[1] != first[1]
+    site.set("report_mail", [archived_mail(1, "Full Export", roster_csv("new@x"))])
+    assert run(["new@x", "b@y"])[1] == second[1]
+    run(["new@x"], staff_domain="y")
+
+
+def test_reconciling_leaves_exactly_the_held_mail_in_the_queue(spark, site):
+    senders = {1: "joined@x", 2: "left@x", 3: "cleared@x", 4: "zed@x"}
+    mail = [message(key, sender, "malicious", ["Link"]) for key, sender in senders.items()]
+    site.set("messages", [*mail, message(5, "zed@x", "clean", ["Link"])])
+    site.set("list_entries", [("members_full", "left@x")])
+    site.set("roster_rows", [(NIGHT, "full", "joined@x")])
+    site.set("message_feed", [feed_record(1, 3, None), feed_record(2, 5, "malicious")])
+    triage.quarantine_queue(spark, site.input, site.output)
+
+    for revisions, held in [([], [2, 4, 5])] * 2 + [([feed_record(3, 5, "spam")], [2, 4])]:
+        site.land("message_feed", revisions)
+        actions = triage.quarantine_reconcile(spark, site.input, site.output)
+        assert_matches_sql(actions, site, "quarantine_reconcile")
+        assert_rows(rows(site.stored(spark, "quarantine_queue"), "message_id"), zip(held))
 
 
 def test_unusable_input_is_set_aside_or_counted(spark, site):

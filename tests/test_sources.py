@@ -2,12 +2,17 @@
 
 import csv
 import json
+from io import StringIO
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 
 from tests.awkward_site import ODD_VALUES
@@ -49,22 +54,34 @@ def test_a_setting_for_an_unknown_tier_is_an_error(spark, site):
         list(Inputs(spark, site.input, Settings(subjects={"gold": "Gold Export"})).tiers)
 
 
-def test_database_tables_are_read_in_ranges_of_their_key(spark, site, monkeypatch):
+def test_database_tables_are_read_by_the_sites_names_in_ranges(spark, site, monkeypatch):
     calls = []
 
     def fake_jdbc(reader, url, table, **options):
         calls.append((url, table, options))
-        if "MIN(account_id)" in table:
+        if table.startswith('(SELECT MIN("HOLDER NO")') and "FROM circ.Contacts" in table:
             return frame(spark, "low INT, high INT", [(3, 90)])
-        return frame(spark, "EMAIL STRING, NOTE STRING, ACCOUNT_ID INT", [("a@x", "", 3)])
+        if table != "circ.Contacts":
+            raise AnalysisException("no such table")
+        return frame(spark, "EMAIL STRING, NOTE STRING, `HOLDER NO` INT", [("a@x", "", 3)])
+
+    def read(table, **more):
+        names = {"registrations": "circ.Contacts", "registrations.account_id": "Holder No", **more}
+        settings = Settings(database_url="jdbc:fake", source_names=names)
+        return Inputs(spark, site.input, settings).table(table)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
-    table = Inputs(spark, site.input, Settings(database_url="jdbc:fake")).table("registrations")
+    table = read("registrations")
 
     assert table.dtypes == [("account_id", "bigint"), ("email", "string")]
+    assert rows(table) == [(3, "a@x")]
     url, name, options = calls[-1]
-    assert (url, name, options["column"]) == ("jdbc:fake", "registrations", "account_id")
+    assert (url, name, options["column"]) == ("jdbc:fake", "circ.Contacts", "HOLDER NO")
     assert (options["lowerBound"], options["upperBound"]) == (3, 90)
+    with pytest.raises(InputError, match="no readable table circ.Cards"):
+        read("accounts", accounts="circ.Cards")
+    with pytest.raises(InputError, match="circ.Contacts lacks: code_id, description"):
+        read("account_codes", account_codes="circ.Contacts")
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
@@ -86,7 +103,7 @@ def test_csv_export_is_sorted_standard_csv_that_reads_back_unchanged(large_spark
     roster_csv.write_rosters(rosters, ["full", "digital"], str(export))
 
     def records(tier):
-        for file in sorted(export.glob(f"tier={tier}/*.csv")):
+        for file in sorted(export.glob(f"tier={tier}/part*")):
             with file.open(newline="", encoding="utf-8") as text:
                 yield list(csv.reader(text, strict=True))
 
@@ -97,25 +114,48 @@ def test_csv_export_is_sorted_standard_csv_that_reads_back_unchanged(large_spark
     assert_rows(roster_csv.read_rosters(large_spark, str(export)), rows(rosters))
 
 
-@pytest.mark.parametrize("is_long", [False, True])
-def test_list_documents_parse_back_in_order(large_spark, site, tmp_path, monkeypatch, is_long):
-    if is_long:
-        monkeypatch.setattr(list_documents, "ONE_FILE_ENTRIES", 5)
+@settings(max_examples=10, deadline=None)
+@given(st.sets(st.text(st.sampled_from('\0"\\\r\n ,#') | st.characters(codec="utf-8"), min_size=1)))
+def test_any_text_survives_the_csv_export_in_crlf_records(spark, tmp_path_factory, texts):
+    values = sorted(texts.union(map("".join, product('\0"\\\r\n a', repeat=3))))
+    rosters = frame(spark, "tier STRING, email STRING", [("full", text) for text in values])
+    export = tmp_path_factory.mktemp("csv") / "export"
+
+    roster_csv.write_rosters(rosters, ["full"], str(export))
+
+    expected = StringIO()
+    csv.writer(expected, quoting=csv.QUOTE_ALL).writerows(zip(["EmailAddress", *values]))
+    assert [file.read_bytes() for file in export.glob("*/part*")] == [expected.getvalue().encode()]
+    assert_rows(roster_csv.read_rosters(spark, str(export)), rows(rosters))
+
+
+def test_each_list_is_one_json_file_whatever_its_size(large_spark, site, tmp_path):
+    large_spark.conf.set("spark.sql.shuffle.partitions", "13")
+    large_spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     tiers, folder = Inputs(large_spark, site.input).tiers, str(tmp_path / "documents")
-    entries = [(text, 0) for text in VALUES] + [("only@x", 2)]
+    lists = [sorted(f"p{number}@x" for number in range(250_000)), [], VALUES]
+    entries = [(text, rank) for rank, texts in enumerate(lists) for text in texts]
 
     list_documents.write_documents(
         frame(large_spark, "email STRING, tier_rank INT", entries), tiers, folder
     )
 
-    read_back = rows(list_documents.read_documents(large_spark, folder))
-    assert (len(list(Path(folder).glob("tier=full/part*"))) > 1) == is_long
-    for tier, expected in {"full": VALUES, "digital": [], "limited": ["only@x"]}.items():
-        body = b"".join(list_documents.document_chunks(large_spark, folder, tier))
-        assert json.loads(body) == {"entries": expected}
-        lines = [line for line in read_back if line[0] == tier]
-        assert sorted(entry for _, entry, _ in lines if entry is not None) == expected
-        assert sum(size for *_, size in lines) == len(body)
+    expected = []
+    for tier, texts in zip(tiers.values("tier"), lists):
+        body = Path(list_documents.document_path(large_spark, folder, tier)).read_bytes()
+        assert json.loads(body) == {"entries": texts}
+        ends = (min(texts, default=None), max(texts, default=None))
+        expected.append((tier, len(texts), sum(map(len, texts)), *ends, len(body)))
+    assert_rows(list_documents.describe_documents(large_spark, folder), expected)
+
+
+@pytest.mark.parametrize("body", ['{"entries":["a",\n"b",\n', '{"entries":["a"\n"b"]}\n'])
+def test_a_broken_document_is_not_described(spark, tmp_path, body):
+    # The documents are cut off or lack a comma on purpose.
+    (tmp_path / "tier=full").mkdir()
+    (tmp_path / "tier=full" / "part").write_text(body)
+    with pytest.raises(Exception, match="incomplete|MALFORMED"):
+        rows(list_documents.describe_documents(spark, str(tmp_path)))
 
 
 def test_mail_is_unpacked_depth_first_with_exact_payloads(spark):

@@ -20,8 +20,12 @@ from tests.support import (
     stopping_at,
 )
 from tiermail import Settings, catalog
+from tiermail.operators import joins
+from tiermail.plans.sync import direct_list_sync
 from tiermail.sources import stored
+from tiermail.sources.scratch import scratch_folder
 from tiermail.streaming.reports import stream_list_sync
+from tiermail.streaming.senders import stream_member_alerts
 from tiermail.streaming.triage import (
     stream_hourly_triage_counts,
     stream_triage,
@@ -73,9 +77,9 @@ DELIVERIES = [
 def test_a_stop_between_writing_and_saving_progress_loses_and_doubles_nothing(
     large_spark, site, job, table
 ):
-    def deliver_and_run(delivery):
+    def deliver_and_run(delivery, age=timedelta()):
         for name, arrived in delivery.items():
-            site.land(name, arrived)
+            site.land(name, arrived, age)
         return catalog.JOBS[job](large_spark, site.input, site.output)
 
     site.set("list_entries", [("members_full", "ann@x")])
@@ -83,7 +87,8 @@ def test_a_stop_between_writing_and_saving_progress_loses_and_doubles_nothing(
     with stopping_at(table, committed=True), pytest.raises(StreamingQueryException, match="Stop"):
         deliver_and_run(DELIVERIES[0])
 
-    assert_matches_sql(deliver_and_run(DELIVERIES[1]), site, job)
+    # The second delivery is a restored backlog, whose files are much older than any seen before.
+    assert_matches_sql(deliver_and_run(DELIVERIES[1], timedelta(days=30)), site, job)
 
 
 @pytest.mark.parametrize("job", ["stream_triage", "stream_member_alerts", "stream_sender_sessions"])
@@ -111,7 +116,9 @@ def test_a_stream_reads_a_log_that_is_partitioned_into_folders(spark, site):
     assert_rows(rows(outcomes, "message_id"), [(1,), (2,)])
 
 
-def test_a_running_stream_sees_new_live_lists(spark, site):
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_running_stream_sees_new_live_lists(request, site, session):
+    spark = request.getfixturevalue(session)
     site.set("messages", [message(1, "ann@x")])
     site.land("messages", [message(2, "ann@x")])
     entries = [("members_full", "ann@x")]
@@ -150,3 +157,42 @@ def test_an_undecodable_report_empties_its_roster_and_is_set_aside(spark, site):
     site.land("report_mail", [archived_mail(2, "Full Export", b"\xff")])
     assert_rows(stream_list_sync(spark, site.input, site.output, FILE_BY_FILE), [])
     assert_rows(site.stored(spark, "undecodable_reports"), [(1, "full", 2, b"\xff")])
+
+
+@pytest.mark.parametrize("table, literal_keys", [("lists", 1_000), ("current_rosters", 0)])
+def test_streamed_lists_follow_addresses_that_move_and_leave(
+    spark, site, monkeypatch, table, literal_keys
+):
+    def report(number, tier, branch, *names):
+        addresses = [f"{name}@x" for name in names]
+        return archived_mail(number, f"{tier} Export", roster_csv(*addresses), branch)
+
+    monkeypatch.setattr(joins, "MAX_LITERAL_KEYS", literal_keys)
+    site.set("report_mail", [report(1, "Full", 1, *"abcd"), report(2, "Full", 2, "a")])
+    site.land("report_mail", [report(3, "Limited", 1, *"be")])
+    stream_list_sync(spark, site.input, site.output)
+    site.land("report_mail", [report(4, "Full", 1, *"def")])
+    with stopping_at(table, committed=True), pytest.raises(StreamingQueryException, match="Stop"):
+        stream_list_sync(spark, site.input, site.output)
+
+    published = site.stored(spark, "lists").select("email", "tier")
+    assert_matches_sql(published, site, "stream_list_sync")
+    site.land("report_mail", [report(5, "Full", 2)])
+    assert_matches_sql(stream_list_sync(spark, site.input, site.output), site, "stream_list_sync")
+
+
+def test_streamed_lists_are_rebuilt_after_another_kind_of_sync(spark, site):
+    site.set("report_mail", [archived_mail(1, "Full Export", roster_csv("ann@x"))])
+    stream_list_sync(spark, site.input, site.output)
+    direct_list_sync(spark, site.input, site.output)
+    site.land("report_mail", [archived_mail(2, "Digital Export", roster_csv("bob@x"))])
+    assert_matches_sql(stream_list_sync(spark, site.input, site.output), site, "stream_list_sync")
+
+
+def test_alerts_leave_nothing_in_scratch_space(spark, site):
+    scratch = Path(scratch_folder(spark, "test")).parent
+    before = set(scratch.glob("*"))
+    site.set("list_entries", [("members_full", "ann@x")])
+    site.set("messages", [strike(key, key) for key in range(3)])
+    assert stream_member_alerts(spark, site.input, site.output).count() == 1
+    assert set(scratch.glob("*")) == before

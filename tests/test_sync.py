@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import Stop, archived_mail, assert_rows, raw_mail, roster_csv, rows, stopping_at
 from tiermail import Settings
-from tiermail.errors import ListNotFoundError, ReportError
+from tiermail.errors import InputError, ListNotFoundError, ReportError
+from tiermail.operators import joins
 from tiermail.plans.sync import list_sync, list_sync_keep_last
 from tiermail.sources.outputs import Outputs
 
@@ -116,6 +117,30 @@ def test_sync_from_mail_files_with_a_sites_own_settings(sync, tmp_path):
     assert_rows(published, [("a@staff.example", "full", "members_full", "L-9")])
 
 
+def test_a_misnamed_mail_file_fails_the_sync(spark, site, sync, tmp_path):
+    (tmp_path / "mail" / "1").mkdir(parents=True)
+    (tmp_path / "mail" / "1" / "report-7.eml").write_bytes(INBOX[0][-1])
+    with pytest.raises(InputError, match="report-7.eml"):
+        sync(mail_dir=str(tmp_path / "mail"))
+    assert not is_stored(spark, site, "lists")
+
+
+def test_a_branch_without_any_mail_is_missed(site, sync):
+    with pytest.raises(ReportError, match="1 of 2 branches"):
+        sync(on_missing="fail", branches=[1, 2])
+    sync(on_missing="fail")
+
+    site.set("inbox_mail", [(mail_seq + 10, 2, *rest) for mail_seq, _, *rest in INBOX])
+    with pytest.raises(ReportError, match="1 of 2 branches"):
+        sync(on_missing="fail")
+    assert_rows(sync(on_missing="fail", branches=[2]), LISTS)
+
+
+def test_reports_are_found_even_if_too_many_are_chosen_to_broadcast(sync, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    assert_rows(sync(), LISTS)
+
+
 def test_falling_back_to_older_reports_is_recorded(spark, site):
     site.set(
         "report_mail",
