@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.errors import StorageError
+from tiermail.functions.columns import named
 from tiermail.llm import warc
-from tiermail.llm.columns import named, text_of
+from tiermail.llm.columns import text_of
 from tiermail.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, lookup_join, shuffle_partitions
 from tiermail.sources.files import Folder
 from tiermail.sources.scratch import materialize

@@ -7,16 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermail.functions.columns import named
+
 # Words are separated by ASCII white space: the space, and tab to carriage return.
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
 def text_of(name: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(named(name), F.lit(""))

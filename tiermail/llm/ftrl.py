@@ -3,7 +3,7 @@
 The update is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Each
 coordinate has its own learning rate, and stays exactly zero until its summed gradients outweigh
 the L1 penalty. It is sequential, so Spark runs it on shards of the examples side by side, pools
-the states that they reach and starts the next round from there.
+the states that they reach and has them go on from there.
 """
 
 from collections.abc import Callable
@@ -28,8 +28,8 @@ class Ftrl:
         alpha, beta: A coordinate's rate is ``alpha / (beta + sqrt(n))``, where ``n`` is the sum of
             its squared gradients.
         l1, l2: The penalties on the weights.
-        epochs: How often a shard goes through its examples in a round.
-        rounds: How often the shards are pooled. A single shard needs only one round.
+        epochs: How often a shard goes through its examples before it is pooled.
+        poolings: How often the shards are pooled. For a single shard, once is enough.
         shard_rows: The examples of a shard, on average. A task holds them in memory.
     """
 
@@ -38,7 +38,7 @@ class Ftrl:
     l1: float = 5.0
     l2: float = 0.01
     epochs: int = 4
-    rounds: int = 2
+    poolings: int = 2
     shard_rows: int = 8_000
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -79,7 +79,7 @@ def fit(examples: DataFrame, dimension: int, values_at: Callable, ftrl: Ftrl) ->
     shards = max(1, ceil(examples.count() / ftrl.shard_rows))
     sharded = examples.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
     state = (np.empty(0, np.int32), np.empty(0), np.empty(0))
-    for _ in range(ftrl.rounds if shards > 1 else 1):
+    for _ in range(ftrl.poolings if shards > 1 else 1):
         start = examples.sparkSession.sparkContext.broadcast(state)
 
         def train(shard: pa.Table) -> pa.Table:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
+from tiermail.functions.columns import named
 from tiermail.functions.constants import value_at
-from tiermail.llm.columns import BLANK, WORD, group_key, indexes, named, text_of, whole_row, words
+from tiermail.llm.columns import BLANK, WORD, group_key, indexes, text_of, whole_row, words
 from tiermail.operators.joins import lookup_join, shuffle_partitions
 from tiermail.operators.ordering import number_rows
 from tiermail.sources.scratch import materialize

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermail.llm.columns import WORD, array_sum, group_key, indexes, let, named, text_of, words
+from tiermail.functions.columns import named
+from tiermail.llm.columns import WORD, array_sum, group_key, indexes, let, text_of, words
 from tiermail.operators.joins import lookup_join
 from tiermail.sources.scratch import materialize
 

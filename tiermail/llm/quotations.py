@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermail.llm.columns import BLANK, let, named, text_of
+from tiermail.functions.columns import named
+from tiermail.llm.columns import BLANK, let, text_of
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.ordering import number_rows, running_max
 from tiermail.sources.scratch import materialize

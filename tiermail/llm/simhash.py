@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tiermail.errors import InputError
-from tiermail.llm.columns import named, text_of, whole_row
+from tiermail.functions.columns import named
+from tiermail.llm.columns import text_of, whole_row
 from tiermail.llm.pivots import close_pairs
 from tiermail.operators.components import connected_nodes
 from tiermail.operators.joins import lookup_join

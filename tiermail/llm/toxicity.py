@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tiermail.errors import InputError
+from tiermail.functions.columns import named
 from tiermail.llm import ftrl
-from tiermail.llm.columns import named, text_of, whole_row
+from tiermail.llm.columns import text_of, whole_row
 from tiermail.llm.ftrl import Ftrl, SparseWeights
 from tiermail.llm.workers import PerWorker, slices
 from tiermail.sources.scratch import materialize

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
-from tiermail.llm.columns import indexes, let, named, text_of
+from tiermail.functions.columns import named
+from tiermail.llm.columns import indexes, let, text_of
 from tiermail.operators.joins import lookup_join
 from tiermail.sources.scratch import materialize
 
