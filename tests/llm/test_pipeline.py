@@ -1,6 +1,7 @@
 """The pipeline as a whole: every stage's decisions reach the next."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -44,9 +45,12 @@ def test_each_stage_does_its_part(spark, in_dir, library):
     assert taken == {"a": 8_040, "b": 6_640, "c": 3_320}
     assert all(n_chars == len(text) for _, text, *_, n_chars in trimmed + mixed)
 
-    expected = [(n, tuple(library.encode(text).ids)) for n, text, *_ in mixed]
+    expected = [
+        (n, tuple(library.encode(text).ids), sha256(text.encode()).hexdigest())
+        for n, text, *_ in mixed
+    ]
     for result in (encoded, corpus_pipeline.run(spark, in_dir)):
-        assert_rows([(n, tuple(ids)) for n, ids, _ in rows(result)], expected)
+        assert_rows([(n, tuple(ids), digest) for n, ids, _, digest in rows(result)], expected)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_DOCUMENTS, assert_no_python, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, assert_no_python, documents, prose, words
 from tests.support import assert_rows, frame, plan, rows
-from tiermail.llm.winnowing import TOKEN, find_matches, likeness, winnow, with_fingerprints
+from tiermail.llm.winnowing import UNSPACED, find_matches, likeness, winnow, with_fingerprints
 
 
 def plain_fingerprints(text, k, window):
@@ -21,7 +21,8 @@ def plain_fingerprints(text, k, window):
     def starts(items, width):
         return range(max(len(items) - width + 1, bool(items)))
 
-    tokens = [xxh64_intdigest(one.encode(), 42) for one in re.findall(TOKEN, (text or "").lower())]
+    spaced = re.sub(UNSPACED, r" \g<0> ", (text or "").lower())
+    tokens = [xxh64_intdigest(word.encode(), 42) for word in words(spaced)]
     hashes = list(enumerate(gram_hash(tokens[at : at + k]) for at in starts(tokens, k)))
     windows = (hashes[at : at + window] for at in starts(hashes, window))
     return tuple(sorted({min(one, key=lambda pair: (pair[1], -pair[0])) for one in windows}))

@@ -8,14 +8,14 @@ a fingerprint inside that passage. About ``2 / (window + 1)`` of the hashes are
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
 from tiermail.functions.columns import named
-from tiermail.llm.columns import indexes, let, text_of
+from tiermail.llm.columns import indexes, let, text_of, words
 from tiermail.operators.joins import lookup_join
 from tiermail.sources.scratch import materialize
 
@@ -23,8 +23,7 @@ GRAM_WORDS = 5
 WINDOW = 4
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-TOKEN = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
 # Appending copies an array, so the hash is rolled this far and then started afresh.
 RUN = 16
 # A hash gives up its lowest bits, which break ties within a window.
@@ -85,18 +84,21 @@ def winnow(text: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
         raise InputError(f"k must be from 1 to 63, and window from 1 to {2**TIE_BITS}")
 
     def chosen(hashes: Column) -> Column:
-        starts = indexes(_spans(F.size(hashes), window))
-        places = F.transform(starts, lambda start: _rightmost_minimum(hashes, start, window))
         return F.transform(
-            F.array_distinct(places),
+            F.array_distinct(_rightmost_minima(hashes, window)),
             lambda place: F.struct(place.alias("position"), hashes[place].alias("hash")),
         )
 
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
-    rolled = let(F.transform(tokens, lambda one: F.xxhash64(one)), lambda all: _rolled(all, k))
+    tokens = F.transform(words(let(F.lower(text), _spaced)), lambda word: F.xxhash64(word))
+    rolled = let(tokens, lambda all: _rolled(all, k))
     return let(F.transform(rolled, lambda value: value.bitwiseAND(-(2**TIE_BITS))), chosen)
 
 
+def _spaced(text: Column) -> Column:
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
+
+
 def _rolled(tokens: Column, k: int) -> Column:
     """The cyclic polynomial hash of each gram: rotate, drop the oldest word and add the next."""
     grams = _spans(F.size(tokens), k)
@@ -118,11 +120,24 @@ def _rolled(tokens: Column, k: int) -> Column:
     return F.flatten(F.transform(indexes(F.ceil(grams / RUN).cast("int")), run))
 
 
-def _rightmost_minimum(hashes: Column, start: Column, window: int) -> Column:
-    """With each hash's distance from the window's end in its free bits, a plain minimum tells."""
-    marked = [F.get(hashes, start + offset) + (window - 1 - offset) for offset in range(window)]
-    from_end = F.array_min(F.array(*marked)).bitwiseAND(2**TIE_BITS - 1)
-    return start + (window - 1) - from_end.cast("int")
+def _rightmost_minima(hashes: Column, window: int) -> Column:
+    """The place of each window's smallest hash.
+
+    A window's minimum is that of two narrower ones. Each hash carries its distance from the
+    window's end in its free bits, so the rightmost of equal hashes is the smallest.
+    """
+
+    def widened(minima: Column, step: int) -> Column:
+        further = F.slice(minima, step + 1, F.size(minima))
+        return F.zip_with(minima, further, lambda left, right: F.least(left + step, right))
+
+    def place(minimum: Column, start: Column) -> Column:
+        return start + (window - 1) - minimum.bitwiseAND(2**TIE_BITS - 1).cast("int")
+
+    minima, width = hashes, 1
+    while step := min(width, window - width):
+        minima, width = let(minima, partial(widened, step=step)), width + step
+    return F.transform(F.slice(minima, 1, _spans(F.size(hashes), window)), place)
 
 
 def _spans(count: Column, width: int) -> Column:
