@@ -23,9 +23,11 @@ ENTITIES = {
     "&amp;": "&",
 }
 
-_HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-_INLINE_TAG = rf"<(?!/?(?i:{BLOCK_TAGS})\b)[a-zA-Z/!?][^<>]*+>"
-_BLOCK_TAG = r"<[a-zA-Z/][^<>]*+>"
+# Every pattern starts with the one plain character, so that the text between tags is skipped fast.
+_HIDDEN = r"(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
+_INLINE_TAG = rf"(?!/?(?i:{BLOCK_TAGS})\b)[a-zA-Z/!?][^<>]*+>"
+_INVISIBLE = f"<(?:{_HIDDEN}|{_INLINE_TAG})"
+_BLOCK_TAG = r"<[a-zA-Z/][^<>]*+>\s*+"
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]+)"
 
 
@@ -35,13 +37,16 @@ def host_of(url: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text, with a line per block and without scripts, styles, comments or empty lines.
+    """A page's text, with a new line for each block, without scripts, styles or comments.
 
     The markup needn't be well-formed. Null stays null.
     """
-    blocks = F.regexp_replace(html, f"{_HIDDEN}|{_INLINE_TAG}", "")
-    lines = F.split(F.regexp_replace(blocks, _BLOCK_TAG, "\n"), "\n")
-    text = F.array_join(F.array_remove(lines, ""), "\n")
+    blocks = F.split(F.regexp_replace(html, _INVISIBLE, ""), _BLOCK_TAG)
+    return F.array_join(F.transform(F.array_remove(blocks, ""), _decoded), "\n")
+
+
+def _decoded(block: Column) -> Column:
+    text = block
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    return F.when(block.contains("&"), text).otherwise(block)
