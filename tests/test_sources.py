@@ -103,7 +103,7 @@ def test_csv_export_is_sorted_standard_csv_that_reads_back_unchanged(large_spark
     roster_csv.write_rosters(rosters, ["full", "digital"], str(export))
 
     def records(tier):
-        for file in sorted(export.glob(f"tier={tier}/part*")):
+        for file in sorted(export.glob(f"tier={tier}/*.csv")):
             with file.open(newline="", encoding="utf-8") as text:
                 yield list(csv.reader(text, strict=True))
 
@@ -125,7 +125,7 @@ def test_any_text_survives_the_csv_export_in_crlf_records(spark, tmp_path_factor
 
     expected = StringIO()
     csv.writer(expected, quoting=csv.QUOTE_ALL).writerows(zip(["EmailAddress", *values]))
-    assert [file.read_bytes() for file in export.glob("*/part*")] == [expected.getvalue().encode()]
+    assert [file.read_bytes() for file in export.glob("*/*.csv")] == [expected.getvalue().encode()]
     assert_rows(roster_csv.read_rosters(spark, str(export)), rows(rosters))
 
 

@@ -62,6 +62,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise StorageError(f"{self.path}/{name} was created by another writer")
 
+    def name_text_files(self, extension: str) -> None:
+        """Give the files that Spark has just written here as text an extension that says more."""
+        for name in self.names():
+            fitting = self._child(name.replace(".txt", extension))
+            if not self._fs.rename(self._child(name), fitting):
+                raise StorageError(f"{self.path}/{name} could not be renamed")
+
     def parquet_columns(self) -> list[str] | None:
         """The columns of the first Parquet file at or under the path; None if there is no file.
 

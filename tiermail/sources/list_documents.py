@@ -31,8 +31,9 @@ def write_documents(lists: DataFrame, tiers: Tiers, path: str) -> None:
         folder = Folder(spark, f"{scratch}/tier_rank={rank}")
         # One scan of the folder would take its files by size, so each gets a scan of its own.
         parts = [spark.read.text(f"{folder.path}/{name}") for name in folder.names()]
-        whole = reduce(DataFrame.union, parts).coalesce(1)
-        whole.write.option("maxRecordsPerFile", 0).text(_folder_of(path, tier.tier), "none")
+        whole, target = reduce(DataFrame.union, parts).coalesce(1), _folder_of(path, tier.tier)
+        whole.write.option("maxRecordsPerFile", 0).text(target, compression="none")
+        Folder(spark, target).name_text_files(".json")
 
 
 def document_path(spark: SparkSession, path: str, tier: str) -> str:

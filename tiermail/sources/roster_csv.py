@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermail.functions.constants import array_of
+from tiermail.sources.files import Folder
 
 HEADER = "EmailAddress"
 LINE_END = "\r\n"
@@ -26,14 +27,16 @@ def write_rosters(rosters: DataFrame, tier_names: Iterable[str], path: str) -> N
     records are put together here, because Spark's CSV writer changes line breaks inside values
     when it is to end lines in CRLF.
     """
-    email, names = F.col("email"), F.explode(array_of(tier_names)).alias("tier")
-    starts = rosters.sparkSession.range(1, numPartitions=1).select(names)
+    spark, email = rosters.sparkSession, F.col("email")
+    starts = spark.range(1, numPartitions=1).select(F.explode(array_of(tier_names)).alias("tier"))
     ordered = starts.unionByName(rosters, allowMissingColumns=True).orderBy("tier", email)
     # The counter comes first, as it advances only for the rows on which it is evaluated.
     opens_file = (F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0) | email.isNull()
     quoted = F.concat(F.lit('"'), F.replace(email, F.lit('"'), F.lit('""')), F.lit('"'))
     lines = ordered.select("tier", F.concat_ws(LINE_END, F.when(opens_file, f'"{HEADER}"'), quoted))
     lines.write.partitionBy("tier").option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    for name in Folder(spark, path).names():
+        Folder(spark, f"{path}/{name}").name_text_files(".csv")
 
 
 def read_rosters(spark: SparkSession, path: str) -> DataFrame:
