@@ -219,3 +219,20 @@ def test_later_verdicts_change_the_recorded_quality_but_no_score(spark, site):
 
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
     assert_rows(rows(site.stored(spark, "verdict_model_quality"), "auc"), [(1.0,), (0.0,)])
+
+
+@pytest.mark.parametrize("later_verdict", ["clean", "malicious"])
+def test_the_verdict_threshold_comes_from_earlier_mail_alone(spark, site, later_verdict):
+    # A third of the invoices are attacks. They score under even odds, yet are the best to call.
+    day = [("Invoice", "malicious")] * 10 + [("Invoice", "clean")] * 20 + [("Loan", "clean")] * 60
+    log = [(days, *mail) for days in (-4, 1) for mail in day]
+    log += [(5, "Invoice", later_verdict), (5, "Loan", later_verdict)]
+    site.set(
+        "messages",
+        [
+            message(key, "zed@x", verdict, ["Link"], subject=subject, ts=NOON + timedelta(days))
+            for key, (days, subject, verdict) in enumerate(log)
+        ],
+    )
+    judged = learned.learned_verdict_triage(spark, site.input)
+    assert_rows(judged, [(180, None, True, "Malicious"), (181, None, False, None)])

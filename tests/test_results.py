@@ -7,6 +7,8 @@ only the settings tables have rows.
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from inspect import signature
 from math import ceil, floor, isfinite
 
 import pytest
@@ -14,7 +16,7 @@ import pytest
 from tests import by_hand
 from tests.awkward_site import awkward_site
 from tests.support import Site, as_if_large, assert_rows, query, rows, view
-from tiermail import Settings, catalog
+from tiermail import catalog
 from tiermail.operators import joins
 
 DATASETS = ["sample", "awkward", "empty"]
@@ -46,7 +48,8 @@ def runs(request, spark, folders):
     batch, streams = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
 
     def run(dataset, job):
-        settings = Settings(batch_bytes=1)
+        defaults = signature(catalog.JOBS[job]).parameters["settings"].default
+        settings = replace(defaults, batch_bytes=1)
         return catalog.JOBS[job](sessions[dataset], folders[dataset], settings=settings).toArrow()
 
     def start(dataset, job):

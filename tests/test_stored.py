@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tests.support import NOON, Stop, assert_rows, frame
 from tiermail.errors import StorageError
 from tiermail.functions.clock import Span
+from tiermail.operators.nights import Landed
 from tiermail.sources import stored
 from tiermail.sources.outputs import Outputs
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 
 
+def landed(digests):
+    """Input with the same number of rows on every date, which only the digests tell apart."""
+    return {day: Landed(10, str(digest)) for day, digest in digests.items()}
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path))
@@ -98,10 +104,10 @@ def test_dated_table_rebuilds_only_stale_dates_even_to_nothing(spark, outputs):
 
         return rows_of
 
-    table.refresh({MONDAY: 5, TUESDAY: 5}, build(1))
-    table.refresh({MONDAY: 5, TUESDAY: 5}, build(2))
-    table.refresh({TUESDAY: 6, WEDNESDAY: 1}, build(3))
-    table.refresh({TUESDAY: 6, WEDNESDAY: 1}, build(None), redo=[WEDNESDAY])
+    table.refresh(landed({MONDAY: 5, TUESDAY: 5}), build(1))
+    table.refresh(landed({MONDAY: 5, TUESDAY: 5}), build(2))
+    table.refresh(landed({TUESDAY: 6, WEDNESDAY: 1}), build(3))
+    table.refresh(landed({TUESDAY: 6, WEDNESDAY: 1}), build(None), redo=[WEDNESDAY])
 
     assert asked == [[MONDAY, TUESDAY], [TUESDAY, WEDNESDAY], [WEDNESDAY]]
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 3)])
@@ -119,8 +125,8 @@ def test_a_stopped_rebuild_resumes_after_its_last_commit(spark, outputs, monkeyp
         return frame(spark, "day DATE", zip(dates))
 
     with pytest.raises(Stop):
-        table.refresh({MONDAY: 1, TUESDAY: 1}, build)
+        table.refresh(landed({MONDAY: 1, TUESDAY: 1}), build)
 
-    table.refresh({MONDAY: 1, TUESDAY: 1}, build)
+    table.refresh(landed({MONDAY: 1, TUESDAY: 1}), build)
     assert_rows(table.read(), [(MONDAY,), (TUESDAY,)])
     assert asked == [MONDAY, TUESDAY, TUESDAY]

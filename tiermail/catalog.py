@@ -72,7 +72,7 @@ def stores_output(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str | None:
-    """DuckDB SQL for a job's result under the default settings; None if SQL can't state it."""
+    """DuckDB SQL for a job's result under its default settings; None if SQL can't state it."""
     package = JOBS[name].__module__.rpartition(".")[0]
     query = resources.files(package) / "sql" / f"{name}.sql"
     return with_shared_views(query.read_text("utf-8")) if query.is_file() else None

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys of a table are looked for at the start of this many of its files, evenly spaced.
+# Hot keys of a table are looked for at the start of this many of its files.
 PROBED_FILES = 16
 PROBED_ROWS_PER_TASK = 128
 # Rows that don't come straight from files are sampled instead.
@@ -129,8 +129,9 @@ def _origin(rows: DataFrame) -> str | None:
 
 def _some_counts(rows: DataFrame, value: Column) -> DataFrame:
     """The values that are frequent in a part of the rows, and how often they occur there."""
-    if _origin(rows) == "files" and (files := sorted(rows.inputFiles())):
-        probed = files[:: ceil(len(files) / PROBED_FILES)]
+    # The listing stays in the JVM, as fetching a million names one by one would take minutes.
+    if _origin(rows) == "files" and (count := len(files := rows._jdf.inputFiles())):
+        probed = [files[place] for place in range(0, count, ceil(count / PROBED_FILES))]
         per_file = ceil(PROBED_ROWS_PER_TASK * shuffle_partitions(rows) / len(probed))
         # A filter on the name is applied to the listing, so no other file is opened.
         name = rows.metadataColumn("_metadata")["file_name"]

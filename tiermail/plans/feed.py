@@ -56,7 +56,7 @@ def message_feed_upsert(
     if not table.exists():
         logged = once_each(inputs.table("messages"), *_REVISED_COLUMNS)
         unrevised = {"feed_seq": F.lit(None).cast("bigint"), "change": F.lit("kept")}
-        table.upsert(logged.withColumns(unrevised))
+        table.replace(logged.withColumns(unrevised))
 
     stored = table.read()
     change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,12 +17,11 @@ from tiermail.settings import DEFAULTS, Settings
 from tiermail.sources.inputs import Inputs
 from tiermail.sources.outputs import Outputs
 from tiermail.sources.scratch import cached
-from tiermail.tiers import Tiers
 
 # The tiers that a site starts out with, in the order in which their rules take precedence.
 STANDARD_TIERS = ("full", "digital", "limited")
 # Digital cards are the easiest to get, so theirs is the rule that a site tries doing without.
-TRIAL_INACTIVE_RULES = ("digital",)
+DIGITAL_OFF = Settings(inactive_rules=("digital",))
 QUEUE_COLUMNS = ["message_id", "ts", "sender", "recipient_email", "rule_names"]
 
 
@@ -40,19 +38,17 @@ def message_triage(
 
 
 def inactive_rule_triage(
-    spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, in_dir: str, out_dir: str | None = None, settings: Settings = DIGITAL_OFF
 ) -> DataFrame:
     """Triage with some tiers' rules switched off, showing each sender's tier beside the outcome.
 
-    Those tiers' members lose their banner and can be quarantined, and no lower tier's rule steps
-    in. They are the ones in ``Settings.inactive_rules``, or else ``TRIAL_INACTIVE_RULES``. Replaces
-    ``inactive_rule_triage``, so a switch can be tried before ``message_triage`` is run with it.
+    The members of the tiers in ``Settings.inactive_rules`` lose their banner and can be
+    quarantined, and no lower tier's rule steps in. Replaces ``inactive_rule_triage``, so a switch
+    can be tried before ``message_triage`` is run with it.
     """
     inputs = Inputs(spark, in_dir, settings)
-    inactive = settings.inactive_rules or TRIAL_INACTIVE_RULES
-    tiers = Tiers(replace(tier, rule_active=tier.tier not in inactive) for tier in inputs.tiers)
-    outcomes = triage(views.mail_log(inputs), views.live_lists(inputs), tiers)
-    list_tier = tiers.attribute("tier", "list_rank").alias("list_tier")
+    outcomes = triage(views.mail_log(inputs), views.live_lists(inputs), inputs.tiers)
+    list_tier = inputs.tiers.attribute("tier", "list_rank").alias("list_tier")
     shown = outcomes.select("message_id", list_tier, "banner_title", "classification")
     return Outputs(spark, out_dir).table("inactive_rule_triage").replace(shown)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tiermail.errors import InputError
 from tiermail.functions.columns import digest_of, named
@@ -26,6 +27,8 @@ MAX_SETTINGS_ROWS = 50_000
 # By default a stream ignores files a week older than its newest, such as a restored backlog.
 MAX_FILE_AGE = "3650000d"
 
+log = logging.getLogger(__name__)
+
 
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, either one file or a folder of them."""
@@ -78,9 +81,11 @@ class Inputs:
         """The tiers, with the subjects, list ids and inactive rules that the settings give."""
         stored = [Tier(**row.asDict()) for row in self._settings_rows("tiers")]
         subjects, list_ids = self.settings.subjects, self.settings.list_ids
-        inactive = self.settings.inactive_rules
-        if unknown := {*subjects, *list_ids, *inactive} - {tier.tier for tier in stored}:
+        inactive, names = self.settings.inactive_rules, {tier.tier for tier in stored}
+        if unknown := {*subjects, *list_ids} - names:
             raise InputError(f"The settings name unknown tiers: {', '.join(sorted(unknown))}")
+        if unknown := {*inactive} - names:
+            log.warning("There is no rule to switch off for: %s", ", ".join(sorted(unknown)))
         return Tiers(
             replace(
                 tier,
