@@ -12,6 +12,7 @@ for the common words and for the histograms; all later steps see a few numbers p
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 
 # Characters are lower-case or caseless letters, white space, one of these classes, or other.
-PLAIN_CHARACTERS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lm}\p{Lo}\p{M}]++"
+PLAIN_CHARACTERS = r"[\x20\x09-\x0D\p{Ll}\p{Lm}\p{Lo}\p{M}]++"
 CHARACTER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:。，、]", r"[\p{P}&&[^.,;:。，、#*%&]]")
 COMMON_WORDS = 16
 # The commonest words of a language are short, so only those are candidates.
-SHORT_WORD = r"(?<!\S)[\p{L}\p{M}]{1,6}+(?!\S)"
+COMMON_WORD_CHARS = 6
+PLAIN_WORD = r"^[\p{L}\p{M}]++\z"
 # Shares are rounded to this many steps, which bounds the values behind an exact median.
 SHARE_STEPS = 10_000
 
@@ -122,18 +124,15 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def repeated_words(all_words: Column) -> Column:
-    """How many of the words lie in a window of ``WINDOW_WORDS`` that occurs more than once."""
+    """How many of the words lie in a window of eight that occurs more than once."""
     starts = indexes(F.size(all_words) - (WINDOW_WORDS - 1))
 
-    def window(values: Column, start: Column) -> list[Column]:
-        return [values[start + offset] for offset in range(WINDOW_WORDS)]
-
-    def has_equal_hashes(hashes: Column) -> Column:
-        hashed = F.transform(starts, lambda start: F.xxhash64(*window(hashes, start)))
-        return let(hashed, lambda all: F.size(F.array_distinct(all)) < F.size(all))
+    def doubled(runs: Column, width: int) -> Column:
+        following = F.slice(runs, width + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda first, second: F.xxhash64(first, second))
 
     def spelled(start: Column) -> Column:
-        text = F.concat_ws(" ", *window(all_words, start))
+        text = F.concat_ws(" ", *[all_words[start + offset] for offset in range(WINDOW_WORDS)])
         return F.struct(text.alias("text"), start.alias("at"))
 
     def repeated(ordered: Column) -> Column:
@@ -148,23 +147,29 @@ def repeated_words(all_words: Column) -> Column:
 
     # Distinct hashes prove the usual case. Only otherwise are the windows spelled out and sorted.
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated), covered)
-    suspect = let(F.transform(all_words, lambda word: F.xxhash64(word)), has_equal_hashes)
-    return F.when(suspect, exact).otherwise(0)
+    hashes = all_words
+    for width in (1, 2, 4):
+        hashes = let(hashes, partial(doubled, width=width))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(all_words), exact).otherwise(0)
 
 
 def _common_words(texts: DataFrame) -> DataFrame:
     """For each language the ``common`` words, those that most of its documents hold."""
-    candidates = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SHORT_WORD), 0))
+    candidates = F.array_distinct(_short_words(words(F.col("text")), F.lit(COMMON_WORD_CHARS)))
     found = texts.select("language", F.explode_outer(candidates).alias("word"))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
     return (
         found.groupBy("language", "word")
-        .count()
+        .agg(F.when(F.col("word").rlike(PLAIN_WORD), F.count("*")).alias("count"))
         .dropna()
         .withColumn("place", place)
         .where(F.col("place") <= COMMON_WORDS)
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list("word")).alias("common"), F.max("count").alias("docs"))
+        .agg(
+            F.sort_array(F.collect_list("word")).alias("common"),
+            F.max(F.length("word")).alias("longest"),
+            F.max("count").alias("docs"),
+        )
     )
 
 
@@ -173,17 +178,15 @@ def _describe(texts: DataFrame, rules: Rules) -> DataFrame:
     text, common = F.col("text"), F.col("common")
 
     def of_words(all_words: Column) -> Column:
-        ranks = F.transform(all_words, lambda word: F.array_position(common, F.lower(word)))
         return F.struct(
             F.size(all_words).alias("n_words"),
             F.length(F.array_join(all_words, "")).alias("word_chars"),
             repeated_words(all_words).alias("n_repeat_words"),
-            let(F.array_remove(ranks, 0), by_rank).alias("common_counts"),
+            let(_short_words(all_words, F.col("longest")), of_short_words).alias("common_counts"),
         )
 
-    def by_rank(ranks: Column) -> Column:
-        bins = F.sequence(F.lit(1), F.size(common))
-        return F.transform(bins, lambda rank: F.size(ranks) - F.size(F.array_remove(ranks, rank)))
+    def of_short_words(short: Column) -> Column:
+        return F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
 
     def of_marks(marks: Column) -> Column:
         classes = F.array(*[F.regexp_count(marks, F.lit(one)) for one in CHARACTER_CLASSES])
@@ -192,10 +195,12 @@ def _describe(texts: DataFrame, rules: Rules) -> DataFrame:
             let(classes, lambda counts: _with_rest(counts, F.length(marks))).alias("mark_counts"),
         )
 
+    # A simple pattern takes out most of the text before the slow Unicode classes are tried.
+    marks = F.regexp_replace(F.regexp_replace(text, "[a-z ]++", ""), PLAIN_CHARACTERS, "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measures = F.struct(
         let(words(text), of_words).alias("words"),
-        let(F.regexp_replace(text, PLAIN_CHARACTERS, ""), of_marks).alias("marks"),
+        let(marks, of_marks).alias("marks"),
         let(lines, lambda all: F.size(all) - F.size(F.array_distinct(all))).alias("n_dup_lines"),
         F.length(text).alias("n_chars"),
     )
@@ -215,6 +220,11 @@ def _describe(texts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _short_words(all_words: Column, max_chars: Column) -> Column:
+    short = F.filter(all_words, lambda word: F.length(word) <= max_chars)
+    return F.transform(short, lambda word: F.lower(word))
+
+
 def _with_rest(counts: Column, total: Column) -> Column:
     return F.array_append(counts, total - array_sum(counts, "int"))
 
