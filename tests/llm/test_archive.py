@@ -1,4 +1,4 @@
-"""The content-addressed archive: exact round trips, single storage and damage."""
+"""The archive: exact round trips, single storage and damage. All pages and records are made up."""
 
 from base64 import b32encode
 from hashlib import sha1

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
-from tiermail.functions.columns import named
 from tiermail.llm.columns import group_key, let, whole_row
 from tiermail.operators.joins import lookup_join
 from tiermail.sources.scratch import materialize

@@ -19,6 +19,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(named(name), F.lit(""))
 
 
+def decodable_text_of(name: str) -> Column:
+    """As ``text_of``, with U+FFFD for bytes that aren't UTF-8, which Python could not read."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def group_key(value: Column) -> Column:
     """A join key under which nulls form a group like any other value."""
     return F.struct(value.alias("value"))

@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from tiermail.errors import InputError
 from tiermail.functions.columns import named
 from tiermail.llm import ftrl
-from tiermail.llm.columns import text_of, whole_row
+from tiermail.llm.columns import decodable_text_of, whole_row
 from tiermail.llm.ftrl import Ftrl, SparseWeights
 from tiermail.llm.workers import PerWorker, slices
 from tiermail.sources.scratch import materialize
@@ -71,7 +71,7 @@ def train(
         for texts in slices(batches, pc.binary_length):
             yield pa.array(map(features, texts.to_pylist()), pa.list_(pa.int32()))
 
-    texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
+    texts = docs.select(named(id_column), decodable_text_of(text_column)).toDF("id", "text")
     labelled = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
     examples = labelled.select(
         F.xxhash64("text").alias("key"), "label", featurize("text").alias("features")
@@ -94,7 +94,7 @@ def score(docs: DataFrame, model: SparseWeights, text_column: str = "text") -> D
         margins = np.fromiter(((weights[at] * feature_values(at)).sum() for at in places), float)
         return pa.array(ftrl.probability(margins))
 
-    return docs.withColumn("score", toxicity(text_of(text_column)))
+    return docs.withColumn("score", toxicity(decodable_text_of(text_column)))
 
 
 def drop_toxic(
