@@ -2,6 +2,7 @@
 
 import os
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from struct import pack
 
@@ -14,7 +15,7 @@ from tests.support import assert_rows, frame, plan, rows
 from tiermail.errors import InputError
 from tiermail.llm import bpe, jobs, workers
 from tiermail.llm.token_counts import count_tokens, frequent_lengths
-from tiermail.llm.tokenizer import DEFAULT_FILE, read_definition
+from tiermail.llm.tokenizer import DEFAULT_FILE, ByteBpe, read_definition
 
 # Pieces that change how their neighbours are cut or merged.
 TRICKY = [" ", "  ", "\n", "'", "s", "re", "ll", "!", "a", "aa", "=", "0", "é", "日", "😀", "the"]
@@ -35,27 +36,40 @@ def ids_of(library, text):
 def test_joined_leaves_equal_the_whole_wherever_it_is_cut(codec, library, pieces, data):
     text = prose(0, 50) + "".join(pieces) + prose(1, 50)
     cuts = sorted(data.draw(st.lists(st.integers(0, len(text)), min_size=1, max_size=7)))
-    leaves = [codec.encode(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    leaves = codec.encode([text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])])
     assert codec.concatenate(leaves).tolist() == ids_of(library, text)
 
 
+def test_every_short_text_of_a_batch_is_cut_on_its_own_as_by_the_library(codec, library):
+    pieces = [" ", "\n", "'", "s", "l", "re", "1", "!", "é", "<|endoftext|>"]
+    texts = ["".join(chosen) for size in range(5) for chosen in product(pieces, repeat=size)]
+    texts += ["<|endo", "ftext|>", "we've i'm he'd don't 'VE"]
+    found = ByteBpe(library.to_str()).pretokens(texts).to_pylist()
+    for text, pretokens, ids in zip(texts, found, codec.encode(texts), strict=True):
+        assert ids.tolist() == ids_of(library, text)
+        if "<|endoftext|>" not in text:
+            cut = library.pre_tokenizer.pre_tokenize_str(text)
+            assert pretokens == [text[start:stop] for _, (start, stop) in cut]
+
+
 def test_the_window_grows_until_a_far_reaching_change_has_ended(codec, library):
     left, right = "x " * 100 + "a" * 3, "a" * 4_000 + " x" * 100
-    joined = codec.join(codec.encode(left), codec.encode(right))
+    joined = codec.join(*codec.encode([left, right]))
     assert joined.tolist() == ids_of(library, left + right)
 
 
 def test_letters_and_digits_of_every_unicode_version_are_cut_as_by_the_library(codec, library):
     for first in [*range(0, 0xD800, 0x800), *range(0xE000, 0x20000, 0x800), 0x2E800, 0x32000]:
         text = "".join(f"{chr(code)}'s " for code in range(first, first + 0x800, 3))
-        assert codec.encode(text).tolist() == ids_of(library, text)
+        assert codec.encode([text])[0].tolist() == ids_of(library, text)
 
 
 @pytest.mark.parametrize("leaf_chars", [37, bpe.LEAF_CHARS])
 def test_odd_rows_are_encoded_exactly_and_come_back(odd_docs, library, leaf_chars):
-    result = bpe.decode(bpe.encode(odd_docs, leaf_chars=leaf_chars))
+    result = rows(bpe.decode(bpe.encode(odd_docs, leaf_chars=leaf_chars, decoded=True)))
+    assert all(at_once == later for *_, at_once, later in result)
     assert_rows(
-        [(doc_id, tuple(ids), text) for doc_id, ids, text in rows(result)],
+        [(doc_id, tuple(ids), text) for doc_id, ids, _, text in result],
         [(doc_id, tuple(ids_of(library, text)), text or "") for doc_id, text, *_ in ODD_DOCUMENTS],
     )
 

@@ -4,6 +4,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, prose, words
@@ -55,5 +56,7 @@ def test_each_stage_does_its_part(spark, in_dir, library):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_none(large_spark, odd_docs, no_docs, in_dir, name, stage):
-    assert rows(stage(large_spark, odd_docs, in_dir))
+    # One more text is made of bytes that aren't UTF-8, on purpose.
+    corrupt = odd_docs.where("doc_id = 1").withColumn("text", F.lit(b"a \xff b").cast("string"))
+    assert stage(large_spark, odd_docs.union(corrupt), in_dir).toArrow().num_rows
     assert not rows(stage(no_docs.sparkSession, no_docs, in_dir))

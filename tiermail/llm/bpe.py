@@ -10,7 +10,9 @@ joined sequence was seen either in one of the sides or in the window, far enough
 to be cut into pre-tokens as in the whole text.
 """
 
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
-from tiermail.llm.columns import named, text_of
-from tiermail.llm.tokenizer import ByteBpe, read_definition
+from tiermail.functions.columns import named
+from tiermail.llm.columns import decodable_text_of
+from tiermail.llm.tokenizer import ByteBpe, look_up, read_definition
 from tiermail.llm.workers import Cache, PerWorker, slices
 
 LEAF_CHARS = 32_768
 
+_ID_TYPE = np.dtype("<i4")
+
 
 def encode(
     docs: DataFrame,
     tokenizer_file: str | None = None,
     leaf_chars: int = LEAF_CHARS,
+    packed: bool = False,
+    decoded: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -38,6 +45,10 @@ def encode(
     Texts of up to ``leaf_chars`` code points are a single leaf and are not shuffled. The ids
     don't depend on that setting. Special strings in a text become their tokens; none are added.
 
+    ``packed`` gives the ids as the bytes of little-endian 32-bit integers instead of an array.
+    ``decoded`` adds a column of that name with what ``decode`` makes of them, which spares the
+    memory of a second Python worker in each task.
+
     A null or empty text has no ids. Every input row gives one row, also with a null or repeated
     id; an empty table gives none. Other columns are ignored.
     """
@@ -45,20 +56,34 @@ def encode(
         raise InputError("leaf_chars must be positive")
     spark = docs.sparkSession
     codec = PerWorker(spark, Codec, read_definition(spark, tokenizer_file))
+    fields = f"ids {'binary' if packed else 'array<int>'}{', decoded string' if decoded else ''}"
+
+    def result(ids: list[np.ndarray]) -> pa.Array:
+        columns = {"ids": _as_bytes(ids) if packed else _as_lists(ids)}
+        if decoded:
+            columns["decoded"] = pa.array(codec.get().decode(_as_lists(ids)), pa.string())
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf(fields)
+    def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches, pc.binary_length):
+            yield result(codec.get().encode(texts.to_pylist()))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def encode_leaf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches, pc.binary_length):
-            yield _as_lists([codec.get().encode(text) for text in texts.to_pylist()])
+            yield _as_bytes(codec.get().encode(texts.to_pylist()))
 
-    @F.arrow_udf("array<int>")
-    def concatenate(trees: pa.Array) -> pa.Array:
-        leaves = ([leaf.values.to_numpy() for leaf in tree.values] for tree in trees)
-        return _as_lists([codec.get().concatenate(parts) for parts in leaves])
+    @F.arrow_udf(fields)
+    def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tree in chain.from_iterable(batches):
+            leaves = [np.frombuffer(leaf, _ID_TYPE) for leaf in tree.as_py()]
+            yield result([codec.get().concatenate(leaves)])
 
-    texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
+    texts = docs.select(named(id_column), decodable_text_of(text_column)).toDF("id", "text")
     is_long = F.length("text") > leaf_chars
-    short = texts.where(~is_long).select("id", encode_leaf("text"))
+    # Unless it is marked so, Spark calls a function again for each later one that uses its result.
+    short = texts.where(~is_long).select("id", encode_whole.asNondeterministic()("text"))
 
     numbered_leaves = F.posexplode(_leaves(F.col("text"), leaf_chars)).alias("place", "leaf")
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
@@ -72,11 +97,11 @@ def encode(
         .select("id", "digest", "copies", "place", encode_leaf("leaf").alias("ids"))
         .groupBy("id", "digest", "copies")
         .agg(in_order.alias("tree"))
-        .withColumn("ids", concatenate("tree"))
+        .withColumn("result", concatenate.asNondeterministic()("tree"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("id", "ids")
+        .select("id", "result")
     )
-    return short.union(long).toDF(id_column, "ids")
+    return long.union(short).select(F.col("id").alias(id_column), "result.*")
 
 
 def decode(
@@ -106,14 +131,14 @@ class Codec:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = ByteBpe(definition)
-        self._packed = Cache(lambda piece: np.array(tokenizer.ids(piece), np.int32).tobytes())
+        self._packed = Cache(lambda piece: array("i", tokenizer.ids(piece)).tobytes())
         # The last entry stands for every id that the vocabulary lacks.
         self._bytes = pa.array([*tokenizer.token_bytes(), b""], pa.large_binary())
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text that is taken as a whole."""
-        packed = map(self._packed.__getitem__, self._tokenizer.pretokens(text))
-        return np.frombuffer(b"".join(packed), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, taken as a whole."""
+        packed = look_up(self._tokenizer.pretokens(texts), self._packed, pa.large_binary())
+        return [np.frombuffer(ids, np.int32) for ids in _joined(packed)]
 
     def decode(self, lists: pa.Array) -> list[str]:
         """The text of each list of ids."""
@@ -122,8 +147,7 @@ class Codec:
         tokens = self._bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
         by_text = pa.LargeListArray.from_arrays(np.append(0, ends), tokens)
-        texts = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-        return [text.decode(errors="replace") for text in texts.to_pylist()]
+        return [text.decode(errors="replace") for text in _joined(by_text)]
 
     def concatenate(self, leaves: list[np.ndarray]) -> np.ndarray:
         """The ids of a text, from those of its consecutive leaves."""
@@ -142,8 +166,8 @@ class Codec:
                 start -= 1
             while stop < len(right) and self._starts_inside_character(right[stop]):
                 stop += 1
-            [text] = self.decode(_as_lists([np.concatenate([left[start:], right[:stop]])]))
-            window = self.encode(text)
+            around = _as_lists([np.concatenate([left[start:], right[:stop]])])
+            [window] = self.encode(self.decode(around))
             left_agrees = np.array_equal(window[:margin], left[start:][:margin])
             right_agrees = np.array_equal(window[-margin:], right[:stop][-margin:])
             if (left_agrees or start == 0) and (right_agrees or stop == len(right)):
@@ -164,3 +188,11 @@ def _leaves(text: Column, leaf_chars: int) -> Column:
 def _as_lists(ids: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def _as_bytes(ids: list[np.ndarray]) -> pa.Array:
+    return pa.array([one.astype(_ID_TYPE).tobytes() for one in ids], pa.binary())
+
+
+def _joined(lists: pa.Array) -> list[bytes]:
+    return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()

@@ -4,10 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``pages`` (page_id, url, html), each stored as ``<name>.parquet``.
 """
 
-from hashlib import sha256
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +55,12 @@ def source_mix(spark: SparkSession, in_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, in_dir: str) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and its decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return bpe.decode(bpe.encode(read_table(spark, in_dir, "documents"))).select(
+    encoded = bpe.encode(read_table(spark, in_dir, "documents"), packed=True, decoded=True)
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

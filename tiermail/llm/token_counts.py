@@ -5,11 +5,11 @@ hash table with the lengths of the corpus's frequent pre-tokens. Whatever it lac
 kept in the worker's own cache. Nothing is shuffled, neither to build the table nor to count.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from math import ceil
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.errors import InputError
-from tiermail.llm.columns import text_of
-from tiermail.llm.tokenizer import ByteBpe, read_definition
+from tiermail.llm.columns import decodable_text_of
+from tiermail.llm.tokenizer import ByteBpe, look_up, read_definition
 from tiermail.llm.workers import CACHE_KEY_CHARS, Cache, PerWorker, slices
 
 TABLE_ENTRIES = 32_768
@@ -49,10 +49,11 @@ def count_tokens(
     lookup = PerWorker(spark, _Lengths, read_definition(spark, tokenizer_file), dict(table))
 
     @F.arrow_udf("bigint")
-    def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array([lookup.get().count(text.as_py()) for text in texts], pa.int64())
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches, pc.binary_length):
+            yield pa.array(lookup.get().count(texts.to_pylist()))
 
-    return docs.withColumn("n_tokens", token_count(text_of(text_column)))
+    return docs.withColumn("n_tokens", token_count(decodable_text_of(text_column)))
 
 
 def frequent_lengths(
@@ -69,22 +70,20 @@ def frequent_lengths(
     """
     spark = docs.sparkSession
     tokenizer = PerWorker(spark, ByteBpe, read_definition(spark, tokenizer_file))
-    texts = docs.select(text_of(text_column))
+    texts = docs.select(decodable_text_of(text_column))
     shares = max(1, ceil(texts.rdd.getNumPartitions() / NOMINATORS))
+    per_task = ceil(entries / shares)
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, share, counts = tokenizer.get(), TaskContext.get().partitionId() % shares, Counter()
-        summary = _frequent_words((batch.column(0) for batch in batches), entries)
-        for word, count in zip(*summary.to_pydict().values()):
-            for piece in bpe.pretokens(f" {word}"):
-                if crc32(piece.encode()) % shares == share:
-                    counts[piece] += count
-        best = counts.most_common(ceil(entries / shares))
-        if best:
-            rows = [{"piece": p, "length": len(bpe.ids(p)), "count": n} for p, n in best]
+        bpe, share = tokenizer.get(), TaskContext.get().partitionId() % shares
+        summary = _summarize(bpe, (batch.column(0) for batch in batches), entries).to_pylist()
+        short = (row for row in summary if len(row["piece"]) <= CACHE_KEY_CHARS)
+        own = [row for row in short if crc32(row["piece"].encode()) % shares == share]
+        rows = [{"length": len(bpe.ids(row["piece"])), **row} for row in own[:per_task]]
+        if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    nominees = texts.mapInArrow(nominate, "piece string, length bigint, count bigint").toArrow()
+    nominees = texts.mapInArrow(nominate, "length bigint, piece string, count bigint").toArrow()
     chosen = _most_frequent(nominees, entries)
     return dict(zip(chosen["piece"].to_pylist(), chosen["length"].to_pylist()))
 
@@ -100,18 +99,19 @@ class _Lengths(dict):
     def __missing__(self, piece: str) -> int:
         return self._cache[piece]
 
-    def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, self._tokenizer.pretokens(text)))
+    def count(self, texts: list[str]) -> np.ndarray:
+        lengths = look_up(self._tokenizer.pretokens(texts), self, pa.int64())
+        so_far = np.append(0, np.cumsum(lengths.values.to_numpy()))
+        return np.diff(so_far[lengths.offsets.to_numpy()])
 
 
-def _frequent_words(batches: Iterator[pa.Array], entries: int) -> pa.Table:
-    """Count what stands between spaces, which is much faster than cutting out pre-tokens."""
-    summary = pa.schema({"word": pa.string(), "count": pa.int64()}).empty_table()
+def _summarize(bpe: ByteBpe, batches: Iterator[pa.Array], entries: int) -> pa.Table:
+    """The most frequent ``piece`` values with their ``count`` in the slices that repeat them."""
+    summary = pa.schema({"piece": pa.large_string(), "count": pa.int64()}).empty_table()
     for texts in slices(batches, pc.binary_length):
-        counted = pc.value_counts(pc.split_pattern(texts, " ").flatten()).flatten()
+        counted = bpe.pretokens(texts.to_pylist()).values.value_counts().flatten()
         found = pa.table(counted, schema=summary.schema)
-        short = found.filter(pc.less(pc.utf8_length(found["word"]), CACHE_KEY_CHARS))
-        summary = pa.concat_tables([summary, short])
+        summary = pa.concat_tables([summary, found.filter(pc.greater(found["count"], 1))])
         if summary.num_rows > 8 * entries:
             summary = _most_frequent(summary, 2 * entries)
     return _most_frequent(summary, entries)

@@ -1,34 +1,49 @@
-"""A byte-level BPE tokenizer file, opened so that pre-tokens can be encoded one by one.
+"""A byte-level BPE tokenizer file, opened so that each distinct pre-token is encoded only once.
 
 The merges are applied by the ``tokenizers`` library. Only the cutting into pre-tokens is done
-here, which lets callers cache whatever they need of a pre-token.
+here, for a whole batch at a time, by the rules of the byte-level pattern:
+
+- a pre-token is a run of letters, of digits, of white space or of other characters;
+- the last white space before anything else stands apart or, if it is a space, joins what follows;
+- an apostrophe that starts a pre-token takes a contraction such as ``ll``, and nothing more.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from itertools import product
+import re
+import sys
+from codecs import charmap_decode
+from collections.abc import Mapping
+from itertools import chain, product
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tiermail.errors import InputError
-from tiermail.llm.workers import Cache
 from tiermail.sources.files import Folder
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The pattern of the byte-level pre-tokenizer.
-PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The endings that the byte-level pattern cuts off together with their apostrophe.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Whether that pattern cuts at a place depends on at most four characters to either side.
 PATTERN_REACH_BYTES = 16
 
+# A character's class is the place of the sample whose run it continues, or else white space.
+_CLASS_SAMPLES = "a1!"
+_BLANK, _UNKNOWN = 3, 4
+# Lets the rules look past the last text.
+_PADDING = "\n\n\n"
+
 # In a vocabulary, printable Latin-1 bytes stand for themselves and the others follow from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))}
+_ALPHABET = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(0x100))
 
 
 def read_definition(spark: SparkSession, path: str | None = None) -> str:
@@ -60,23 +75,37 @@ class ByteBpe:
         added = self._library.get_added_tokens_decoder()
         self.special = {token.content: token_id for token_id, token in added.items()}
         self.reach = PATTERN_REACH_BYTES + max(map(len, map(str.encode, self.special)), default=0)
-        any_special = "|".join(map(regex.escape, self.special)) or "(?!)"
-        self._around_special = regex.compile(f"({any_special})")
-        self._pattern = regex.compile(PRETOKEN)
-        self._classed_alike = Cache(self._is_classed_alike)
-
-    def pretokens(self, text: str) -> list[str]:
-        """Cut a text into special strings and the pieces within which tokens are merged."""
-        if not any(special in text for special in self.special):
-            return self._cut(text)
-        parts = self._around_special.split(text)
-        return [p for part in parts for p in ([part] if part in self.special else self._cut(part))]
+        self._classes = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
+
+    def pretokens(self, texts: list[str]) -> pa.LargeListArray:
+        """Cut each text into special strings and the pieces within which tokens are merged."""
+        joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        special = [
+            (offset + found.start(), offset + found.end())
+            for string in self.special
+            if string in joined
+            for offset, text in zip(bounds, texts)
+            for found in re.finditer(re.escape(string), text)
+        ]
+        # Nothing reaches over the edge of a text or of a special string.
+        edges = np.zeros(len(joined) + len(_PADDING), bool)
+        edges[[*bounds, *chain(*special)]] = True
+        starts = self._starts(np.frombuffer((joined + _PADDING).encode("utf-32-le"), "<u4"), edges)
+        for start, stop in special:
+            starts[start + 1 : stop] = False
+
+        data = (joined + _PADDING).encode()
+        places = np.flatnonzero(starts[: len(joined) + 1])
+        offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[places]
+        buffers = map(pa.py_buffer, (offsets, data))
+        pieces = pa.LargeStringArray.from_buffers(len(places) - 1, *buffers)
+        return pa.LargeListArray.from_arrays(np.searchsorted(places, bounds), pieces)
 
     def ids(self, pretoken: str) -> list[int]:
         """The token ids of one pre-token."""
         if pretoken in self.special:
             return [self.special[pretoken]]
-        spelled = pretoken.encode().decode("latin-1").translate(_STAND_INS)
+        spelled, _ = charmap_decode(pretoken.encode(), "strict", _ALPHABET)
         return [token.id for token in self._model.tokenize(spelled)]
 
     def token_bytes(self) -> list[bytes]:
@@ -91,19 +120,40 @@ class ByteBpe:
                 table[token_id] = token.translate(as_byte).encode("latin-1")
         return table
 
-    def _cut(self, text: str) -> list[str]:
-        if text.isascii() or all(map(self._classed_alike.__getitem__, set(text))):
-            return self._pattern.findall(text)
-        return self._cut_by_library(text)
-
-    def _cut_by_library(self, text: str) -> list[str]:
-        pieces = self._library.pre_tokenizer.pre_tokenize_str(text)
-        return [text[start:stop] for _, (start, stop) in pieces]
-
-    def _is_classed_alike(self, character: str) -> bool:
-        """The two regex engines may know different Unicode versions, and so different letters."""
-        probe = character.join("a1!\n.")
-        return self._pattern.findall(probe) == self._cut_by_library(probe)
+    def _starts(self, points: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Which code points start a pre-token."""
+        classes = self._classes_of(points)
+        changes = (classes[1:] != classes[:-1]) & ~edges[1:]
+        last_blank = changes & (classes[:-1] == _BLANK)
+        starts = edges.copy()
+        starts[1:] |= changes & ~(last_blank & (points[:-1] == ord(" ")))
+        starts[:-1] |= last_blank
+
+        apostrophes = np.flatnonzero(starts & (points == ord("'")))
+        for ending in CONTRACTIONS:
+            at = apostrophes
+            for step, letter in enumerate(ending, 1):
+                at = at[(points[at + step] == ord(letter)) & ~edges[at + step]]
+            starts[at + 1], starts[at + 1 + len(ending)] = False, True
+        return starts
+
+    def _classes_of(self, points: np.ndarray) -> np.ndarray:
+        """The library is asked about each new character, as letters differ by Unicode version."""
+        classes, cut = self._classes.take(points), self._library.pre_tokenizer.pre_tokenize_str
+        if not len(new := np.unique(points[classes == _UNKNOWN])):
+            return classes
+        for point in new:
+            alike = (n for n, one in enumerate(_CLASS_SAMPLES) if len(cut(one + chr(point))) == 1)
+            self._classes[point] = next(alike, _BLANK)
+        return self._classes.take(points)
+
+
+def look_up(pretokens: pa.LargeListArray, table: Mapping, data_type: pa.DataType) -> pa.Array:
+    """Replace each pre-token by its entry in a table, which is asked once for each distinct one."""
+    coded = pretokens.values.dictionary_encode()
+    entries = [table[piece] for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
+    found = pa.array(entries, data_type).take(coded.indices)
+    return pa.LargeListArray.from_arrays(pretokens.offsets, found)
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
-SLICE_SIZE = 2**20
+SLICE_SIZE = 2**21
 CACHE_ENTRIES = 250_000
 CACHE_KEY_CHARS = 64
 
