@@ -40,11 +40,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, its token ``ids``, their number and the digest of their text."""
-    return bpe.decode(bpe.encode(docs)).select(
+    return bpe.encode(docs, decoded=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
