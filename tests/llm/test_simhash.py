@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored, words
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, plan, rows
 from tiermail.llm import jobs, pivots, simhash
 
 
@@ -82,6 +82,7 @@ def test_odd_rows_each_get_a_group_and_one_row_of_each_group_stays(odd_docs):
     assert_rows(unsigned(simhash.near_duplicates(odd_docs)), expected)
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
+    assert plan(kept).count(") Exchange") == 2
     assert_rows(kept.select("doc_id"), [(first,) for _, first in {row[1:] for row in expected}])
 
 

@@ -65,9 +65,10 @@ def drop_near_duplicates(
     rank = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), F.xxhash64(text).alias("by"))
     prints = _stored_fingerprints(docs, rank, shingle_words, text_column)
     groups = _groups(prints, max_distance)
-    keepers = groups.where(F.col("id") == F.col("first")).select("id")
-    # Repeats are reduced before the one shuffle of the texts, which then serves the join too.
-    rows = docs.select(rank.alias("id"), whole_row(docs)).dropDuplicates(["id"])
+    keepers = groups.where(F.col("id") == F.col("first")).select(F.col("id").cast("string"))
+    # Repeats are reduced before the one shuffle of the texts. Under a plain key, which needs no
+    # cast to match the stored one, that shuffle serves the join too.
+    rows = docs.select(rank.cast("string").alias("id"), whole_row(docs)).dropDuplicates(["id"])
     return rows.join(keepers, "id", "left_semi").select("row.*")
 
 
