@@ -33,9 +33,9 @@ class Ftrl:
         shard_rows: The examples of a shard, on average. A task holds them in memory.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.5
     beta: float = 0.1
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.01
     epochs: int = 4
     poolings: int = 2

@@ -2,6 +2,10 @@
 
 A text's features are its distinct lower-case words, pairs of neighbouring words, and pairs with
 one word between them. Nothing but the text enters a score.
+
+Most insults are rare, and the L1 penalty would silence them before it silences common words. So in
+training each feature is scaled by its strength: the log of how much more often toxic texts have it
+than clean ones (Wang and Manning, "Baselines and bigrams", 2012). The weights absorb that scale.
 """
 
 import re
@@ -30,6 +34,9 @@ DIMENSION = INTERCEPT + 1
 PAIR_DISTANCES = (1, 2)
 # A pair counts less than a word, so it needs more evidence to get past the L1 penalty.
 PAIR_VALUE = 0.3
+# A feature of fewer toxic examples has the least strength, as has one that speaks for a clean text.
+MIN_TOXIC_EXAMPLES = 2
+MIN_STRENGTH = 0.3
 
 THRESHOLD = 0.5
 TRAINING_ROWS = 40_000
@@ -76,7 +83,7 @@ def train(
     examples = labelled.select(
         F.xxhash64("text").alias("key"), "label", featurize("text").alias("features")
     )
-    return ftrl.fit(materialize(examples, "examples"), DIMENSION, feature_values, optimiser)
+    return _fit(materialize(examples, "examples"), optimiser)
 
 
 def score(docs: DataFrame, model: SparseWeights, text_column: str = "text") -> DataFrame:
@@ -133,6 +140,37 @@ def feature_values(at: np.ndarray) -> np.ndarray:
     return np.where((at >= FIRST_PAIR) & (at != INTERCEPT), np.float32(PAIR_VALUE), np.float32(1))
 
 
+def _fit(examples: DataFrame, optimiser: Ftrl) -> SparseWeights:
+    measured = _log_ratios(examples)
+    strengths = PerWorker(examples.sparkSession, _strengths, *measured)
+
+    def scaled_values(at: np.ndarray) -> np.ndarray:
+        return feature_values(at) * strengths.get()[at]
+
+    indices, weights = ftrl.fit(examples, DIMENSION, scaled_values, optimiser)
+    return SparseWeights(indices, weights * _strengths(*measured)[indices])
+
+
+def _log_ratios(examples: DataFrame) -> SparseWeights:
+    """Compare the smoothed frequencies, by label, of the features that toxic examples repeat."""
+    n_toxic, n_all = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    share = (n_toxic + 1) / (n_all + 2)
+    ratio = (F.sum("label") / share + 1) / (F.sum(1 - F.col("label")) / (1 - share) + 1)
+
+    seen = examples.select("label", F.explode("features").alias("index"))
+    in_toxic = seen.where("label = 1").groupBy("index").count()
+    # There are at most DIMENSION indices, which bounds what is broadcast and collected.
+    repeated = F.broadcast(in_toxic.where(F.col("count") >= MIN_TOXIC_EXAMPLES).select("index"))
+    ratios = seen.join(repeated, "index").groupBy("index").agg(F.log(ratio)).toArrow()
+    return SparseWeights(*(column.to_numpy() for column in ratios.sort_by("index").columns))
+
+
+def _strengths(indices: np.ndarray, log_ratios: np.ndarray) -> np.ndarray:
+    strengths = _dense(indices, log_ratios).clip(MIN_STRENGTH)
+    strengths[INTERCEPT] = 1
+    return strengths
+
+
 def _dense(indices: np.ndarray, values: np.ndarray) -> np.ndarray:
     weights = np.zeros(DIMENSION, np.float32)
     weights[indices] = values
