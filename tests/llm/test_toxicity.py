@@ -1,7 +1,7 @@
 """The toxicity model: its update, what it learns, and what it must not see."""
 
 from collections import Counter
-from math import exp, sqrt
+from math import exp, log, sqrt
 from random import Random
 from zlib import crc32
 
@@ -79,6 +79,19 @@ def test_shards_learn_a_skip_gram_into_a_small_model_that_can_be_stored(large_sp
     assert_rows(toxicity.drop_toxic(docs, loaded).select("doc_id"), zip(range(0, 1_400, 2)))
 
 
+def test_log_ratios_compare_the_smoothed_frequencies_by_label(spark):
+    random = Random(0)
+    examples = [(int(n < 10), random.sample(range(40), 6)) for n in range(98)]
+    clean, toxic = (Counter(i for y, at in examples if y == label for i in at) for label in (0, 1))
+    repeated = sorted(i for i in toxic if toxic[i] > 1)
+
+    found = toxicity.log_ratios(frame(spark, "label INT, features ARRAY<INT>", examples))
+
+    assert found.indices.tolist() == repeated
+    expected = [log((toxic[i] / 0.11 + 1) / (clean[i] / 0.89 + 1)) for i in repeated]
+    assert found.values == pytest.approx(expected)
+
+
 def test_odd_rows_and_labels_all_get_scores(large_spark, odd_docs):
     odd_labels = [(n, n % 2) for n in range(-2, 15)] + [(None, 1), (3, None), (4, 1), (5, 7)]
     model = toxicity.train(odd_docs, frame(large_spark, LABELS, odd_labels), optimiser=Ftrl(l1=0.1))

@@ -140,18 +140,7 @@ def feature_values(at: np.ndarray) -> np.ndarray:
     return np.where((at >= FIRST_PAIR) & (at != INTERCEPT), np.float32(PAIR_VALUE), np.float32(1))
 
 
-def _fit(examples: DataFrame, optimiser: Ftrl) -> SparseWeights:
-    measured = _log_ratios(examples)
-    strengths = PerWorker(examples.sparkSession, _strengths, *measured)
-
-    def scaled_values(at: np.ndarray) -> np.ndarray:
-        return feature_values(at) * strengths.get()[at]
-
-    indices, weights = ftrl.fit(examples, DIMENSION, scaled_values, optimiser)
-    return SparseWeights(indices, weights * _strengths(*measured)[indices])
-
-
-def _log_ratios(examples: DataFrame) -> SparseWeights:
+def log_ratios(examples: DataFrame) -> SparseWeights:
     """Compare the smoothed frequencies, by label, of the features that toxic examples repeat."""
     n_toxic, n_all = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     share = (n_toxic + 1) / (n_all + 2)
@@ -165,8 +154,19 @@ def _log_ratios(examples: DataFrame) -> SparseWeights:
     return SparseWeights(*(column.to_numpy() for column in ratios.sort_by("index").columns))
 
 
-def _strengths(indices: np.ndarray, log_ratios: np.ndarray) -> np.ndarray:
-    strengths = _dense(indices, log_ratios).clip(MIN_STRENGTH)
+def _fit(examples: DataFrame, optimiser: Ftrl) -> SparseWeights:
+    measured = log_ratios(examples)
+    strengths = PerWorker(examples.sparkSession, _strengths, *measured)
+
+    def scaled_values(at: np.ndarray) -> np.ndarray:
+        return feature_values(at) * strengths.get()[at]
+
+    indices, weights = ftrl.fit(examples, DIMENSION, scaled_values, optimiser)
+    return SparseWeights(indices, weights * _strengths(*measured)[indices])
+
+
+def _strengths(indices: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    strengths = _dense(indices, ratios).clip(MIN_STRENGTH)
     strengths[INTERCEPT] = 1
     return strengths
 
