@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_no_python, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows
-from tiermail.llm.quotations import format_chats, link_replies
+from tiermail.llm.quotations import format_chats, link_replies, parse_message
 
 MESSAGES = "message_id STRING, sent INT, role STRING, text STRING"
 QUESTION = "How do I renew a library card? Mine ran out in the spring."
@@ -105,5 +105,11 @@ def test_odd_messages_ties_and_scopes(spark):
     )
 
 
+def test_a_book_is_parsed_in_linear_time(spark):
+    book = " ".join(f"This is sentence number {n}." for n in range(100_000))
+    parsed = frame(spark, "text STRING", [(book,)]).select(parse_message(F.col("text")).alias("it"))
+    assert rows(parsed.select(F.size("it.passages"))) == [(100_001,)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(format_chats(link_replies(frame(spark, MESSAGES, [])))) == []

@@ -106,7 +106,7 @@ def parse_message(text: Column, scope: Column | None = None) -> Column:
         passages = F.transform(_paragraphs(lines), lambda one: _passages(one, scope))
         return F.struct(
             F.btrim(own, F.lit("\n")).alias("text"),
-            F.array_distinct(F.flatten(passages)).alias("passages"),
+            F.flatten(passages).alias("passages"),
         )
 
     lines = F.transform(F.split(text, r"\r\n?|\n"), _line)
@@ -149,7 +149,8 @@ def _passages(paragraph: Column, scope: Column | None) -> Column:
     def with_sentences(whole: Column) -> Column:
         sentences = F.split(whole, r"(?<=[.!?]) ")
         telling = F.filter(sentences, lambda one: F.length(one) >= MIN_SENTENCE_CHARS)
-        return F.array_remove(F.array_append(telling, whole), "")
+        # Repeats go while they are still strings, as Spark would compare structs pair by pair.
+        return F.array_remove(F.array_union(telling, F.array(whole)), "")
 
     def described(passage: Column) -> Column:
         return F.struct(
