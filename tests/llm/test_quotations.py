@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_no_python, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows
-from tiermail.llm.quotations import format_chats, link_replies, parse_message
+from tiermail.llm.quotations import COMMON_USES, format_chats, link_replies, parse_message
 
 MESSAGES = "message_id STRING, sent INT, role STRING, text STRING"
 QUESTION = "How do I renew a library card? Mine ran out in the spring."
@@ -69,6 +69,19 @@ def test_a_forest_with_a_long_chain_and_a_hub_is_recovered(large_spark):
     )
 
 
+def test_a_very_common_passage_leads_to_its_latest_author(large_spark):
+    # In each group of four, a stock question gets two answers, and the second of them a reply.
+    def text(n):
+        return [QUESTION, f"> {QUESTION}", f"> {QUESTION}\nDesk {n}", f"> Desk {n - 1}"][n % 4]
+
+    numbers = range(2 * COMMON_USES)
+    messages = frame(large_spark, MESSAGES, [(str(n), n, "user", text(n)) for n in numbers])
+    assert_rows(
+        link_replies(messages).select("message_id", "reply_to"),
+        [(str(n), [None, str(n - 1), str(n - 2), str(n - 1)][n % 4]) for n in numbers],
+    )
+
+
 def test_odd_messages_ties_and_scopes(spark):
     long = prose(1, 30_000)
     messages = [

@@ -4,13 +4,14 @@ Each message is split by its levels of ``>`` into passages, which are normalised
 quoted passage is joined to the latest earlier message that wrote it. From those links follow the
 reply trees, which are put in order and written out without the quotes.
 
-A passage, a parent or a conversation may hold any share of the rows: the join is a running
-maximum over a range sort, roots are found by pointer doubling, and long chats come in parts.
+Only hashes and numbers are shuffled until the order is known; the texts are fetched at the end.
+A passage, a parent or a conversation may hold any share of the rows: common passages are joined
+over a range sort, roots are found by pointer doubling, and long chats come in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermail.functions.columns import named
@@ -23,6 +24,9 @@ from tiermail.sources.scratch import materialize
 ATTRIBUTION_ENDS = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió:")
 # A shorter sentence is too common to tell where it comes from, unless it is a whole paragraph.
 MIN_SENTENCE_CHARS = 20
+# A passage that a sample shows to be written or quoted this often is spread over many tasks.
+SAMPLE_ONE_IN = 100
+COMMON_USES = 10_000
 PART_TURNS = 256
 # A turn in ChatML, with its role and its text.
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -55,20 +59,24 @@ def link_replies(
     given = messages.select(*columns, F.lit(scope))
     given = given.toDF("sent", "message_id", "role", "raw", "scope")
     parts = F.inline(F.array(parse_message(F.col("raw"), F.col("scope"))))
-    parsed = given.select("sent", "message_id", "role", parts)
-    content = F.xxhash64("role", "text", "passages")
-    numbered = number_rows(parsed.distinct(), "number", F.struct("sent", "message_id", content))
-    replies = _with_roots(_parents(numbered))
-
-    placed = numbered.select("number").join(replies, "number", "left")
-    placed = placed.select(
+    parsed = given.select("sent", "message_id", "role", parts).withColumns(
+        {"content": F.xxhash64("role", "text", "passages"), "row": F.monotonically_increasing_id()}
+    )
+    stored = materialize(parsed, "messages")
+    distinct = stored.groupBy("sent", "message_id", "content").agg(F.min("row").alias("row"))
+    numbered = number_rows(distinct, "number", F.struct("sent", "message_id", "content"))
+    ids = numbered.select("number", "message_id").toDF("parent", "reply_to")
+    replies = lookup_join(_with_roots(_parents(_quotes(stored, numbered))), ids, "parent")
+
+    placed = numbered.join(replies, "number", "left").select(
+        "row",
         "number",
         F.coalesce("root", "number").alias("conversation"),
         F.zeroifnull("depth").alias("depth"),
         "reply_to",
     )
     ordered = number_rows(placed, "position", F.struct("depth", "number"), ["conversation"])
-    return ordered.join(numbered, "number").select(
+    return ordered.join(stored, "row").select(
         "conversation", "position", "depth", "message_id", "reply_to", "role", "text"
     )
 
@@ -163,27 +171,43 @@ def _passages(paragraph: Column, scope: Column | None) -> Column:
     return F.transform(let(normal, with_sentences), described)
 
 
-def _parents(numbered: DataFrame) -> DataFrame:
-    """For each ``number`` that answers another, that one's number, as ``root``, and its id."""
-    passages = numbered.select("number", "message_id", F.inline("passages"))
-    author = F.when(F.col("level") == 0, F.struct("number", "message_id"))
+def _quotes(stored: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each quoted passage that has an ``original``: the latest earlier message that wrote it."""
+    messages = stored.join(numbered.select("row", "number"), "row")
+    passages = messages.select("number", F.inline("passages"))
+    counted = lookup_join(passages, _common_passages(stored), "hash", counted_in="uses")
+    author = F.when(F.col("level") == 0, F.col("number"))
     # A message's quotes sort before its own words, so that it can't be its own original.
-    order = F.struct("number", -F.col("level"))
+    order = 2 * F.col("number") + (F.col("level") == 0).cast("int")
+    so_far = Window.partitionBy("hash").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rare = counted.where("uses IS NULL").withColumn("original", F.max(author).over(so_far))
+    common = running_max(counted.where("uses IS NOT NULL"), "original", author, order, ["hash"])
+    return rare.unionByName(common).where("level > 0 AND original IS NOT NULL")
+
+
+def _common_passages(stored: DataFrame) -> DataFrame:
+    """The hashes with too many ``uses`` for one task. The estimate steers the plan alone."""
+    passages = stored.select("row", F.explode("passages.hash").alias("hash"))
+    sampled = passages.where(F.xxhash64("row", "hash") % SAMPLE_ONE_IN == 0)
+    uses = sampled.groupBy("hash").agg((SAMPLE_ONE_IN * F.count("*")).alias("uses"))
+    return materialize(uses.where(F.col("uses") >= COMMON_USES), "common-passages")
+
+
+def _parents(quotes: DataFrame) -> DataFrame:
+    """For each ``number`` that answers another, that one's number as ``parent``."""
     return (
-        running_max(passages, "original", author, order, ["hash"])
-        .where("level > 0 AND original IS NOT NULL")
-        .groupBy("number", "level", "original")
+        quotes.groupBy("number", "level", "original")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("number")
         .agg(F.max(F.struct(-F.col("level"), "chars", "original"))["original"].alias("parent"))
-        .select("number", "parent.*")
-        .toDF("number", "root", "reply_to")
     )
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:
-    """Move each ``root`` up to the first message, twice as far in each pass, and add ``depth``."""
-    start = parents.withColumns({"depth": F.lit(1).cast("bigint"), "arrived": F.lit(False)})
+    """Add ``depth`` and the first message as ``root``, climbing twice as far in each pass."""
+    start = parents.withColumns(
+        {"root": F.col("parent"), "depth": F.lit(1).cast("bigint"), "arrived": F.lit(False)}
+    )
     replies = materialize(start, "replies")
     while not (climbing := replies.where(~F.col("arrived"))).isEmpty():
         above = replies.select(
