@@ -81,15 +81,14 @@ def test_shards_learn_a_skip_gram_into_a_small_model_that_can_be_stored(large_sp
 
 def test_log_ratios_compare_the_smoothed_frequencies_by_label(spark):
     random = Random(0)
-    examples = [(int(n < 10), random.sample(range(40), 6)) for n in range(98)]
+    examples = [(int(n < 10), random.sample(range(0, 400_000, 10_000), 6)) for n in range(98)]
     clean, toxic = (Counter(i for y, at in examples if y == label for i in at) for label in (0, 1))
-    repeated = sorted(i for i in toxic if toxic[i] > 1)
+    frequent = sorted(i for i in toxic + clean if toxic[i] >= 2 or clean[i] * 0.11 / 0.89 >= 2)
+    ratios = {i: log((toxic[i] / 0.11 + 1) / (clean[i] / 0.89 + 1)) for i in frequent}
 
     found = toxicity.log_ratios(frame(spark, "label INT, features ARRAY<INT>", examples))
 
-    assert found.indices.tolist() == repeated
-    expected = [log((toxic[i] / 0.11 + 1) / (clean[i] / 0.89 + 1)) for i in repeated]
-    assert found.values == pytest.approx(expected)
+    assert dict(zip(*found)) == pytest.approx({i: r for i, r in ratios.items() if abs(r) >= 0.3})
 
 
 def test_odd_rows_and_labels_all_get_scores(large_spark, odd_docs):

@@ -6,6 +6,7 @@ one word between them. Nothing but the text enters a score.
 Most insults are rare, and the L1 penalty would silence them before it silences common words. So in
 training each feature is scaled by its strength: the log of how much more often toxic texts have it
 than clean ones (Wang and Manning, "Baselines and bigrams", 2012). The weights absorb that scale.
+Features that tell nothing are taken out beforehand, which keeps the optimiser's shards small.
 """
 
 import re
@@ -34,9 +35,11 @@ DIMENSION = INTERCEPT + 1
 PAIR_DISTANCES = (1, 2)
 # A pair counts less than a word, so it needs more evidence to get past the L1 penalty.
 PAIR_VALUE = 0.3
-# A feature of fewer toxic examples has the least strength, as has one that speaks for a clean text.
+# A feature is learned only if so many toxic examples have it, or would have it by chance.
 MIN_TOXIC_EXAMPLES = 2
+# Its log ratio must also be this far from 0. One that speaks for a clean text gets this strength.
 MIN_STRENGTH = 0.3
+BLOCK_FEATURES = 2**16
 
 THRESHOLD = 0.5
 TRAINING_ROWS = 40_000
@@ -141,32 +144,61 @@ def feature_values(at: np.ndarray) -> np.ndarray:
 
 
 def log_ratios(examples: DataFrame) -> SparseWeights:
-    """Compare the smoothed frequencies, by label, of the features that toxic examples repeat."""
+    """The features that tell the labels apart, with the log ratio of their smoothed frequencies.
+
+    Each task counts its own examples, and the counts are added up in blocks of indices. The result
+    has fewer than ``DIMENSION`` entries.
+    """
     n_toxic, n_all = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     share = (n_toxic + 1) / (n_all + 2)
-    ratio = (F.sum("label") / share + 1) / (F.sum(1 - F.col("label")) / (1 - share) + 1)
 
-    seen = examples.select("label", F.explode("features").alias("index"))
-    in_toxic = seen.where("label = 1").groupBy("index").count()
-    # There are at most DIMENSION indices, which bounds what is broadcast and collected.
-    repeated = F.broadcast(in_toxic.where(F.col("count") >= MIN_TOXIC_EXAMPLES).select("index"))
-    ratios = seen.join(repeated, "index").groupBy("index").agg(F.log(ratio)).toArrow()
+    def compare(key: tuple, block: pa.Table) -> pa.Table:
+        start = key[0].as_py() * BLOCK_FEATURES
+        codes, counts = (pc.list_flatten(block[name]).to_numpy() for name in ("codes", "counts"))
+        totals = np.bincount(codes - 2 * start, counts, 2 * BLOCK_FEATURES)
+        clean, toxic = totals[0::2], totals[1::2]
+        ratios = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
+        frequent = np.maximum(toxic, clean * share / (1 - share)) >= MIN_TOXIC_EXAMPLES
+        at = np.flatnonzero(frequent & (np.abs(ratios) >= MIN_STRENGTH))
+        return pa.table({"index": (start + at).astype(np.int32), "ratio": ratios[at]})
+
+    counted = examples.mapInArrow(_counted, "block int, codes array<int>, counts array<int>")
+    ratios = counted.groupBy("block").applyInArrow(compare, "index int, ratio double").toArrow()
     return SparseWeights(*(column.to_numpy() for column in ratios.sort_by("index").columns))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``block``, how often its ``codes`` occur: twice an index plus the label."""
+    examples = (batch.to_struct_array() for batch in batches)
+    for some in slices(examples, lambda rows: rows.field("features").value_lengths()):
+        lists = some.field("features")
+        labels = np.repeat(some.field("label").to_numpy(), lists.value_lengths().to_numpy())
+        codes, counts = np.unique(2 * lists.flatten().to_numpy() + labels, return_counts=True)
+        blocks, starts = np.unique(codes // (2 * BLOCK_FEATURES), return_index=True)
+        offsets = np.append(starts, len(codes))
+        cut = [pa.ListArray.from_arrays(offsets, one.astype(np.int32)) for one in (codes, counts)]
+        yield pa.record_batch([blocks, *cut], ["block", "codes", "counts"])
+
+
 def _fit(examples: DataFrame, optimiser: Ftrl) -> SparseWeights:
     measured = log_ratios(examples)
     strengths = PerWorker(examples.sparkSession, _strengths, *measured)
 
+    @F.arrow_udf("array<int>")
+    def telling(lists: pa.Array) -> pa.Array:
+        places = (one.values.to_numpy() for one in lists)
+        return pa.array([at[strengths.get()[at] > 0] for at in places], pa.list_(pa.int32()))
+
     def scaled_values(at: np.ndarray) -> np.ndarray:
         return feature_values(at) * strengths.get()[at]
 
-    indices, weights = ftrl.fit(examples, DIMENSION, scaled_values, optimiser)
+    pruned = materialize(examples.withColumn("features", telling("features")), "pruned-examples")
+    indices, weights = ftrl.fit(pruned, DIMENSION, scaled_values, optimiser)
     return SparseWeights(indices, weights * _strengths(*measured)[indices])
 
 
 def _strengths(indices: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    strengths = _dense(indices, ratios).clip(MIN_STRENGTH)
+    strengths = _dense(indices, ratios.clip(MIN_STRENGTH))
     strengths[INTERCEPT] = 1
     return strengths
 
