@@ -73,6 +73,20 @@ def test_a_sync_shuffles_no_mail_body(large_spark, site, on_missing):
     assert_rows(rows(published, "email"), [("p7@x",)])
 
 
+def test_finding_lookalikes_shuffles_a_few_rows_per_address_not_per_character(large_spark, site):
+    addresses = [f"{Random(number).randbytes(20).hex()}@mail.example" for number in range(1_000)]
+    listed, strangers = addresses[:500], addresses[500:]
+    typos = ["x" + listed[0], listed[1][:-1], listed[2].replace("@", "#")]
+    site.set("list_entries", [("members_full", address) for address in listed])
+    site.set("messages", [message(*numbered) for numbered in enumerate(strangers + typos)])
+
+    with measured(large_spark) as cost:
+        found = rows(catalog.JOBS["lookalike_senders"](large_spark, site.input), "sender", "entry")
+
+    assert_rows(found, zip(typos, listed))
+    assert cost.shuffled_rows < 15 * len(addresses)
+
+
 def test_redoing_a_night_reads_only_the_attachments_of_that_night(large_spark, site):
     for day in range(3):
         mail = archived_mail(day, "Full Export", roster_csv("a@x"), 1, NOON + timedelta(day))

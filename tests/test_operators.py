@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_rows, frame, plan, rows, tier
-from tiermail.operators import components, joins, lists, verdict_model
+from tiermail.operators import components, joins, lists, matching, verdict_model
 from tiermail.operators.joins import lookup_join
 from tiermail.operators.matching import one_edit_matches
 from tiermail.operators.nights import Nights
@@ -127,6 +127,31 @@ def test_one_edit_matches_are_all_pairs_at_distance_one(spark):
     assert_rows(matches, [pair for pair in product(senders, entries) if one_apart(*pair)])
 
 
+@pytest.mark.parametrize("group_chars, batch_rows", [(1, 7), (60, 1)])
+def test_one_edit_matches_lose_no_pair_when_groups_and_batches_are_split(
+    large_spark, monkeypatch, group_chars, batch_rows
+):
+    monkeypatch.setattr(matching, "MAX_GROUP_CHARS", group_chars)
+    large_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    texts = ["".join(letters) for size in range(6) for letters in product("aé📚", repeat=size)]
+    senders = frame(large_spark, "sender STRING", zip(texts[::2]))
+    entries = frame(large_spark, "entry STRING", zip(texts[::5]))
+
+    expected = senders.crossJoin(entries).where(F.levenshtein("sender", "entry") == 1)
+    assert_rows(one_edit_matches(senders, entries), rows(expected))
+
+
+def test_addresses_of_one_long_domain_do_not_gather_in_one_group(large_spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_GROUP_CHARS", 1_000)
+    address = F.format_string("%04d@one-long-domain.example", "id").alias("sender")
+    texts = matching._whole_texts(large_spark.range(3_000).select(address), "sender")
+
+    groups = matching._in_small_groups(texts).groupBy("group")
+    sizes, chars = zip(*rows(groups.agg(F.count("*"), F.sum("width")).drop("group")))
+
+    assert max(chars) <= 1_000 and sum(sizes) <= 10 * 3_000
+
+
 def test_any_number_of_tiers_gives_what_chained_set_differences_give(spark):
     random = Random(3)
     tiers = Tiers(Tier(*tier(f"t{priority}", priority)) for priority in range(70, 0, -1))

@@ -87,6 +87,11 @@ def test_top_senders_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_senders_per_tier"))
 
 
+def test_mail_is_summed_up_by_sender_before_it_meets_even_a_short_list(spark, data_dir):
+    text = plan(catalog.JOBS["unknown_senders"](spark, str(data_dir / "sf0.001")))
+    assert text.index("partial_count(1)") < text.index("Join type:")
+
+
 @pytest.mark.parametrize(
     "job", ["triage_as_of", "tier_report_status", "tier_overlap_matrix", "lookalike_senders"]
 )

@@ -1,9 +1,10 @@
-"""Inexact matches between senders and list entries, found by equi-joins."""
+"""Inexact matches between senders and list entries, found by equi-joins and grouping."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermail.functions.addresses import pieces, without_plus_tag
-from tiermail.operators.joins import lookup_join
+from tiermail.operators.joins import MAX_BROADCAST_KEYS, lookup_join
+from tiermail.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Texts that agree outside a window are compared at once, up to this many characters inside it.
+MAX_GROUP_CHARS = 250_000
 # The base of the polynomial hash. Any large odd number does.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -33,15 +37,25 @@ def one_edit_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
     """Join each distinct ``sender`` to every distinct ``entry`` that is exactly one edit away.
 
     Two texts are that close only if they become equal when one of them loses a character, or both
-    lose the one at the same place. Joining on those variants finds all pairs and little else: a
-    shared domain or a shared name does not bring texts together. The variants are shuffled as
-    hashes, and the few pairs are then checked on the texts.
+    lose the one at the same place. Shuffling those variants would take a row per character. But an
+    edit in one half of a text leaves the other half alone, so halves are shuffled, grouped by the
+    rest of their text, and the variants stay within a task. They are compared as hashes, and the
+    few pairs are then checked on the texts. Both inputs are read several times.
     """
+    texts = _whole_texts(senders, "sender").union(_whole_texts(entries, "entry"))
+    inside = F.substr("text", F.col("head") + 1, F.col("width") - F.col("shorter").cast("int"))
+    schema = ", ".join(
+        f"{name}_hash BIGINT, {name}_first BIGINT, {name}_last BIGINT"
+        for name in ("sender", "entry")
+    )
     same_place = F.greatest("sender_first", "entry_first") <= F.least("sender_last", "entry_last")
     one_whole = F.least("sender_first", "entry_first") == 0
     pairs = (
-        _variants(senders, "sender")
-        .join(_variants(entries, "entry"), "variant")
+        _in_small_groups(texts)
+        .select("group", "is_sender", "owner", "shorter", "head", inside.alias("text"))
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_equal_variants, schema)
         .where(same_place | one_whole)
     )
     return (
@@ -49,6 +63,8 @@ def one_edit_matches(senders: DataFrame, entries: DataFrame) -> DataFrame:
         .join(entries.withColumn("entry_hash", F.xxhash64("entry")), "entry_hash")
         .where((_as_cut("sender") == _as_cut("entry")) & (F.col("sender") != F.col("entry")))
         .select(*senders.columns, *entries.columns)
+        # An edit in a run of equal characters is found in every window that the run reaches.
+        .dropDuplicates(["sender", "entry"])
     )
 
 
@@ -58,37 +74,123 @@ def _as_cut(name: str) -> Column:
     return F.concat(F.left(name, place - 1), F.substr(name, place + 1))
 
 
-def _variants(rows: DataFrame, name: str) -> DataFrame:
-    """The hash of each text whole (place 0) and without a character (places from 1).
+def _whole_texts(rows: DataFrame, name: str) -> DataFrame:
+    """Each text as a window of ``width`` characters, with ``head`` before and ``tail`` after it.
 
-    Taking out any character of a run of equal ones gives the same variant, so a run makes one row,
-    with its ``first`` and ``last`` place.
+    A text comes twice: as one that loses a character, and as the ``shorter`` of a pair, whose
+    window has room for one more.
     """
-    texts = rows.select(F.xxhash64(name).alias("owner"), F.col(name).alias("text"))
-    schema = f"{name}_hash BIGINT, {name}_first BIGINT, {name}_last BIGINT, variant BIGINT"
-    return texts.mapInArrow(_hash_variants, schema)
-
-
-def _hash_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running sums give all variants of a text in linear time; substrings would take quadratic."""
-    names = ["owner", "first", "last", "variant"]
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        lengths = np.fromiter(map(len, texts), np.int64)
-        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        ends, text_of = lengths.cumsum(), np.repeat(np.arange(len(texts)), lengths)
-        starts = ends - lengths
-        places = np.arange(len(chars)) - starts[text_of] + 1
-
-        # All arithmetic wraps around at 2**64.
-        powers = np.full(lengths.max(initial=0) + 1, _BASE, np.uint64).cumprod()
-        sums = np.insert(((chars + 1) * powers[places]).cumsum(), 0, 0)
-        whole, zeros = (sums[ends] - sums[starts]) * _BASE, np.zeros_like(lengths)
-        yield pa.record_batch([batch["owner"], zeros, zeros, whole.view(np.int64)], names)
-
-        cuts = np.flatnonzero((places == 1) | (chars != np.roll(chars, 1)))
-        text, last = text_of[cuts], places[cuts] + np.diff(cuts, append=len(chars)) - 1
-        # What follows the cut moves up a place, and so has one factor of the base less.
-        variant = (sums[cuts] - sums[starts[text]]) * _BASE + (sums[ends[text]] - sums[cuts + 1])
-        owners = batch["owner"].take(text)
-        yield pa.record_batch([owners, places[cuts], last, variant.view(np.int64)], names)
+    texts = rows.select(
+        F.lit(name == "sender").alias("is_sender"),
+        F.xxhash64(name).alias("owner"),
+        F.col(name).alias("text"),
+        F.explode(F.lit([False, True])).alias("shorter"),
+    )
+    width = F.length("text") + F.col("shorter").cast("int")
+    return texts.withColumns({"head": F.lit(0), "width": width, "tail": F.lit(0)})
+
+
+def _in_small_groups(windows: DataFrame) -> DataFrame:
+    """Halve all windows, and then again those of crowded groups, such as a common domain's.
+
+    A window of one character needs no halving: its group has at most one text per character.
+    """
+    settled = []
+    while True:
+        windows = _halved(windows)
+        sizes = windows.where("width > 1").groupBy("group").agg(F.sum("width").alias("chars"))
+        crowded = materialize(sizes.where(F.col("chars") > MAX_GROUP_CHARS), "crowded")
+        if not (count := crowded.count()):
+            return reduce(DataFrame.unionByName, settled, windows)
+        side = F.broadcast(crowded) if count <= MAX_BROADCAST_KEYS else crowded
+        settled.append(windows.join(side, "group", "left_anti"))
+        windows = windows.join(side, "group", "left_semi")
+
+
+def _halved(windows: DataFrame) -> DataFrame:
+    """Both halves of each window, in one ``group`` with the texts that agree outside that half."""
+    head, width, tail = F.col("head"), F.col("width"), F.col("tail")
+    front = F.shiftright(width, 1)
+    back = width - front
+    halves = F.array(
+        F.struct(head, front.alias("width"), (tail + back).alias("tail")),
+        F.struct((head + front).alias("head"), back.alias("width"), tail),
+    )
+    return (
+        windows.select("is_sender", "owner", "text", "shorter", F.inline(halves))
+        .where(width > 0)
+        .withColumn("group", F.xxhash64(head, width, F.left("text", head), F.right("text", tail)))
+    )
+
+
+def _equal_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair the senders and entries of each group that share a variant."""
+    for windows in _whole_groups(batches):
+        groups, is_sender = windows["group"].to_numpy(), windows["is_sender"].to_numpy()
+        mixed = np.isin(groups, np.intersect1d(groups[is_sender], groups[~is_sender]))
+        wanted, senders = _hash_variants(windows.filter(mixed & is_sender), "sender")
+        known, entries = _hash_variants(windows.filter(mixed & ~is_sender), "entry")
+        order = known.argsort()
+        known = known[order]
+        rows, at = np.arange(len(wanted)), known.searchsorted(wanted)
+        # Each pass gives every variant its next match, so batches stay small with any number.
+        while len(rows := rows[at[rows] < len(known)]):
+            rows = rows[known[at[rows]] == wanted[rows]]
+            columns = senders.take(rows).columns + entries.take(order[at[rows]]).columns
+            yield pa.record_batch(columns, senders.schema.names + entries.schema.names)
+            at[rows] += 1
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by ``group`` anew, so that no group is divided."""
+    held = []
+    for batch in filter(len, batches):
+        groups = batch["group"].to_numpy()
+        if cut := groups.searchsorted(groups[-1]):
+            held.append(batch[:cut])
+        if held and held[-1]["group"][-1].as_py() != groups[-1]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch[cut:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _hash_variants(windows: pa.Table, name: str) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Hash each window whole if it is ``shorter`` (place 0), or else without a character (from 1).
+
+    Taking out any character of a run of equal ones gives the same variant, so a run makes one hash,
+    and one row with its text's hash and its ``first`` and ``last`` place in that text. Running sums
+    give all variants of a window in linear time; substrings would take quadratic.
+    """
+    texts = windows["text"].to_pylist()
+    groups, owners, heads, shorter = (
+        windows[column].to_numpy() for column in ("group", "owner", "head", "shorter")
+    )
+    lengths = np.fromiter(map(len, texts), np.int64)
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    ends, text_of = lengths.cumsum(), np.repeat(np.arange(len(texts)), lengths)
+    starts = ends - lengths
+    places = np.arange(len(chars)) - starts[text_of] + 1
+
+    # All arithmetic wraps around at 2**64.
+    powers = np.full(lengths.max(initial=0) + 1, _BASE, np.uint64).cumprod()
+    sums = np.insert(((chars + 1) * powers[places]).cumsum(), 0, 0)
+    uncut = np.flatnonzero(shorter)
+    whole, zeros = (sums[ends[uncut]] - sums[starts[uncut]]) * _BASE, np.zeros_like(uncut)
+
+    runs = np.flatnonzero((places == 1) | (chars != np.roll(chars, 1)))
+    losing = ~shorter[text_of[runs]]
+    cuts, run_lengths = runs[losing], np.diff(runs, append=len(chars))[losing]
+    text = text_of[cuts]
+    first = heads[text] + places[cuts]
+    # What follows the cut moves up a place, and so has one factor of the base less.
+    variant = (sums[cuts] - sums[starts[text]]) * _BASE + (sums[ends[text]] - sums[cuts + 1])
+
+    window = np.append(uncut, text)
+    origins = {
+        f"{name}_hash": owners[window],
+        f"{name}_first": np.append(zeros, first),
+        f"{name}_last": np.append(zeros, first + run_lengths - 1),
+    }
+    return np.append(whole, variant).view(np.int64) + groups[window], pa.record_batch(origins)

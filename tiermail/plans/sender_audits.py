@@ -148,4 +148,6 @@ def _unlisted_senders(inputs: Inputs) -> DataFrame:
         F.count_if("malicious").alias("malicious"),
         F.max("ts").alias("last_seen"),
     )
-    return per_sender.join(views.live_lists(inputs, "sender"), "sender", "left_anti")
+    # Spark may move an anti-join below the sums, where one task gets all of a busy sender's mail.
+    with_tier = views.with_live_tier(per_sender, inputs)
+    return with_tier.where(F.col("tier_rank").isNull()).drop("tier_rank")
